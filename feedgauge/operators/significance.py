@@ -105,7 +105,7 @@ def _wins(samples: DataFrame, value: str, arms: Arms, by: Sequence[str]) -> Data
         "tie_term": tied**3 - tied,
         "distinct_values": (tied > 0).cast("long"),
     }
-    totals = [F.sum(name).alias(name) for name in ("n1", "n2", *terms)]
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n1", "n2", *terms)]
     return (
         samples.groupBy(*by, value)
         .agg(*counts)

@@ -40,20 +40,43 @@ MIN_CATEGORY_SHARE = 0.02
 
 
 class Condition(NamedTuple):
-    """A question about a user, never null, with its wording for either answer."""
+    """That a feature exceeds a number or equals a text, or, unless ``holds``, that it doesn't.
 
-    test: Column
-    text: str
-    opposite: str
+    An unknown value exceeds and equals nothing. ``complete`` says that no user has one.
+    """
+
+    feature: str
+    value: float | str
+    complete: bool = True
+    holds: bool = True
 
-    def negated(self) -> Condition:
-        """The condition that holds for everyone else."""
-        return Condition(~self.test, self.opposite, self.text)
+    @property
+    def test(self) -> Column:
+        """True for the users who meet the condition, and never null."""
+        if isinstance(self.value, str):
+            met = F.col(self.feature).cast("string") == self.value
+        else:
+            met = F.col(self.feature) > self.value
+        return met.eqNullSafe(True) if self.holds else ~met.eqNullSafe(True)
 
 
 Rule = tuple[Condition, ...]
 
 
+def describe(rule: Rule) -> str:
+    """A rule in words. A later cut on the same side of a feature replaces the earlier one."""
+    phrases = {}
+    known = {condition.feature for condition in rule if condition.holds or condition.complete}
+    for feature, value, _, holds in rule:
+        if isinstance(value, str):
+            quoted = json.dumps(value, ensure_ascii=False)
+            phrases[feature, value] = f"{feature} {'is' if holds else 'is not'} {quoted}"
+        else:
+            caveat = "" if feature in known else " (or unknown)"
+            phrases[feature, holds] = f"{feature} {'>' if holds else '<='} {value:g}{caveat}"
+    return " and ".join(phrases.values()) or "everyone"
+
+
 def user_profiles(feed: DataFrame, messages: DataFrame, experiment: Experiment) -> DataFrame:
     """Each experiment user's ``ctr`` and traits, with all that they did before it began."""
     earlier = F.col("time") < experiment.days.start
@@ -98,7 +121,8 @@ def subgroup_rules(
     """
     users = materialize(profiles.withColumn("chooses", F.xxhash64(F.lit("rules"), "user_id") < 0))
     choosing = users.where("chooses")
-    conditions = _thresholds(choosing, numeric) + _categories(choosing, categorical)
+    categories = common_values(users, categorical, MIN_CATEGORY_SHARE)
+    conditions = _thresholds(users, numeric) + [Condition(*category) for category in categories]
     finished: list[Rule] = []
     growing: list[Rule] = [()]
     for _ in range(depth):
@@ -107,38 +131,25 @@ def subgroup_rules(
         best = _best_splits(choosing, growing, conditions, arms, min_users, min_z)
         finished += [rule for leaf, rule in enumerate(growing) if leaf not in best]
         growing = [
-            (*growing[leaf], side) for leaf, cut in best.items() for side in (cut, cut.negated())
+            (*growing[leaf], split._replace(holds=holds))
+            for leaf, split in best.items()
+            for holds in (True, False)
         ]
     return _measure(users, finished + growing, arms)
 
 
 def _thresholds(users: DataFrame, features: Sequence[str]) -> list[Condition]:
-    """Cuts at each numeric feature's deciles, to three digits. Unknown values go below the cut."""
+    """Cuts at each numeric feature's deciles, to three digits."""
     levels = {f"decile_{n}": n / 10 for n in range(1, 10)}
     deciles = quantiles(feature_values(users, features, "double"), "value", levels, ["feature"])
-    complete = {field.name for field in users.schema if not field.nullable}
+    total = users.count()
     return [
-        Condition(
-            F.coalesce(F.col(feature) > cut, F.lit(False)),
-            f"{feature} > {cut:g}",
-            f"{feature} <= {cut:g}" + ("" if feature in complete else " (or unknown)"),
-        )
-        for feature, _, *cuts in sorted(deciles.collect())
+        Condition(feature, cut, complete=known == total)
+        for feature, known, *cuts in sorted(deciles.collect())
         for cut in sorted({float(f"{cut:.3g}") for cut in cuts})
     ]
 
 
-def _categories(users: DataFrame, features: Sequence[str]) -> list[Condition]:
-    return [
-        Condition(
-            F.col(feature).cast("string").eqNullSafe(value),
-            f"{feature} is {json.dumps(value, ensure_ascii=False)}",
-            f"{feature} is not {json.dumps(value, ensure_ascii=False)}",
-        )
-        for feature, value in common_values(users, features, MIN_CATEGORY_SHARE)
-    ]
-
-
 def _leaf_number(rules: Sequence[Rule]) -> Column:
     """The index of the rule that a user meets, or null."""
     met = (reduce(and_, (condition.test for condition in rule), F.lit(True)) for rule in rules)
@@ -178,7 +189,7 @@ def _best_splits(
 
 
 def _measure(users: DataFrame, rules: Sequence[Rule], arms: Arms) -> DataFrame:
-    wordings = [" and ".join(condition.text for condition in rule) or "everyone" for rule in rules]
+    wordings = [describe(rule) for rule in rules]
     measured = F.when(~F.col("chooses"), F.col("ctr"))
     leaves = users.groupBy(F.lit(wordings)[_leaf_number(rules)].alias("rule")).agg(
         F.count("*").alias("users"), *arm_moments(measured, arms)

@@ -101,7 +101,7 @@ def _check_log(
     values = series.as_points(last_bucket, metrics).select(
         "metric", "ts", F.coalesce("value", series.idle_value()).alias("value")
     )
-    return values.join(verdicts.drop("ts", "value"), "metric", "left")
+    return values.join(verdicts.drop("ts", "value"), "metric", "left").fillna({"is_alert": False})
 
 
 def feed_history_table(spark: SparkSession, path: str) -> DayTable:

@@ -39,11 +39,11 @@ def start_feed_alerts(
     since = as_utc(since)
 
     def store(closed: DataFrame, load_id: str) -> None:
-        history.upsert(with_day(closed), ["day", "ts"], load_id=load_id)
+        history.upsert(with_day(closed.where(F.col("users") > 0)), ["day", "ts"], load_id=load_id)
         first, last = _extent(closed)
         if last < since:
             return
-        # The empty buckets between the previous batch's last and this one's first closed too.
+        # Empty buckets aren't stored, but those since the last stored one have closed too.
         earlier = history.read().where(F.col("ts") < first)
         judge_from = max(since, (_extent(earlier)[1] or first - width) + width)
         fitted = Buckets(midnight(judge_from.date()) - HISTORY_DAYS * DAY, last + width, width)
