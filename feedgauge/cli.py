@@ -231,8 +231,8 @@ def sketch_users(spark, first, last, feed, messages, table):
 
 @job
 def sql(spark, text, database, output):
-    """Run SQL against a chosen database of the catalog, and store the result."""
-    replace_table(query_catalog(spark, text, database), output)
+    """Run SQL against a chosen database of the catalog, and store the result in a new folder."""
+    query_catalog(spark, text, database).write.parquet(output)
 
 
 @job

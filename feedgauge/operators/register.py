@@ -31,12 +31,14 @@ def registered_user_ctr(
     arms = register.select(
         "experiment_id", "start_date", "end_date", F.explode(roles).alias("role", "exp_group")
     ).dropna(subset=["start_date", "exp_group"])
-    last_day = F.when(F.bool_and(F.col("end_date").isNotNull()), F.max("end_date"))
-    size, first, last = arms.agg(F.count("*"), F.min("start_date"), last_day).first()
-
-    rows = with_user(feed).where(F.col("time") >= day_start(F.lit(first).cast("date")))
-    if last is not None:
-        rows = rows.where(F.col("time") < day_start(F.date_add(F.lit(last), 1)))
+    day_after = F.when(F.bool_and(F.col("end_date").isNotNull()), F.date_add(F.max("end_date"), 1))
+    span = (F.unix_seconds(day_start(day)) for day in (F.min("start_date"), day_after))
+    size, start, end = arms.agg(F.count("*"), *span).first()
+
+    # As literals, the bounds of all experiments together reach the scan.
+    rows = with_user(feed).where(F.col("time") >= F.timestamp_seconds(F.lit(start)))
+    if end is not None:
+        rows = rows.where(F.col("time") < F.timestamp_seconds(F.lit(end)))
     user_days = rows.groupBy("exp_group", "user_id", utc_date("time").alias("day")).agg(
         count_likes(), count_views()
     )

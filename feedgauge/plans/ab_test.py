@@ -54,12 +54,13 @@ def analyse_experiment(
 def bootstrap_difference(
     feed: DataFrame,
     experiment: Experiment,
-    path: str,
+    folder: str,
     replicates: int = resampling.REPLICATES,
     seed: int = resampling.SEED,
 ) -> DataFrame:
-    """Store each replicate's two rates and their difference, and return the gap's 95% interval."""
+    """Store the table ``replicates`` in ``folder``, and return the 95% interval of the gap."""
     users = materialize(experiments.user_ctr(feed, experiment))
     draws = resampling.poisson_bootstrap(users, replicates, seed)
-    differences = replace_table(resampling.replicate_differences(draws, experiment.arms), path)
+    pairs = resampling.replicate_differences(draws, experiment.arms)
+    differences = replace_table(pairs, f"{folder}/replicates")
     return resampling.difference_interval(users, differences, experiment.arms)

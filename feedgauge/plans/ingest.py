@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,59 +16,56 @@ from feedgauge.session import cached, run_together
 from feedgauge.sources import exports
 from feedgauge.sources.folders import Folder
 from feedgauge.sources.parquet import read_checked, read_table, replace_table
-from feedgauge.sources.schemas import FEED_ACTIONS, LONG, MESSAGE_ACTIONS, STRING, schema
+from feedgauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 
-FILE_COUNTS = schema(file_name=STRING, loaded=LONG, skipped=LONG, rejected=LONG)
+# The tables of an export store, the statuses of their lines, and what those lines count as.
+_EXPORT_TABLES = {
+    "actions": ((exports.OK,), "loaded"),
+    "skipped": (exports.SKIPPED, "skipped"),
+    "quarantine": (exports.REJECTED, "rejected"),
+}
 
 
 @dataclass(frozen=True)
 class ExportStore:
-    """A folder with the tables ``actions``, ``quarantine`` and ``files``, partitioned by load."""
+    """A folder in which each export line lands in one of three tables, partitioned by ``load``.
+
+    ``actions`` has the typed values of the good lines. ``quarantine`` has the bad lines as they
+    came, and ``skipped`` the blank lines and headers. Every row keeps its status and its origin.
+    """
 
     spark: SparkSession
     path: str
 
-    def load(self, lines: DataFrame, load_id: str) -> DataFrame:
-        """Store the good lines as typed actions and quarantine the bad; return them all, parsed.
+    def load(self, lines: DataFrame, load_id: str) -> None:
+        """Store lines, given as ``line`` and the columns that locate it, such as ``file_name``.
 
-        ``lines`` has ``file_name`` and ``line``; the quarantine keeps any other columns too.
         Loading again under the same ``load_id`` replaces that load and leaves the others alone.
         """
-        status = F.col("status")
         with cached(exports.parse_lines(lines)) as parsed:
-            tables = {
-                "actions": parsed.where(status == exports.OK).to(exports.EXPORTED_ACTIONS),
-                "quarantine": parsed.where(status.isin(*exports.REJECTED)).select(
-                    *lines.columns, status
-                ),
-                "files": parsed.groupBy("file_name").agg(
-                    F.count_if(status == exports.OK).alias("loaded"),
-                    F.count_if(status.isin(*exports.SKIPPED)).alias("skipped"),
-                    F.count_if(status.isin(*exports.REJECTED)).alias("rejected"),
-                ),
-            }
-            partition = f"load={quote(load_id, safe='')}"
-            writes = (
-                partial(replace_table, rows, f"{self.path}/{name}/{partition}")
-                for name, rows in tables.items()
-            )
-            run_together(lines.sparkSession, *writes)
-        return parsed
-
-    def actions(self) -> DataFrame:
-        """The typed feed actions of all loads."""
-        return self.spark.read.parquet(f"{self.path}/actions").drop("load")
-
-    def quarantine(self) -> DataFrame:
-        """The rejected lines of all loads, as they came, with their ``status``."""
-        return self.spark.read.parquet(f"{self.path}/quarantine").drop("load")
+            for table, (statuses, _) in _EXPORT_TABLES.items():
+                unused = ["line"] if table == "actions" else exports.EXPORTED_ACTIONS.names
+                rows = parsed.where(F.col("status").isin(*statuses)).drop(*unused)
+                replace_table(rows, f"{self.path}/{table}/load={quote(load_id, safe='')}")
+
+    def read(self, table: str) -> DataFrame:
+        """One of the three tables, over all loads."""
+        return self.spark.read.parquet(f"{self.path}/{table}").drop("load")
+
+    def outcomes(self) -> DataFrame:
+        """Every stored line's origin and status, with its values if it was good."""
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, map(self.read, _EXPORT_TABLES)).drop("line")
 
     def file_counts(self) -> DataFrame:
         """How many lines of each file were ``loaded``, ``skipped`` and ``rejected``."""
-        Folder(self.spark, f"{self.path}/files").create()
-        name, *counts = FILE_COUNTS.names
-        loads = read_table(self.spark, f"{self.path}/files", FILE_COUNTS)
-        return loads.groupBy(name).agg(*(F.sum(count).alias(count) for count in counts))
+        Folder(self.spark, self.path).create()
+        reader = self.spark.read.schema("file_name string, status string")
+        counts = (
+            F.count_if(F.col("status").isin(*statuses)).alias(outcome)
+            for statuses, outcome in _EXPORT_TABLES.values()
+        )
+        return reader.parquet(self.path, recursiveFileLookup=True).groupBy("file_name").agg(*counts)
 
 
 def archive_logs(spark: SparkSession, feed_path: str, messages_path: str, folder: str) -> DataFrame:

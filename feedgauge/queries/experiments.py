@@ -104,7 +104,7 @@ def ctr_poisson_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
 def bootstrap_ctr_difference(spark: SparkSession, folder: str) -> DataFrame:
     """The gap in pooled CTR with its 95% interval, once the replicates are written."""
     feed = Snapshot(spark, folder).feed
-    return ab_test.bootstrap_difference(feed, RANKING_TEST, scratch_folder(spark, "replicates"))
+    return ab_test.bootstrap_difference(feed, RANKING_TEST, scratch_folder(spark, "bootstrap"))
 
 
 def bootstrap_histograms(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,8 +44,8 @@ def outbox_append_once(spark: SparkSession, folder: str) -> DataFrame:
 def feed_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each export line's status and values, once good lines are loaded and bad ones set aside."""
     store = ingest.ExportStore(spark, scratch_folder(spark, "exports"))
-    lines = Snapshot(spark, folder).table("feed_export_lines")
-    return store.load(lines, load_id=str(TODAY)).drop("file_name", "line")
+    store.load(Snapshot(spark, folder).table("feed_export_lines"), load_id=str(TODAY))
+    return store.outcomes().drop("file_name")
 
 
 def event_logs_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from feedgauge.periods import midnight
 from feedgauge.plans.monitoring import feed_history_table
 from feedgauge.plans.running_totals import first_seen_table
 from feedgauge.plans.segment_summary import summary_table
-from feedgauge.queries.snapshot import RANKING_TEST, TODAY, Snapshot
+from feedgauge.queries.snapshot import CLOSED_BUCKETS, RANKING_TEST, TODAY, Snapshot
 from feedgauge.queries.storage import working_outbox
 from feedgauge.session import scratch_folder
 from feedgauge.sources.outbox import Outbox
@@ -43,8 +43,9 @@ def stream_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised on today's quarter-hours as they closed."""
     history = feed_history_table(spark, scratch_folder(spark, "feed-history"))
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
-    feed = _feed(spark, folder)
-    alerts.start_feed_alerts(feed, midnight(TODAY), history, outbox).awaitTermination()
+    alerts.start_feed_alerts(
+        _feed(spark, folder), midnight(TODAY), history, outbox, history_start=CLOSED_BUCKETS.start
+    ).awaitTermination()
     return outbox.alert_figures().select("metric", "ts", "value", "prediction")
 
 

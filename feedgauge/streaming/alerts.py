@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from feedgauge.functions.times import shifted
 from feedgauge.operators import notices, series
 from feedgauge.operators.logs import during
 from feedgauge.operators.replay import replay_alerts
-from feedgauge.periods import DAY, HISTORY_DAYS, QUARTER_HOUR, Buckets, as_utc, midnight
+from feedgauge.periods import DAY, HISTORY_DAYS, QUARTER_HOUR, Buckets, Days, as_utc, midnight
 from feedgauge.plans.monitoring import FEED_SCOPE, with_day
 from feedgauge.session import cached
 from feedgauge.sources.day_table import DayTable
@@ -28,49 +28,57 @@ def start_feed_alerts(
     history: DayTable,
     outbox: Outbox,
     every: timedelta | None = None,
+    history_start: datetime | None = None,
     width: timedelta = QUARTER_HOUR,
     grace: timedelta = BUCKET_GRACE,
 ) -> StreamingQuery:
     """Store each closed bucket in a feed history table, and judge those from ``since`` on.
 
-    A bucket is judged on the history up to itself only, and alerts are stored once per metric and
-    bucket. So a replayed batch, or one that closes many buckets, raises the very same alerts.
+    A bucket's model sees the history from ``history_start``, by default 30 days before the
+    bucket's day, up to the bucket itself. Alerts are stored once per metric and bucket. So a
+    replayed batch, or one that closes many buckets, raises the very same alerts.
     """
     since = as_utc(since)
 
+    def fitted_from(day: date) -> datetime:
+        return history_start or midnight(day - HISTORY_DAYS * DAY)
+
     def store(closed: DataFrame, load_id: str) -> None:
-        history.upsert(with_day(closed.where(F.col("users") > 0)), ["day", "ts"], load_id=load_id)
         first, last = _extent(closed)
-        if last < since:
-            return
         # Empty buckets aren't stored, but those since the last stored one have closed too.
-        earlier = history.read().where(F.col("ts") < first)
-        judge_from = max(since, (_extent(earlier)[1] or first - width) + width)
-        fitted = Buckets(midnight(judge_from.date()) - HISTORY_DAYS * DAY, last + width, width)
-        stored = during(history.read(fitted.days), fitted, time="ts")
-        filled = series.log_series(stored, series.FEED_METRICS, fitted)
-        with cached(replay_alerts(filled, ["metric"], fitted, judge_from)) as alerts:
-            if alerts.count():
-                outbox.add_alert_figures(notices.alert_figures(alerts, FEED_SCOPE, ["metric"]))
-                outbox.add(notices.alert_notices(alerts, FEED_SCOPE, ["metric"]))
-
-    rows = _with_closing_marks(counted_rows(feed, width, grace), width + grace)
-    closed = closed_buckets(rows, width, grace)
+        _, stored_until = _extent(history.read().where(F.col("ts") < first))
+        history.upsert(with_day(closed.where(F.col("users") > 0)), ["day", "ts"], load_id=load_id)
+        unjudged = max(since, stored_until + width if stored_until else first)
+        if unjudged <= last:
+            for day in Days(unjudged.date(), last.date()):
+                seen = Buckets(fitted_from(day), min(midnight(day + DAY), last + width), width)
+                _judge(history, seen, max(unjudged, midnight(day)), outbox)
+
+    rows = counted_rows(feed, width, grace).where(F.col("time") >= fitted_from(since.date()))
+    closed = closed_buckets(_with_closing_marks(rows, width + grace), width, grace)
     return runner.start_aggregate(closed, "append", store, "feed-alerts", history.path, every)
 
 
+def _judge(history: DayTable, seen: Buckets, since: datetime, outbox: Outbox) -> None:
+    stored = during(history.read(seen.days), seen, time="ts")
+    filled = series.log_series(stored, series.FEED_METRICS, seen)
+    with cached(replay_alerts(filled, ["metric"], seen, since)) as alerts:
+        if alerts.count():
+            outbox.add_alert_figures(notices.alert_figures(alerts, FEED_SCOPE, ["metric"]))
+            outbox.add(notices.alert_notices(alerts, FEED_SCOPE, ["metric"]))
+
+
 def _with_closing_marks(rows: DataFrame, deadline: timedelta) -> DataFrame:
     """Give each row a twin that counts for nothing, in the newest bucket that the row closes.
 
     That bucket is then emitted even if it is empty, so an outage is judged as soon as it is known.
     """
-    action = F.struct("time", "user_id", "action")
-    mark = F.struct(
-        shifted("time", -deadline).alias("time"),
-        F.lit(None).cast("long").alias("user_id"),
-        F.lit(None).cast("string").alias("action"),
+    twins = rows.withColumn("is_real", F.explode(F.lit([True, False])))
+    is_real = F.col("is_real")
+    return twins.select(
+        F.when(is_real, F.col("time")).otherwise(shifted("time", -deadline)).alias("time"),
+        *(F.when(is_real, F.col(name)).alias(name) for name in ("user_id", "action")),
     )
-    return rows.select(F.inline(F.array(action, mark)))
 
 
 def _extent(buckets: DataFrame) -> list[datetime | None]:

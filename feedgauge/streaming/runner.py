@@ -13,11 +13,15 @@ from feedgauge.session import cached
 
 StoreBatch = Callable[[DataFrame, str], None]
 
-# Per-user state outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Per-user state outgrows the heap, so it goes to RocksDB, which checkpoints only what changed and
+# skips the read that counting its rows would add to each write. The session's own settings win.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
-    _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

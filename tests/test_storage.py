@@ -68,13 +68,21 @@ def test_integers_may_reach_the_ends_of_their_type(spark):
     assert_rows(parsed.select("user_id", "post_id", "age"), [(-(2**63), 9, 2**31 - 1)])
 
 
+def test_the_earliest_and_latest_moments_can_be_stored(spark, folder):
+    moments = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    store = ingest.ExportStore(spark, folder)
+    store.load(frame(spark, [(1, "a.tsv", line(time=m)) for m in moments], EXPORT_LINES), "one")
+    assert_rows(store.read("actions").select("time"), [(at(moment),) for moment in moments])
+
+
 def test_reloading_exports_doubles_nothing_and_keeps_other_loads(spark, folder):
     store = ingest.ExportStore(spark, folder)
     monday = [(1, "a.tsv", line()), (2, "a.tsv", line()), (3, "a.tsv", "cut"), (4, "a.tsv", None)]
     for load_id, lines in (("mon", monday), ("tue", [(5, "b.tsv", line())]), ("mon", monday)):
         store.load(frame(spark, lines, EXPORT_LINES), load_id)
-    assert_rows(store.actions(), [GOOD_VALUES] * 3)
-    assert_rows(store.quarantine(), [(3, "a.tsv", "cut", "bad_shape")])
+    origins = [(1, "a.tsv"), (2, "a.tsv"), (5, "b.tsv")]
+    assert_rows(store.read("actions"), [(*origin, "ok", *GOOD_VALUES) for origin in origins])
+    assert_rows(store.read("quarantine"), [(3, "a.tsv", "cut", "bad_shape")])
     assert_rows(store.file_counts(), [("a.tsv", 2, 1, 1), ("b.tsv", 1, 0, 0)])
 
 

@@ -87,12 +87,20 @@ def test_feed_metrics(spark, arrivals, output, snapshot):
     assert_matches_sql(history.read().drop("day"), streams_sql.STREAM_FEED_METRICS, snapshot)
 
 
-def test_closed_buckets_leave_no_state_behind(spark, arrivals, output, snapshot):
+@pytest.fixture
+def counted_state(spark):
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    spark.conf.set(setting, "true")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_closed_buckets_leave_no_state_behind(spark, arrivals, output, snapshot, counted_state):
     query = arrivals.run_in_load_order(lambda f: buckets.start_closed_buckets(f, output), output)
     closed = read_table(spark, output, buckets.CLOSED_BUCKETS)
     assert_matches_sql(closed, streams_sql.STREAM_CLOSED_BUCKETS, snapshot)
     busiest = closed.agg(F.max("users")).first()[0]
-    assert sum(step.numRowsTotal for step in query.lastProgress.stateOperators) <= 2 * busiest
+    assert 0 < sum(step.numRowsTotal for step in query.lastProgress.stateOperators) <= 2 * busiest
 
 
 def test_alerts_are_neither_repeated_nor_lost(spark, arrivals, folder, output, snapshot):
@@ -102,7 +110,8 @@ def test_alerts_are_neither_repeated_nor_lost(spark, arrivals, folder, output, s
     )
     raised = outbox.alert_figures().select("metric", "ts", "value", "prediction")
     assert_matches_sql(raised, streams_sql.STREAM_ANOMALY_ALERTS, snapshot)
-    assert_matches_sql(history.read().drop("day"), streams_sql.STREAM_CLOSED_BUCKETS, snapshot)
+    last_30_days = f"FROM ({streams_sql.STREAM_CLOSED_BUCKETS}) WHERE ts >= '2022-03-21'"
+    assert_matches_sql(history.read().drop("day"), last_30_days, snapshot)
     assert_rows(outbox.notices().select("notice_key"), outbox.alert_figures().select("notice_key"))
 
 
@@ -198,5 +207,5 @@ def test_each_export_file_is_loaded_once(spark, tmp_path, output):
         forget_last_commit(output)
         intake.start_export_ingest(watch_exports(spark, str(watched)), store).awaitTermination()
     assert_rows(store.file_counts(), [("a.tsv", 2, 1, 0), ("b +1%.tsv", 1, 0, 1)])
-    assert_rows(store.quarantine(), [("b +1%.tsv", "1\t2\tvi", "bad_shape")])
-    assert store.actions().count() == 3
+    assert_rows(store.read("quarantine"), [("b +1%.tsv", "1\t2\tvi", "bad_shape")])
+    assert store.read("actions").count() == 3
