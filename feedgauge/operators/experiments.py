@@ -138,10 +138,14 @@ def bucket_histogram(buckets: DataFrame, bins: int = BUCKET_BINS) -> DataFrame:
     return counts.drop("metric").withColumnRenamed("count", "buckets")
 
 
+def rankable(smoothed_users: DataFrame) -> DataFrame:
+    """Drop the last digits of ``smoothed_ctr``, lest the order of a summation decide its ties."""
+    return smoothed_users.withColumn("smoothed_ctr", F.round("smoothed_ctr", 12))
+
+
 def ctr_scorecard(smoothed_users: DataFrame, buckets: DataFrame, arms: Arms) -> DataFrame:
     """Both tests on the raw, the smoothed and the bucketed rate: always six rows."""
-    # The last bits of an arm's mean depend on the order of summation, and mustn't decide ties.
-    users = smoothed_users.withColumn("smoothed_ctr", F.round("smoothed_ctr", 12))
+    users = rankable(smoothed_users)
     samples = as_samples(users, "ctr", "smoothed_ctr").union(as_samples(buckets, "bucket_ctr"))
     return scorecard(with_groups(samples, "metric", CTR_METRICS), "value", arms, ["metric"])
 

@@ -48,7 +48,9 @@ def audit_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _audit(log: DataFrame, name: str, target: str, unknown_action: Column) -> DataFrame:
-    distinct_rows = log.groupBy(*(column for column in log.columns if column != "loaded_at")).agg(
+    # The most varied column goes first, which is the one that a spill is sorted by.
+    others = (column for column in log.columns if column not in ("time", "loaded_at"))
+    distinct_rows = log.groupBy("time", *others).agg(
         F.count("*").alias("copies"),
         F.count_if(missed_nightly_load()).alias("late"),
         F.count_if(F.col("time") > F.col("loaded_at")).alias("ahead"),

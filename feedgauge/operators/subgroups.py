@@ -16,10 +16,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.events import count_likes, count_views
-from feedgauge.functions.ratios import ctr
-from feedgauge.operators.experiments import Experiment
-from feedgauge.operators.logs import with_user
 from feedgauge.operators.ranks import quantiles
 from feedgauge.operators.significance import (
     SIGNIFICANCE_LEVEL,
@@ -28,10 +24,9 @@ from feedgauge.operators.significance import (
     mean_variances,
     welch_from_moments,
 )
-from feedgauge.operators.traits import common_values, feature_values, user_traits
+from feedgauge.operators.traits import EARLIER_COUNTS, common_values, feature_values
 from feedgauge.session import materialize
 
-EARLIER_COUNTS = ("earlier_views", "earlier_messages_sent", "earlier_messages_received")
 NUMERIC_FEATURES = ("age", "earlier_ctr", *EARLIER_COUNTS)
 CATEGORICAL_FEATURES = ("gender", "os", "source")
 
@@ -77,32 +72,6 @@ def describe(rule: Rule) -> str:
     return " and ".join(phrases.values()) or "everyone"
 
 
-def user_profiles(feed: DataFrame, messages: DataFrame, experiment: Experiment) -> DataFrame:
-    """Each experiment user's ``ctr`` and traits, with all that they did before it began."""
-    earlier = F.col("time") < experiment.days.start
-    reading = (
-        with_user(feed.where(earlier))
-        .groupBy("user_id")
-        .agg(count_likes(), count_views())
-        .select("user_id", F.col("views").alias("earlier_views"), ctr().alias("earlier_ctr"))
-    )
-    ends = F.posexplode(F.array("user_id", "receiver_id")).alias("end", "user_id")
-    writing = (
-        with_user(messages.where(earlier).select(ends))
-        .groupBy("user_id")
-        .agg(
-            F.count_if(F.col("end") == 0).alias("earlier_messages_sent"),
-            F.count_if(F.col("end") == 1).alias("earlier_messages_received"),
-        )
-    )
-    return (
-        user_traits(feed, experiment)
-        .join(reading, "user_id", "left")
-        .join(writing, "user_id", "left")
-        .fillna(0, EARLIER_COUNTS)
-    )
-
-
 def subgroup_rules(
     profiles: DataFrame,
     arms: Arms,

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.events import count_likes, count_views
 from feedgauge.functions.ratios import ctr
 from feedgauge.operators.experiments import TRAITS, Experiment, summed_counts, user_ctr
+from feedgauge.operators.logs import with_user
+
+EARLIER_COUNTS = ("earlier_views", "earlier_messages_sent", "earlier_messages_received")
 
 
 def user_traits(feed: DataFrame, experiment: Experiment) -> DataFrame:
@@ -23,6 +27,32 @@ def user_traits(feed: DataFrame, experiment: Experiment) -> DataFrame:
     )
 
 
+def with_earlier_reading(users: DataFrame, feed: DataFrame, experiment: Experiment) -> DataFrame:
+    """Add each user's ``earlier_views`` and ``earlier_ctr``, from before the experiment began."""
+    reading = (
+        with_user(feed.where(F.col("time") < experiment.days.start))
+        .groupBy("user_id")
+        .agg(count_likes(), count_views())
+        .select("user_id", F.col("views").alias("earlier_views"), ctr().alias("earlier_ctr"))
+    )
+    return users.join(reading, "user_id", "left")
+
+
+def user_profiles(feed: DataFrame, messages: DataFrame, experiment: Experiment) -> DataFrame:
+    """Each experiment user's ``ctr`` and traits, with all that they did before it began."""
+    ends = F.posexplode(F.array("user_id", "receiver_id")).alias("end", "user_id")
+    writing = (
+        with_user(messages.where(F.col("time") < experiment.days.start).select(ends))
+        .groupBy("user_id")
+        .agg(
+            F.count_if(F.col("end") == 0).alias("earlier_messages_sent"),
+            F.count_if(F.col("end") == 1).alias("earlier_messages_received"),
+        )
+    )
+    readers = with_earlier_reading(user_traits(feed, experiment), feed, experiment)
+    return readers.join(writing, "user_id", "left").fillna(0, EARLIER_COUNTS)
+
+
 def feature_values(users: DataFrame, features: Sequence[str], kind: str) -> DataFrame:
     """One ``(feature, value)`` row per user and feature, with all values cast to one type."""
     values = F.array(*(F.col(feature).cast(kind) for feature in features))

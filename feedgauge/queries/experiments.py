@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.operators import (
+    effects,
     experiments,
     mixtures,
     priors,
@@ -15,6 +16,7 @@ from feedgauge.operators import (
     responders,
     significance,
     subgroups,
+    traits,
 )
 from feedgauge.plans import ab_test
 from feedgauge.queries.snapshot import RANKING_TEST, Snapshot
@@ -71,6 +73,12 @@ def smoothed_user_ctr(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.smoothed_ctr(experiment_user_ctr(spark, folder))
 
 
+def smoothed_ctr_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tests of smoothed user CTR."""
+    users = experiments.rankable(smoothed_user_ctr(spark, folder))
+    return significance.scorecard(users, "smoothed_ctr", ARMS)
+
+
 def ctr_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Histograms of raw and smoothed user CTR."""
     return experiments.user_histograms(smoothed_user_ctr(spark, folder))
@@ -91,6 +99,11 @@ def bucket_ctr_summary(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.bucket_summary(bucket_ctr(spark, folder))
 
 
+def bucket_ctr_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tests of bucketed CTR."""
+    return significance.scorecard(bucket_ctr(spark, folder), "bucket_ctr", ARMS)
+
+
 def bucket_ctr_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The histogram of bucketed CTR."""
     return experiments.bucket_histogram(bucket_ctr(spark, folder))
@@ -113,6 +126,23 @@ def bootstrap_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return resampling.bootstrap_histograms(materialize(differences))
 
 
+def pooled_ctr_test(spark: SparkSession, folder: str) -> DataFrame:
+    """The gap in pooled CTR with its 95% interval and p-value, without drawing anything."""
+    return effects.pooled_ctr_test(experiment_user_ctr(spark, folder), ARMS)
+
+
+def adjusted_ctr_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Welch's test of user CTR, as it is and net of each user's CTR before the experiment."""
+    users = experiment_user_ctr(spark, folder)
+    readers = traits.with_earlier_reading(users, Snapshot(spark, folder).feed, RANKING_TEST)
+    return effects.adjusted_ctr_test(readers, "earlier_ctr", ARMS)
+
+
+def ctr_quantile_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decile of user CTR in both arms, and how far it moved."""
+    return effects.quantile_shift(experiment_user_ctr(spark, folder), ARMS)
+
+
 def aa_split_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Welch's test between the halves of 1,000 random splits of the control arm."""
     tests = resampling.random_split_tests(_users_of(spark, folder, RANKING_TEST.control), "ctr")
@@ -165,5 +195,5 @@ def treatment_responder_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def treatment_subgroup_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules over traits and earlier activity that say whom the treatment helped or hurt."""
-    profiles = subgroups.user_profiles(*Snapshot(spark, folder).logs, RANKING_TEST)
+    profiles = traits.user_profiles(*Snapshot(spark, folder).logs, RANKING_TEST)
     return subgroups.subgroup_rules(profiles, ARMS)

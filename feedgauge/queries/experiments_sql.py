@@ -78,7 +78,7 @@ def _mann_whitney(samples: str, keys: str = "") -> str:
     """
 
 
-def _scorecard(samples: str, keys: str) -> str:
+def _scorecard(samples: str, keys: str = "") -> str:
     return f"""
         WITH samples AS ({samples})
         SELECT {keys} 'welch' AS test, n1, n2, t AS statistic, p_value,
@@ -162,6 +162,56 @@ _THREE_METRICS = f"""
 """
 
 AB_TEST_ANALYSIS = _scorecard(_THREE_METRICS, "metric,")
+SMOOTHED_CTR_TESTS = _scorecard(f"FROM ({_THREE_METRICS}) WHERE metric = 'smoothed_ctr'")
+BUCKET_CTR_TESTS = _scorecard(f"FROM ({_THREE_METRICS}) WHERE metric = 'bucket_ctr'")
+
+POOLED_CTR_TEST = f"""
+    WITH arms AS (
+        SELECT exp_group, count(*) AS n, rate,
+               var_samp(likes - rate * views) / (n * avg(views) ** 2) AS variance
+        FROM (SELECT *, sum(likes) OVER arm / nullif(sum(views) OVER arm, 0) AS rate
+              FROM ({EXPERIMENT_USER_CTR}) WINDOW arm AS (PARTITION BY exp_group))
+        GROUP BY exp_group, rate
+    )
+    SELECT n1, n2, ctr1, ctr2, difference, difference - 1.959963984540054 * error AS low,
+           difference + 1.959963984540054 * error AS high,
+           2 * {_tail(_NORMAL, "abs(difference) / nullif(error, 0)")} AS p_value
+    FROM (
+        SELECT coalesce(max(n) FILTER (exp_group = 1), 0) AS n1,
+               coalesce(max(n) FILTER (exp_group = 2), 0) AS n2,
+               max(rate) FILTER (exp_group = 1) AS ctr1, max(rate) FILTER (exp_group = 2) AS ctr2,
+               ctr1 - ctr2 AS difference,
+               CASE WHEN count(variance) = 2 THEN sqrt(sum(variance)) END AS error
+        FROM arms
+    )
+"""
+
+_ADJUSTED = f"""
+    SELECT exp_group, unnest(['ctr', 'adjusted_ctr']) AS metric,
+           unnest([rate, rate - coalesce(slope * (earlier - centre), 0)]) AS ctr
+    FROM (
+        SELECT exp_group, ctr AS rate, earlier, avg(earlier) OVER () AS centre,
+               covar_samp(ctr, earlier) OVER () / nullif(var_samp(earlier) OVER (), 0) AS slope
+        FROM ({EXPERIMENT_USER_CTR})
+        LEFT JOIN (SELECT user_id, {_CTR} AS earlier FROM {FEED}
+                   WHERE day < DATE '2022-04-04' GROUP BY user_id) USING (user_id)
+        WHERE ctr IS NOT NULL
+    )
+    UNION ALL SELECT NULL, unnest(['ctr', 'adjusted_ctr']), NULL
+"""
+
+ADJUSTED_CTR_TEST = _welch(_ADJUSTED, "metric,")
+
+_DECILES = [n / 10 for n in range(1, 10)]
+
+CTR_QUANTILE_SHIFT = f"""
+    SELECT *, ctr1 - ctr2 AS difference FROM (
+        SELECT CAST(unnest(range(10, 100, 10)) AS INTEGER) AS "percent",
+               unnest(quantile_cont(ctr, {_DECILES}) FILTER (exp_group = 1)) AS ctr1,
+               unnest(quantile_cont(ctr, {_DECILES}) FILTER (exp_group = 2)) AS ctr2
+        FROM ({EXPERIMENT_USER_CTR}) HAVING count(ctr) > 0
+    )
+"""
 
 
 def _histogram(values: str, bins: str) -> str:

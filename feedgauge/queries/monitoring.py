@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.events import arrived_on_time
 from feedgauge.functions.times import slot_label, utc_date
-from feedgauge.operators import quality, replay, seasonal, series, sketches
+from feedgauge.operators import attribution, quality, replay, seasonal, series, sketches
 from feedgauge.operators.logs import during
 from feedgauge.periods import Buckets, midnight
 from feedgauge.plans import monitoring
@@ -39,22 +39,34 @@ def feed_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.check_feed(RUN_TIME, Snapshot(spark, folder).feed, _empty_outbox(spark))
 
 
+def feed_alert_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The chat notices that the same check leaves in an empty outbox."""
+    outbox = _empty_outbox(spark)
+    monitoring.check_feed(RUN_TIME, Snapshot(spark, folder).feed, outbox)
+    return outbox.notices()
+
+
+def feed_deviation_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each gender, operating system and source strayed in the last quarter-hour."""
+    return attribution.deviation_by_segment(Snapshot(spark, folder).feed, CLOSED_BUCKETS, TODAY)
+
+
 def messenger_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The same verdicts for the messenger."""
+    """The verdict on each messenger metric's last quarter-hour."""
     messages = Snapshot(spark, folder).messages
     verdicts = monitoring.check_messenger(RUN_TIME, messages, _empty_outbox(spark))
     return verdicts.drop("ts", "deviation_pct")
 
 
 def segment_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The same verdicts for the feed of each operating system and source."""
+    """The verdict on each feed metric's last quarter-hour, per operating system and source."""
     feed = Snapshot(spark, folder).feed
     verdicts = monitoring.check_segments(RUN_TIME, feed, _empty_outbox(spark))
     return verdicts.drop("ts", "deviation_pct")
 
 
 def series_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The same verdicts for every series of readings."""
+    """The verdict on the last quarter-hour of every series of readings."""
     readings = Snapshot(spark, folder).readings
     return monitoring.check_readings(RUN_TIME, readings, _empty_outbox(spark)).drop("ts")
 

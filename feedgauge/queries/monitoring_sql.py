@@ -121,6 +121,34 @@ def _log_verdicts(wide: str, metrics: str) -> str:
 
 FEED_ANOMALY_ALERTS = _log_verdicts(_FEED_BUCKETS, FEED_METRICS)
 
+FEED_ALERT_NOTICES = f"""
+    SELECT 'alert:feed:' || strftime(ts, '%Y-%m-%dT%H:%M:') || metric AS notice_key,
+           'alerts' AS channel, ts,
+           concat('Metric ', metric, ':', chr(10), 'Current value: ',
+                  CASE WHEN value = floor(value) THEN CAST(CAST(value AS BIGINT) AS VARCHAR)
+                       ELSE CAST(round_even(value * 100, 0) / 100 AS VARCHAR) END,
+                  chr(10), 'Deviation from forecast: ', CASE WHEN change > 0 THEN '+' END,
+                  change + 0, '%') AS text
+    FROM (SELECT *, round_even(deviation_pct * 100, 0) / 100 AS change FROM ({FEED_ANOMALY_ALERTS}))
+    WHERE is_alert
+"""
+
+_DIMENSION_BUCKETS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS dimension, CAST({name} AS VARCHAR) AS segment, ts, views, likes
+        FROM ({feed_buckets(CLOSED_BUCKETS, name + ",")})"""
+    for name in ("gender", "os", "source")
+)
+_DIMENSION_NAME = "struct_pack(dimension, segment, metric)"
+
+FEED_DEVIATION_BY_SEGMENT = f"""
+    {model(log_points(_DIMENSION_BUCKETS, "views, likes", _DIMENSION_NAME))}
+    SELECT name.dimension, name.segment, name.metric, value, prediction,
+           value - prediction AS excess,
+           excess / nullif(sum(abs(excess)) OVER (PARTITION BY name.dimension, name.metric), 0)
+               AS share
+    FROM verdicts WHERE prediction IS NOT NULL
+"""
+
 _MESSENGER_BUCKETS = f"""
     SELECT ts, count(*) AS messages, count(DISTINCT user_id) AS senders,
            count(DISTINCT receiver_id) AS receivers

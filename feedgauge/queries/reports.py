@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.operators import audience, kpis
+from feedgauge.operators import audience, kpis, retention
 from feedgauge.periods import DAY, Days
 from feedgauge.plans import running_totals
 from feedgauge.plans.daily_report import store_daily_report
@@ -62,6 +62,16 @@ def segment_kpi_changes(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.segment_kpis(Snapshot(spark, folder).feed, LAST_WEEK)
 
 
+def new_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's new users per source were back on each later day."""
+    return retention.cohort_retention(Snapshot(spark, folder).feed, FINISHED_DAYS)
+
+
+def weekly_audience_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finished week's new, retained, returned and lapsed users."""
+    return retention.weekly_flow(*Snapshot(spark, folder).logs, FINISHED_DAYS)
+
+
 def approx_weekly_users(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling seven-day audiences, estimated from stored daily sketches."""
     table = running_totals.user_sketch_table(spark, scratch_folder(spark, "user-sketches"))

@@ -145,6 +145,33 @@ _SEGMENT_VALUES = f"""
 
 SEGMENT_KPI_CHANGES = _changes(_SEGMENT_VALUES, "gender, os, age, kpi", "2022-04-13")
 
+NEW_USER_RETENTION = f"""
+    WITH visits AS (
+        SELECT source, min(day) AS first_day, unnest(list(DISTINCT day)) AS visit
+        FROM {FEED} WHERE user_id IS NOT NULL GROUP BY user_id, source
+    )
+    SELECT first_day, visits.source, CAST(visit - first_day AS INTEGER) AS days_later,
+           count(*) AS users, count(*) / max(cohorts.users) AS share
+    FROM visits JOIN ({new_users("day >= DATE '2022-03-14'")}) AS cohorts
+      ON cohorts.day = first_day AND cohorts.source IS NOT DISTINCT FROM visits.source
+    WHERE visit <= DATE '2022-04-19' GROUP BY ALL
+"""
+
+WEEKLY_AUDIENCE_FLOW = f"""
+    WITH users AS (
+        SELECT list(CAST(date_trunc('week', day) AS DATE)) AS weeks,
+               DATE '2022-03-14' + CAST(unnest(range(0, 35, 7)) AS INTEGER) AS week
+        FROM ({_user_days("true")}) GROUP BY user_id
+    )
+    SELECT week, count(*) FILTER (NOT known) AS new,
+           count(*) FILTER (is_active AND was_active) AS retained,
+           count(*) FILTER (known AND NOT was_active) AS returned,
+           count(*) FILTER (NOT is_active) AS lapsed
+    FROM (SELECT week, week IN weeks AS is_active, week - 7 IN weeks AS was_active,
+                 list_min(weeks) < week AS known FROM users)
+    WHERE is_active OR was_active GROUP BY week
+"""
+
 # The exact counts that ``approx_weekly_users`` estimates.
 EXACT_WEEKLY_USERS = f"""
     WITH active AS (

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.operators import experiments, register, resampling
+from feedgauge.operators import effects, experiments, register, resampling
 from feedgauge.operators.experiments import Experiment
 from feedgauge.periods import Days
 from feedgauge.plans import ab_test
@@ -135,6 +135,35 @@ def test_the_interval_and_histograms_of_the_difference(users, counts, weighed_on
         assert np.abs(gaps).max() < 0.05
 
 
+def test_the_delta_method_gives_the_bootstraps_interval(users, weighed_one_by_one):
+    gaps = weighed_one_by_one[0] - weighed_one_by_one[1]
+    test = effects.pooled_ctr_test(users, ARMS).first()
+    assert share_below(gaps, [test.low, test.high]) == pytest.approx([0.025, 0.975], abs=0.007)
+    assert test.p_value == pytest.approx(2 * min((gaps < 0).mean(), (gaps > 0).mean()), abs=0.02)
+
+
+def test_a_covariate_uncovers_an_effect_that_noise_had_hidden(spark):
+    random = np.random.default_rng(14)
+    habits = random.normal(0.5, 0.2, 500).tolist()
+    rows = [
+        (arm, habit + 0.005 * arm + random.normal(0, 0.005), habit)
+        for arm in ARMS
+        for habit in habits
+    ]
+    rows += [(1, 0.5, None), (2, None, 0.9)]
+    users = frame(spark, rows, "exp_group int, ctr double, earlier double")
+    adjusted, plain = sorted(effects.adjusted_ctr_test(users, "earlier", ARMS).collect())
+    assert (adjusted.n1, adjusted.n2) == (plain.n1, plain.n2) == (501, 500)
+    assert adjusted.mean1 - adjusted.mean2 == pytest.approx(-0.005, abs=0.001)
+    assert adjusted.p_value < 1e-20 and plain.p_value > 0.5
+
+
+def test_a_spread_moves_low_and_high_percentiles_apart(spark):
+    rows = [(1, rate) for rate in (0.2, 0.3, 0.4)] + [(2, rate) for rate in (0.0, 0.3, 0.6, None)]
+    shift = effects.quantile_shift(frame(spark, rows, "exp_group int, ctr double"), ARMS, [25, 75])
+    assert_rows(shift, [(25, 0.25, 0.15, 0.1), (75, 0.35, 0.45, -0.1)])
+
+
 def test_random_splits_keep_every_user_and_rarely_raise_an_alarm(users):
     rated = users.dropna().toPandas().ctr
     splits = resampling.random_split_tests(users, "ctr").toPandas()

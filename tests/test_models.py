@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from feedgauge.operators import mixtures, priors, responders, subgroups
+from feedgauge.operators import mixtures, priors, responders, subgroups, traits
 from feedgauge.operators.experiments import Experiment
 from feedgauge.periods import Days
 from tests.compare import assert_rows
@@ -181,7 +181,7 @@ def test_profiles_use_only_what_happened_before_the_experiment(spark):
     feed = actions(1, 1, 4, "2022-03-01") + actions(1, 1, 2, "2022-05-18")
     feed += [action(2, "view", "2022-05-18", os=os, age=None) for os in ("iOS", "Android", None)]
     messages = [message(1, 2, "2022-05-17"), message(2, 1, "2022-05-18")]
-    found = subgroups.user_profiles(feed_of(spark, feed), messages_of(spark, messages), EXPERIMENT)
+    found = traits.user_profiles(feed_of(spark, feed), messages_of(spark, messages), EXPERIMENT)
     assert_rows(
         found.select("user_id", "ctr", "os", *subgroups.NUMERIC_FEATURES),
         [(1, 0.5, "iOS", 20, 0.25, 4, 1, 0), (2, 0.0, "Android", None, None, 0, 0, 1)],

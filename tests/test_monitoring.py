@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.functions.events import arrived_on_time
-from feedgauge.operators import series
+from feedgauge.operators import attribution, series
 from feedgauge.periods import QUARTER_HOUR, Buckets
 from feedgauge.plans import monitoring
 from feedgauge.sources.outbox import Outbox
@@ -76,6 +76,16 @@ def test_segments_are_judged_apart_and_null_is_one_of_them(spark, folder):
     assert outbox.holds('alert:segment:2022-05-18T15:15:{"os":null,"source":"ads","metric":"ctr"}')
 
 
+def test_a_spike_is_traced_to_the_segment_that_had_it(spark):
+    spiking = feed_of(spark, traffic(350, extra_likes=[349])).withColumn("os", F.lit("Android"))
+    buckets = Buckets.closed_at(START + 350 * QUARTER_HOUR)
+    deviations = attribution.deviation_by_segment(
+        feed_of(spark, traffic(350)).union(spiking), buckets, buckets.last.date(), ["os"]
+    )
+    shares = {row.segment: row.share for row in deviations.where("metric = 'likes'").collect()}
+    assert shares == pytest.approx({"Android": 1, "iOS": 0}, abs=0.05)
+
+
 def test_a_repair_adds_the_late_rows_and_a_second_changes_nothing(spark, folder):
     first, second, third = (at("2022-05-18 10:00") + n * QUARTER_HOUR for n in range(3))
     late = dict(loaded_at="2022-05-18 12:00")

@@ -1,11 +1,13 @@
+from datetime import date
+
 from pyspark.sql import functions as F
 
-from feedgauge.operators import audience, kpis
+from feedgauge.operators import audience, kpis, retention
 from feedgauge.periods import Days
 from feedgauge.plans.daily_report import store_daily_report
 from feedgauge.sources.outbox import Outbox
 from tests.compare import assert_rows
-from tests.rows import MAY_17, MAY_18, MAY_19, action, at, feed_of, messages_of, two_days
+from tests.rows import MAY_17, MAY_18, MAY_19, action, at, feed_of, message, messages_of, two_days
 
 YESTERDAY = Days.before(MAY_19)
 
@@ -74,3 +76,26 @@ def test_changes_compare_with_the_calendar_day_before(spark):
             (MAY_19, None, "ctr", 0.0, None, None),
         ],
     )
+
+
+def test_retention_follows_only_the_users_who_were_new_on_a_day(spark):
+    visits = {1: [17, 17, 19], 2: [17], 3: [1, 17], 4: [19, 20]}
+    feed = [action(user, "view", f"2022-05-{day:02}") for user in visits for day in visits[user]]
+    assert_rows(
+        retention.cohort_retention(feed_of(spark, feed), Days(MAY_17, MAY_19)).drop("source"),
+        [(MAY_17, 0, 2, 1.0), (MAY_17, 2, 1, 0.5), (MAY_19, 0, 1, 1.0)],
+    )
+
+
+def test_the_weekly_flow_counts_both_logs_and_whole_weeks_only(spark):
+    visits = {1: [2, 8, 16], 2: [1, 3, 9], 3: [23]}
+    feed = [action(user, "view", f"2022-05-{day:02}") for user in visits for day in visits[user]]
+    logs = feed_of(spark, feed), messages_of(spark, [message(2, 9, "2022-05-22 23:59")])
+    assert_rows(
+        retention.weekly_flow(*logs, Days(date(2022, 5, 1), date(2022, 5, 24))),
+        [
+            (date(2022, 5, 2), 1, 1, 0, 0),
+            (date(2022, 5, 9), 0, 1, 0, 1),
+            (date(2022, 5, 16), 0, 1, 1, 0),
+        ],
+    )
