@@ -38,7 +38,7 @@ def _interval(text: str) -> timedelta:
 OPTIONS = {
     "run_date": (date.fromisoformat, "the UTC day of the run, which covers the day before"),
     "run_time": (datetime.fromisoformat, "the moment of the run; UTC unless it names a zone"),
-    "since": (datetime.fromisoformat, "the start of the first bucket to judge"),
+    "since": (datetime.fromisoformat, "the start of the first bucket to check"),
     "first": (date.fromisoformat, "the first UTC day"),
     "last": (date.fromisoformat, "the last UTC day"),
     "feed": (str, "the feed log, in Parquet"),
@@ -49,7 +49,6 @@ OPTIONS = {
     "lines": (str, "export lines (line_id, file_name, line), in Parquet"),
     "exports": (str, "the folder in which export files appear"),
     "table": (str, "the folder of the table that the job maintains"),
-    "first_seen": (str, "the folder of the first-seen table"),
     "outbox": (str, "the folder of the outbox"),
     "output": (str, "the folder to write to"),
     "control": (int, "the control arm's exp_group"),
@@ -250,7 +249,7 @@ def stream_closed_buckets(spark, feed, output, every=None):
 
 @job
 def stream_alerts(spark, feed, since, table, outbox, every=None):
-    """Store and judge each quarter-hour of the feed as it closes."""
+    """Store and check each quarter-hour of the feed as it closes."""
     targets = monitoring.feed_history_table(spark, table), Outbox(spark, outbox)
     alerts.start_feed_alerts(_feed_stream(spark, feed), since, *targets, every).awaitTermination()
 
@@ -279,10 +278,10 @@ def stream_engagement(spark, feed, messages, table, every=None):
 
 
 @job
-def stream_new_users(spark, feed, first_seen, table, every=None):
-    """Keep the first-seen table and the counts of new users current."""
-    tables = running_totals.first_seen_table(spark, first_seen), daily.new_users_table(spark, table)
-    daily.start_new_users(_feed_stream(spark, feed), *tables, every).awaitTermination()
+def stream_new_users(spark, feed, table, every=None):
+    """Keep the counts of new users per day and source current."""
+    target = daily.new_users_table(spark, table)
+    daily.start_new_users(_feed_stream(spark, feed), target, every).awaitTermination()
 
 
 @job

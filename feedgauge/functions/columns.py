@@ -1,4 +1,6 @@
-"""Lets expressions take a column or its name, as Spark's own functions do."""
+"""Small helpers for building expressions."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,9 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the one of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def look_up(table: Mapping[str, object], key: ColumnOrName) -> Column:
+    """The key's value in a small constant table, or null."""
+    literal = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
+    return F.try_element_at(literal, key)

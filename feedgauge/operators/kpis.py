@@ -10,11 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.columns import look_up
 from feedgauge.functions.events import count_likes, count_views
 from feedgauge.functions.ratios import ctr_percent, percent_change
 from feedgauge.functions.text import REPORT_DATE, count_text, decimal_text, signed_percent_text
 from feedgauge.functions.times import each_day, utc_date
 from feedgauge.operators import audience
+from feedgauge.operators.joins import with_groups
 from feedgauge.operators.logs import during, with_user
 from feedgauge.operators.segments import SEGMENT
 from feedgauge.periods import Days
@@ -76,25 +78,22 @@ def chart_series(feed: DataFrame, messages: DataFrame, days: Days) -> DataFrame:
 
 
 def day_over_day(
-    daily: DataFrame, by: Sequence[str], days: Days, counts: Sequence[str], rates: Sequence[str]
+    daily: DataFrame, by: Sequence[str], days: Days, rates: Sequence[str]
 ) -> DataFrame:
-    """Turn one row per group and ``day`` into ``(day, *by, kpi, value, previous, change_pct)``.
+    """To ``(day, *by, kpi, value)`` add the ``previous`` day's value and ``change_pct``.
 
-    ``daily`` should cover the day before ``days`` too. Idle days are filled in, with 0 for
-    ``counts`` and null for ``rates``, so ``previous`` is always the calendar day before.
+    ``daily`` should cover the day before ``days`` too. Idle days are filled in, with null for the
+    KPIs that are ``rates`` and 0 for the others, so ``previous`` is always the calendar day before.
     """
-    entries = F.collect_list(F.struct("day", F.struct(*counts, *rates)))
-    groups = daily.groupBy(*by).agg(F.map_from_entries(entries).alias("by_day"))
-    figures = F.try_element_at("by_day", "day")
-    every_day = groups.withColumn("day", each_day(days.with_earlier(1))).select(
-        "day",
-        *by,
-        *(F.coalesce(figures[name].cast("double"), F.lit(0.0)).alias(name) for name in counts),
-        *(figures[name].alias(name) for name in rates),
-    )
+    entry = F.when(F.col("day").isNotNull(), F.struct("day", "value"))
+    idle = F.when(~F.col("kpi").isin(*rates), 0.0)
+    value = F.coalesce(F.try_element_at("by_day", "day"), idle)
     previous = F.lag("value").over(Window.partitionBy(*by, "kpi").orderBy("day"))
     return (
-        every_day.unpivot(["day", *by], [*counts, *rates], "kpi", "value")
+        daily.groupBy(*by, "kpi")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+        .withColumn("day", each_day(days.with_earlier(1)))
+        .select("day", *by, "kpi", value.alias("value"))
         .withColumn("previous", previous)
         .where(F.col("day") >= days.first)
         .withColumn("change_pct", percent_change("value", "previous"))
@@ -103,15 +102,10 @@ def day_over_day(
 
 def kpi_changes(charts: DataFrame, days: Days, kpis: Sequence[Kpi] = REPORT_KPIS) -> DataFrame:
     """Each KPI on each day with its change, from ``chart_series`` that start a day earlier."""
-
-    def figure(kpi: Kpi) -> Column:
-        on_line = (F.col("panel") == kpi.panel) & (F.col("series") == kpi.series)
-        return F.max(F.when(on_line, F.col("value"))).alias(kpi.name)
-
-    daily = charts.groupBy("day").agg(*map(figure, kpis))
-    counts = [kpi.name for kpi in kpis if not kpi.is_rate]
-    rates = [kpi.name for kpi in kpis if kpi.is_rate]
-    return day_over_day(daily, [], days, counts, rates)
+    names = {f"{kpi.panel}/{kpi.series}": kpi.name for kpi in kpis}
+    named = charts.withColumn("kpi", look_up(names, F.concat("panel", F.lit("/"), "series")))
+    daily = with_groups(named.dropna(subset="kpi"), "kpi", names.values())
+    return day_over_day(daily, [], days, rates=[kpi.name for kpi in kpis if kpi.is_rate])
 
 
 def daily_kpis(feed: DataFrame, messages: DataFrame, days: Days) -> DataFrame:
@@ -126,8 +120,9 @@ def segment_kpis(feed: DataFrame, days: Days, by: Sequence[str] = SEGMENT) -> Da
         .groupBy(utc_date("time").alias("day"), *by)
         .agg(F.count_distinct("user_id").alias("users"), count_views(), count_likes())
         .withColumn("ctr", ctr_percent())
+        .unpivot(["day", *by], ["users", "views", "likes", "ctr"], "kpi", "value")
     )
-    return day_over_day(daily, by, days, counts=["users", "views", "likes"], rates=["ctr"])
+    return day_over_day(daily, by, days, rates=["ctr"])
 
 
 def report_text(
@@ -140,17 +135,20 @@ def report_text(
 
     ``figures`` has a line like ``41 (+2.5%)`` per KPI; ``text`` adds the title and the labels.
     """
-
-    def entry(kpi: Kpi) -> Column:
-        value = decimal_text("value") if kpi.is_rate else count_text("value")
-        shown = F.format_string("%s (%s)", value, signed_percent_text("change_pct"))
-        return F.max(F.when(F.col("kpi") == kpi.name, shown)).alias(kpi.name)
-
-    entries = changes.where(F.col("day") == day).agg(*map(entry, kpis))
+    is_rate = F.col("kpi").isin([kpi.name for kpi in kpis if kpi.is_rate])
+    value = F.when(is_rate, decimal_text("value")).otherwise(count_text("value"))
+    figure = F.format_string("%s (%s)", value, signed_percent_text("change_pct"))
+    label = look_up({kpi.name: kpi.label for kpi in kpis}, "kpi")
+    entry = F.struct(
+        look_up({kpi.name: position for position, kpi in enumerate(kpis)}, "kpi"),
+        figure.alias("figure"),
+        F.concat_ws(": ", label, figure).alias("line"),
+    )
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    report = changes.where(F.col("day") == day).agg(entries)
     report_date = F.date_format(F.lit(day), REPORT_DATE)
-    lines = [F.concat(F.lit(f"{kpi.label}: "), kpi.name) for kpi in kpis]
-    return entries.select(
+    return report.select(
         report_date.alias("report_date"),
-        F.concat_ws("\n", *(kpi.name for kpi in kpis)).alias("figures"),
-        F.concat_ws("\n", F.concat(F.lit(f"{title} "), report_date), *lines).alias("text"),
+        F.concat_ws("\n", "entries.figure").alias("figures"),
+        F.concat_ws("\n", F.concat(F.lit(f"{title} "), report_date), "entries.line").alias("text"),
     )

@@ -7,19 +7,18 @@ and returns a single row of sums.
 from __future__ import annotations
 
 import math
-from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.session import cached, materialize
+from feedgauge.session import materialize
 
 # A component is kept at least this wide, or it could collapse onto one common value, such as 0.
 MIN_SD = 0.01
-SPLIT_TOLERANCE = 1e-12
 
-_VALUE, _COUNT = "value", "count"
+# A value this close above a threshold is on it, but for floating-point error.
+SPLIT_TOLERANCE = 1e-12
 
 
 class Component(NamedTuple):
@@ -29,27 +28,23 @@ class Component(NamedTuple):
     mean: float
     sd: float
 
-    def log_density(self) -> Column:
-        """The log of the weighted density at each value."""
+    def log_density(self, x: Column) -> Column:
+        """The log of the weighted density."""
         scale = math.log(self.weight / (self.sd * math.sqrt(2 * math.pi)))
-        return scale - ((F.col(_VALUE) - self.mean) / self.sd) ** 2 / 2
+        return scale - ((x - self.mean) / self.sd) ** 2 / 2
 
 
-def _distinct_values(units: DataFrame, value: str) -> AbstractContextManager[DataFrame]:
-    values = units.select(F.col(value).alias(_VALUE)).where(F.col(_VALUE).isNotNull())
-    return cached(values.groupBy(_VALUE).count())
+def _distinct_values(units: DataFrame, value: str) -> DataFrame:
+    """Each known value ``x`` with its ``count``."""
+    return materialize(units.select(F.col(value).alias("x")).dropna().groupBy("x").count())
 
 
 def _mean(of: Column, share: Column | float = 1.0) -> Column:
-    """The mean over users, each of whom counts with the given share."""
-    weight = F.col(_COUNT) * share
+    """The mean over the users behind ``_distinct_values``, each counted with the given share."""
+    weight = F.col("count") * share
     return F.try_divide(F.sum(weight * of), F.sum(weight))
 
 
-def _is_above(threshold: float) -> Column:
-    return F.col(_VALUE) - threshold > SPLIT_TOLERANCE
-
-
 def fit_two_normals(
     units: DataFrame, value: str, min_sd: float = MIN_SD, tolerance: float = 1e-5
 ) -> DataFrame:
@@ -59,15 +54,14 @@ def fit_two_normals(
     pass adds less than ``tolerance`` to the mean log-likelihood. Component 1 has the lower mean.
     With fewer than two distinct values there are no rows.
     """
-    with _distinct_values(units, value) as values:
-        distinct, users, mean, least, greatest = values.agg(
-            F.count("*"), F.sum(_COUNT), _mean(F.col(_VALUE)), F.min(_VALUE), F.max(_VALUE)
-        ).first()
-        components, fit = [], None
-        if distinct > 1:
-            inside = min(max(mean, least), math.nextafter(greatest, least))
-            start, _ = _refit(values, (F.col(_VALUE) > inside).cast("double"), F.lit(0.0), min_sd)
-            components, fit = _converge(values, start, min_sd, tolerance)
+    values, x = _distinct_values(units, value), F.col("x")
+    users, mean, least, greatest = values.agg(F.sum("count"), _mean(x), F.min(x), F.max(x)).first()
+    components, fit = [], None
+    if least != greatest:
+        # Floating-point error mustn't put the mean beyond the values and leave one side empty.
+        cut = min(max(mean, least), math.nextafter(greatest, least))
+        start, _ = _refit(values, (x > cut).cast("double"), F.lit(0.0), min_sd)
+        components, fit = _converge(values, start, min_sd, tolerance)
     table = F.lit([list(component) for component in sorted(components, key=lambda c: c.mean)])
     return units.sparkSession.tvf.posexplode(table.cast("array<array<double>>")).select(
         (F.col("pos") + 1).alias("component"),
@@ -83,10 +77,10 @@ def _converge(
     """The likelihood rises with each pass and ``min_sd`` bounds it, so the loop ends."""
     previous_fit = -math.inf
     while True:
-        first, second = (component.log_density() for component in components)
+        first, second = (component.log_density(F.col("x")) for component in components)
         log_density = F.greatest(first, second) + F.log1p(F.exp(-F.abs(first - second)))
         improved, fit = _refit(values, 1 / (1 + F.exp(first - second)), log_density, min_sd)
-        if not fit - previous_fit >= tolerance:
+        if math.isnan(fit) or fit - previous_fit < tolerance:
             return components, fit
         components, previous_fit = improved, fit
 
@@ -96,11 +90,11 @@ def _refit(
 ) -> tuple[list[Component], float]:
     """The components that best fit values shared out like this, and the mean ``log_density``."""
     shared = values.withColumns({"share": second_share, "log_density": log_density})
-    x, share = F.col(_VALUE), F.col("share")
+    x, share = F.col("x"), F.col("share")
     sides = (F.array(_mean(s), _mean(x, s), _mean(x * x, s)) for s in (1 - share, share))
     *moments, fit = shared.agg(*sides, _mean(F.col("log_density"))).first()
     components = [
-        Component(weight, mean, max(math.sqrt(max(square - mean**2, 0)), min_sd))
+        Component(weight, mean, math.sqrt(max(square - mean**2, min_sd**2)))
         for weight, mean, square in moments
     ]
     return components, fit
@@ -112,20 +106,8 @@ def split_in_two(units: DataFrame, value: str) -> DataFrame:
     This is two-means clustering. The threshold starts at the mean and moves midway between the
     subgroups' means until nobody changes sides. If all values are equal, everyone is low.
     """
-    units = materialize(units.where(F.col(value).isNotNull()))
-    with _distinct_values(units, value) as values:
-        x = F.col(_VALUE)
-        threshold = values.agg(F.coalesce(_mean(x), F.lit(0.0))).first()[0]
-        sizes_seen = set()
-        while True:
-            high = _is_above(threshold).cast("long")
-            size, low_mean, high_mean = values.agg(
-                F.sum(F.col(_COUNT) * high), _mean(x, 1 - high), _mean(x, high)
-            ).first()
-            if size in sizes_seen or None in (low_mean, high_mean):
-                break
-            sizes_seen.add(size)
-            threshold = (low_mean + high_mean) / 2
+    units = materialize(units.dropna(subset=value))
+    threshold, low_mean, high_mean = _two_means(_distinct_values(units, value))
     is_high = F.col(value) - threshold > SPLIT_TOLERANCE
     return units.withColumns(
         {
@@ -133,3 +115,17 @@ def split_in_two(units: DataFrame, value: str) -> DataFrame:
             "subgroup_mean": F.when(is_high, high_mean).otherwise(low_mean).cast("double"),
         }
     )
+
+
+def _two_means(values: DataFrame) -> tuple[float, float | None, float | None]:
+    """The final threshold and the means below and above it."""
+    x = F.col("x")
+    threshold = values.agg(_mean(x)).first()[0] or 0.0
+    sizes_seen = set()
+    while True:
+        high = (x - threshold > SPLIT_TOLERANCE).cast("long")
+        size, *means = values.agg(F.sum(high), _mean(x, 1 - high), _mean(x, high)).first()
+        if size in sizes_seen or None in means:
+            return threshold, *means
+        sizes_seen.add(size)
+        threshold = sum(means) / 2

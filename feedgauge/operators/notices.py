@@ -1,4 +1,4 @@
-"""Alerts as chat notices and chart data, under keys that make storing them twice impossible."""
+"""Alerts as chat notices, under keys that are the same whichever run raises them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.text import count_text, decimal_text, signed_percent_text
 from feedgauge.functions.times import slot_label, utc_date
-from feedgauge.operators.joins import join_on_values
 
 ALERT_CHANNEL = "alerts"
 
@@ -47,17 +46,6 @@ def alert_notices(
     )
 
 
-def alert_figures(alerts: DataFrame, scope: str, by: Sequence[str]) -> DataFrame:
-    """Each alert's notice key with its series' name and its unrounded numbers."""
-    name = _series_name(by).alias("metric")
-    return alerts.select(_notice_key(scope, by), name, "ts", "value", "prediction", "low", "high")
-
-
-def alert_charts(alerts: DataFrame, points: DataFrame, scope: str, by: Sequence[str]) -> DataFrame:
-    """Each alert's notice key with its series' day of chart ``points``."""
-    point = F.struct("hm", "prediction", "low", "high", "value")
-    return (
-        join_on_values(alerts.select(*by, _notice_key(scope, by)), points, by)
-        .groupBy("notice_key")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-    )
+def alert_details(alerts: DataFrame, scope: str, by: Sequence[str]) -> DataFrame:
+    """The alerts with the key of their notice, and with their series' full name as ``metric``."""
+    return alerts.withColumns({"notice_key": _notice_key(scope, by), "metric": _series_name(by)})

@@ -48,12 +48,13 @@ def weekly_flow(feed: DataFrame, messages: DataFrame, days: Days) -> DataFrame:
     since_last = F.datediff(week, F.lag(week).over(of_user))
     status = F.when(since_last == 7, "retained").when(since_last > 7, "returned").otherwise("new")
     stays = F.lead(week).over(of_user).eqNullSafe(F.date_add(week, 7))
+    by_week = F.create_map(week, status, F.date_add(week, 7), F.when(~stays, "lapsed"))
     moves = (
         with_user(both_logs(feed, messages).where(F.col("time") < midnight(unfinished_week)))
         .select("user_id", F.trunc(utc_date("time"), "week").alias("week"))
         .distinct()
-        .select(F.create_map(week, status, F.date_add(week, 7), F.when(~stays, "lapsed")).alias("m"))
-        .select(F.explode("m").alias("week", "status"))
+        .select(by_week.alias("by_week"))
+        .select(F.explode("by_week").alias("week", "status"))
     )
     counts = (
         F.count_if(F.col("status") == name).alias(name)

@@ -14,9 +14,8 @@ from feedgauge.operators.logs import FEED, MESSAGES
 from feedgauge.operators.quality import log_manifest
 from feedgauge.session import cached, run_together
 from feedgauge.sources import exports
-from feedgauge.sources.folders import Folder
-from feedgauge.sources.parquet import read_checked, read_table, replace_table
-from feedgauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
+from feedgauge.sources.parquet import read_all_files, read_checked, read_table, replace_table
+from feedgauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, STRING, schema
 
 # The tables of an export store, the statuses of their lines, and what those lines count as.
 _EXPORT_TABLES = {
@@ -59,13 +58,12 @@ class ExportStore:
 
     def file_counts(self) -> DataFrame:
         """How many lines of each file were ``loaded``, ``skipped`` and ``rejected``."""
-        Folder(self.spark, self.path).create()
-        reader = self.spark.read.schema("file_name string, status string")
+        lines = read_all_files(self.spark, self.path, schema(file_name=STRING, status=STRING))
         counts = (
             F.count_if(F.col("status").isin(*statuses)).alias(outcome)
             for statuses, outcome in _EXPORT_TABLES.values()
         )
-        return reader.parquet(self.path, recursiveFileLookup=True).groupBy("file_name").agg(*counts)
+        return lines.groupBy("file_name").agg(*counts)
 
 
 def archive_logs(spark: SparkSession, feed_path: str, messages_path: str, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ FEED_SCOPE = "feed"
 def check_feed(
     run_time: datetime, feed: DataFrame, outbox: Outbox, width: timedelta = QUARTER_HOUR
 ) -> DataFrame:
-    """Judge the last closed bucket's users, views, likes and CTR, and store each alert once.
+    """Check the last closed bucket's users, views, likes and CTR, and store each alert once.
 
     Returns ``(metric, ts, value, prediction, low, high, deviation_pct, is_alert)`` for all four.
     """
@@ -65,6 +65,13 @@ def check_readings(
     return _check(filled, ["metric"], buckets, _today(run_time), outbox, "series")
 
 
+def store_alerts(alerts: DataFrame, by: Sequence[str], scope: str, outbox: Outbox) -> None:
+    """Store each alert once. Its details go first, so that a notice never lacks them."""
+    if not alerts.isEmpty():
+        outbox.add_alert_details(notices.alert_details(alerts, scope, by))
+        outbox.add(notices.alert_notices(alerts, scope, by))
+
+
 def _today(run_time: datetime) -> date:
     return as_utc(run_time).date()
 
@@ -72,15 +79,15 @@ def _today(run_time: datetime) -> date:
 def _check(
     filled: DataFrame, by: Sequence[str], buckets: Buckets, today: date, outbox: Outbox, scope: str
 ) -> DataFrame:
-    band = materialize(seasonal.forecast_band(filled, by, buckets, today))
-    verdicts = seasonal.judge_last_bucket(band, by, buckets)
-    alerts = materialize(verdicts.where("is_alert"))
-    if not alerts.isEmpty():
-        # Charts go first, so that a notice never lacks its chart.
-        points = seasonal.chart_points(band, by, today)
-        outbox.add_alert_charts(notices.alert_charts(alerts, points, scope, by))
-        outbox.add(notices.alert_notices(alerts, scope, by))
-    return verdicts
+    band = seasonal.forecast_band(filled, by, buckets, today)
+    chart = F.sort_array(F.collect_list(seasonal.chart_point(today))).alias("chart")
+    verdicts = materialize(
+        seasonal.check_last_bucket(band, by, buckets, chart).withColumn(
+            "chart", F.when(F.col("is_alert"), F.col("chart"))
+        )
+    )
+    store_alerts(verdicts.where("is_alert"), by, scope, outbox)
+    return verdicts.drop("chart")
 
 
 def _check_log(

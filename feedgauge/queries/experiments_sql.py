@@ -93,6 +93,9 @@ EXPERIMENT_USER_CTR = user_ctr()
 CTR_WELCH_TEST = _welch(EXPERIMENT_USER_CTR)
 CTR_MANN_WHITNEY_TEST = _mann_whitney(EXPERIMENT_USER_CTR)
 
+# The ages behind the simple forecast that ``treatment_responder_model`` has to beat.
+TREATED_USERS_AGE = f"SELECT user_id, min(age) AS age FROM {_ROWS} WHERE exp_group = 2 GROUP BY ALL"
+
 CTR_MIDRANKS = f"""
     SELECT exp_group, user_id, ctr, tied, midrank
     FROM ({_ranked(EXPERIMENT_USER_CTR)}) WHERE ctr IS NOT NULL

@@ -76,7 +76,8 @@ def alert_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     wide = series.feed_buckets(Snapshot(spark, folder).feed, CLOSED_BUCKETS)
     filled = series.log_series(wide, series.FEED_METRICS, CLOSED_BUCKETS)
     band = seasonal.forecast_band(filled, BY_METRIC, CLOSED_BUCKETS, TODAY)
-    return seasonal.chart_points(band, BY_METRIC, TODAY)
+    points = seasonal.modelled(band).withColumn("point", seasonal.chart_point(TODAY))
+    return points.select("metric", "point.*")
 
 
 def log_outage_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,7 @@ def model(points: str, cuts: str = _LAST_BUCKET, width_days_back: int = 1) -> st
                    prediction - half_width AS low, prediction + half_width AS high
             FROM factors JOIN levels USING (name, cut)
         ),
-        judged AS (
+        checked AS (
             SELECT *, value NOT BETWEEN low - 1e-9 AND high + 1e-9 AS outside
             FROM filled LEFT JOIN band USING (name, cut, hm) WHERE ts > cut - INTERVAL 1 DAY
         ),
@@ -89,7 +89,7 @@ def model(points: str, cuts: str = _LAST_BUCKET, width_days_back: int = 1) -> st
             SELECT *, 100 * (value / prediction - 1) AS deviation_pct,
                    coalesce(outside AND NOT lag(outside) OVER (PARTITION BY name, cut ORDER BY ts),
                             false) AS is_alert
-            FROM judged QUALIFY ts = cut
+            FROM checked QUALIFY ts = cut
         )
     """
 
@@ -235,7 +235,7 @@ SERIES_OUTLIER_EPISODES = f"""
            count(*) FILTER (value > high) AS slots_above
     FROM (SELECT *, count(*) FILTER (outside IS NOT TRUE) OVER (PARTITION BY name ORDER BY ts)
                         AS breaks_before
-          FROM judged WHERE ts::DATE = cut::DATE)
+          FROM checked WHERE ts::DATE = cut::DATE)
     WHERE outside GROUP BY name, breaks_before
 """
 

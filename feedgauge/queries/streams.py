@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedgauge.periods import midnight
 from feedgauge.plans.monitoring import feed_history_table
-from feedgauge.plans.running_totals import first_seen_table
 from feedgauge.plans.segment_summary import summary_table
 from feedgauge.queries.snapshot import CLOSED_BUCKETS, RANKING_TEST, TODAY, Snapshot
 from feedgauge.queries.storage import working_outbox
@@ -46,7 +45,7 @@ def stream_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     alerts.start_feed_alerts(
         _feed(spark, folder), midnight(TODAY), history, outbox, history_start=CLOSED_BUCKETS.start
     ).awaitTermination()
-    return outbox.alert_figures().select("metric", "ts", "value", "prediction")
+    return outbox.alert_details().select("metric", "ts", "value", "prediction")
 
 
 def stream_metric_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +65,8 @@ def stream_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_new_users(spark: SparkSession, folder: str) -> DataFrame:
     """New users per day and source over all history."""
-    first_seen = first_seen_table(spark, scratch_folder(spark, "first-seen"))
     table = daily.new_users_table(spark, scratch_folder(spark, "new-users"))
-    daily.start_new_users(_feed(spark, folder), first_seen, table).awaitTermination()
+    daily.start_new_users(_feed(spark, folder), table).awaitTermination()
     return table.read()
 
 

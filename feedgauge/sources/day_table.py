@@ -158,7 +158,7 @@ class DayTable:
                 self.read([]).drop(self.day).write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
-        typed = rows.to(self.schema)
+        typed = rows.select(*self.schema.names).to(self.schema)
         if self.small_days:
             by_day = typed.repartition(shuffle_partitions(rows), self.day)
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from feedgauge.sources.day_table import DayTable
-from feedgauge.sources.folders import Folder
-from feedgauge.sources.parquet import read_table
+from feedgauge.sources.parquet import read_all_files
 from feedgauge.sources.schemas import DATE, DOUBLE, NOTICES, STRING, TIMESTAMP, schema
 
-ALERT_FIGURES = schema(
+ALERT_DETAILS = schema(
     notice_key=STRING,
     metric=STRING,
     ts=TIMESTAMP,
@@ -21,10 +21,7 @@ ALERT_FIGURES = schema(
     prediction=DOUBLE,
     low=DOUBLE,
     high=DOUBLE,
-)
-ALERT_CHARTS = schema(
-    notice_key=STRING,
-    points=ArrayType(schema(hm=STRING, prediction=DOUBLE, low=DOUBLE, high=DOUBLE, value=DOUBLE)),
+    chart=ArrayType(schema(hm=STRING, prediction=DOUBLE, low=DOUBLE, high=DOUBLE, value=DOUBLE)),
 )
 REPORT_CHARTS = schema(report_date=DATE, panel=STRING, day=DATE, series=STRING, value=DOUBLE)
 
@@ -38,7 +35,7 @@ class Outbox:
 
     def notices(self) -> DataFrame:
         """The stored notices: ``(notice_key, channel, ts, text)``."""
-        return self._read("notices", NOTICES)
+        return read_all_files(self.spark, f"{self.path}/notices", NOTICES)
 
     def holds(self, notice_key: str) -> bool:
         """True if a notice with that key is stored."""
@@ -56,21 +53,13 @@ class Outbox:
         )
         self._append_new(earliest.select("notice_key", "request.*"), "notices", NOTICES)
 
-    def alert_figures(self) -> DataFrame:
-        """The unrounded numbers behind each alert of the stream, one row per notice."""
-        return self._read("alert_figures", ALERT_FIGURES)
-
-    def add_alert_figures(self, figures: DataFrame) -> None:
-        """Store the numbers of each alert that has none yet."""
-        self._append_new(figures, "alert_figures", ALERT_FIGURES)
-
-    def alert_charts(self) -> DataFrame:
-        """The chart of each alert: one row per notice, with a day of points in time order."""
-        return self._read("alert_charts", ALERT_CHARTS)
+    def alert_details(self) -> DataFrame:
+        """Per alert's notice: the unrounded numbers and, from a batch check, the day's chart."""
+        return read_all_files(self.spark, f"{self.path}/alert_details", ALERT_DETAILS)
 
-    def add_alert_charts(self, charts: DataFrame) -> None:
-        """Store each chart whose notice has none yet."""
-        self._append_new(charts, "alert_charts", ALERT_CHARTS)
+    def add_alert_details(self, details: DataFrame) -> None:
+        """Store the details of each alert that has none yet."""
+        self._append_new(details, "alert_details", ALERT_DETAILS)
 
     @property
     def report_charts(self) -> DayTable:
@@ -78,11 +67,12 @@ class Outbox:
         path = f"{self.path}/report_charts"
         return DayTable(self.spark, path, REPORT_CHARTS, "report_date", small_days=True)
 
-    def _read(self, table: str, declared: StructType) -> DataFrame:
-        Folder(self.spark, f"{self.path}/{table}").create()
-        return read_table(self.spark, f"{self.path}/{table}", declared)
-
     def _append_new(self, rows: DataFrame, table: str, declared: StructType) -> None:
-        """Whatever part of a stopped append became visible is skipped by the retry."""
-        new = rows.join(self._read(table, declared), "notice_key", "left_anti")
-        new.to(declared).write.mode("append").parquet(f"{self.path}/{table}")
+        """Whatever part of a stopped append became visible is skipped by the retry.
+
+        The rest must stay invisible. Each append therefore gets a folder of its own: in a shared
+        one, Hadoop would commit the stopped job's finished tasks along with the retry's.
+        """
+        path = f"{self.path}/{table}"
+        new = rows.join(read_all_files(self.spark, path, declared), "notice_key", "left_anti")
+        new.to(declared).write.parquet(f"{path}/append={uuid.uuid4()}")

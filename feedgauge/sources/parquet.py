@@ -33,6 +33,12 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return read_table(spark, path, schema)
 
 
+def read_all_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of all files below a job's output folder; none if it has written nothing yet."""
+    paths = [folder] if Folder(spark, folder).holds(".") else []
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.events import BUCKET_GRACE
 from feedgauge.functions.times import shifted
-from feedgauge.operators import notices, series
+from feedgauge.operators import series
 from feedgauge.operators.logs import during
 from feedgauge.operators.replay import replay_alerts
 from feedgauge.periods import DAY, HISTORY_DAYS, QUARTER_HOUR, Buckets, Days, as_utc, midnight
-from feedgauge.plans.monitoring import FEED_SCOPE, with_day
+from feedgauge.plans.monitoring import FEED_SCOPE, store_alerts, with_day
 from feedgauge.session import cached
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.outbox import Outbox
@@ -32,7 +32,7 @@ def start_feed_alerts(
     width: timedelta = QUARTER_HOUR,
     grace: timedelta = BUCKET_GRACE,
 ) -> StreamingQuery:
-    """Store each closed bucket in a feed history table, and judge those from ``since`` on.
+    """Store each closed bucket in a feed history table, and check those from ``since`` on.
 
     A bucket's model sees the history from ``history_start``, by default 30 days before the
     bucket's day, up to the bucket itself. Alerts are stored once per metric and bucket. So a
@@ -48,30 +48,28 @@ def start_feed_alerts(
         # Empty buckets aren't stored, but those since the last stored one have closed too.
         _, stored_until = _extent(history.read().where(F.col("ts") < first))
         history.upsert(with_day(closed.where(F.col("users") > 0)), ["day", "ts"], load_id=load_id)
-        unjudged = max(since, stored_until + width if stored_until else first)
-        if unjudged <= last:
-            for day in Days(unjudged.date(), last.date()):
+        unchecked = max(since, stored_until + width if stored_until else first)
+        if unchecked <= last:
+            for day in Days(unchecked.date(), last.date()):
                 seen = Buckets(fitted_from(day), min(midnight(day + DAY), last + width), width)
-                _judge(history, seen, max(unjudged, midnight(day)), outbox)
+                _check(history, seen, max(unchecked, midnight(day)), outbox)
 
     rows = counted_rows(feed, width, grace).where(F.col("time") >= fitted_from(since.date()))
     closed = closed_buckets(_with_closing_marks(rows, width + grace), width, grace)
     return runner.start_aggregate(closed, "append", store, "feed-alerts", history.path, every)
 
 
-def _judge(history: DayTable, seen: Buckets, since: datetime, outbox: Outbox) -> None:
+def _check(history: DayTable, seen: Buckets, since: datetime, outbox: Outbox) -> None:
     stored = during(history.read(seen.days), seen, time="ts")
     filled = series.log_series(stored, series.FEED_METRICS, seen)
     with cached(replay_alerts(filled, ["metric"], seen, since)) as alerts:
-        if alerts.count():
-            outbox.add_alert_figures(notices.alert_figures(alerts, FEED_SCOPE, ["metric"]))
-            outbox.add(notices.alert_notices(alerts, FEED_SCOPE, ["metric"]))
+        store_alerts(alerts, ["metric"], FEED_SCOPE, outbox)
 
 
 def _with_closing_marks(rows: DataFrame, deadline: timedelta) -> DataFrame:
     """Give each row a twin that counts for nothing, in the newest bucket that the row closes.
 
-    That bucket is then emitted even if it is empty, so an outage is judged as soon as it is known.
+    That bucket is then emitted even if it is empty, so an outage is checked as soon as it is known.
     """
     twins = rows.withColumn("is_real", F.explode(F.lit([True, False])))
     is_real = F.col("is_real")

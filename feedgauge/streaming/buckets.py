@@ -55,7 +55,7 @@ def start_feed_metrics(
 def counted_rows(feed: DataFrame, width: timedelta, grace: timedelta) -> DataFrame:
     """The rows of known users that arrived on time.
 
-    Lateness is judged by ``loaded_at``, so how the stream is cut into batches can't change the
+    Lateness is decided by ``loaded_at``, so how the stream is cut into batches can't change the
     result, and a clock that runs ahead can't close buckets early.
     """
     return with_user(feed).where(events.arrived_on_time(width, grace))

@@ -12,7 +12,7 @@ from feedgauge.functions.events import count_likes, count_views, is_like, is_vie
 from feedgauge.functions.times import utc_date
 from feedgauge.operators import audience, segments
 from feedgauge.operators.logs import FEED, MESSAGES, both_logs, with_user
-from feedgauge.plans.running_totals import added_to_stored, upsert_first_seen
+from feedgauge.plans.running_totals import added_to_stored, first_seen_table, upsert_first_seen
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, schema
 from feedgauge.streaming import runner
@@ -82,12 +82,13 @@ def new_users_table(spark: SparkSession, path: str) -> DayTable:
 
 
 def start_new_users(
-    feed: DataFrame, first_seen: DayTable, table: DayTable, every: timedelta | None = None
+    feed: DataFrame, table: DayTable, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep a first-seen table and the counts of new users current.
+    """Keep the counts of new users current, and beside them a table of everyone seen so far.
 
     A late row with an earlier time moves its user to that day; both days are then recounted.
     """
+    first_seen = first_seen_table(table.spark, f"{table.path}/_state/first_seen")
 
     def store(batch: DataFrame, _: str) -> None:
         upsert_first_seen(batch, first_seen)

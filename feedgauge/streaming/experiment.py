@@ -14,8 +14,7 @@ from feedgauge.functions.times import utc_date
 from feedgauge.operators.experiments import Experiment, arm_totals, experiment_rows
 from feedgauge.plans.running_totals import added_to_stored
 from feedgauge.sources.day_table import DayTable
-from feedgauge.sources.folders import Folder
-from feedgauge.sources.parquet import read_table, replace_table
+from feedgauge.sources.parquet import read_all_files, replace_table
 from feedgauge.sources.schemas import DATE, DOUBLE, INT, LONG, schema
 from feedgauge.streaming import runner
 
@@ -40,8 +39,7 @@ def user_counts_table(spark: SparkSession, folder: str) -> DayTable:
 
 def read_arm_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each arm's size and CTR as of the latest batch."""
-    Folder(spark, f"{folder}/arms").create()
-    return read_table(spark, f"{folder}/arms", ARM_TOTALS)
+    return read_all_files(spark, f"{folder}/arms", ARM_TOTALS)
 
 
 def start_experiment_ctr(

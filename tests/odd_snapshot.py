@@ -80,7 +80,7 @@ def write_odd_snapshot(folder: str) -> None:
             for n in range(100)
         ],
     }
-    with_repeats = {name: rows + draw.sample(rows, len(rows) // 10) for name, rows in tables.items()}
+    repeated = {name: rows + draw.sample(rows, len(rows) // 10) for name, rows in tables.items()}
     keyed = {
         "feed_export_lines": [(n, f"{n % 3}.tsv", _export_line(draw)) for n in range(300)],
         "experiments": [
@@ -89,7 +89,7 @@ def write_odd_snapshot(folder: str) -> None:
         ],
         "stored_outbox": [(key, "ops", RUN_TIME, "stored") for key in ("a", "", "z")],
     }
-    for name, rows in {**with_repeats, **keyed}.items():
+    for name, rows in {**repeated, **keyed}.items():
         for part in range(2):
             deliver(f"{folder}/{name}.parquet", rows[part::2], TABLES[name])
 

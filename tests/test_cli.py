@@ -36,7 +36,7 @@ def run(spark, data_dir, folder, monkeypatch):
         "name": "nightly_summary",
         "database": "default",
         "text": "SHOW TABLES IN {db}",
-        **{name: f"{folder}/out/{name}" for name in ("table", "first_seen", "outbox", "output")},
+        **{name: f"{folder}/out/{name}" for name in ("table", "outbox", "output")},
     }
 
     def run_job(job, *extra):

@@ -89,10 +89,11 @@ def test_registered_experiments_overlap_with_either_kind_of_join(spark, broadcas
         (4, "no start", None, MAY_18, 1, 2),
         (5, "no arms", MAY_17, MAY_18, None, 9),
     ]
-    feed = two_days(spark)[0].union(feed_of(spark, [action(9, "view", "2022-05-17", exp_group=None)]))
+    in_no_arm = feed_of(spark, [action(9, "view", "2022-05-17", exp_group=None)])
+    feed = two_days(spark)[0].union(in_no_arm)
     assert_rows(
         register.registered_user_ctr(feed, frame(spark, entries, EXPERIMENTS), broadcast_arms),
-        [(1, 1, 1, 0, 1, 0.0), (1, 2, 2, 1, 1, 1.0), (2, 1, 1, 1, 3, 1 / 3), (2, 2, 1, 1, 3, 1 / 3)],
+        [(1, 1, 1, 0, 1, 0.0), (1, 2, 2, 1, 1, 1.0), *((2, arm, 1, 1, 3, 1 / 3) for arm in ARMS)],
     )
 
 

@@ -143,7 +143,8 @@ def profiles(spark, effect):
             "noise": random.normal(size=4000),
         }
     )
-    users["ctr"] = random.normal(0.2 + users.age / 500, 0.05) + effect(users) * (users.exp_group - 1)
+    treated = users.exp_group == 2
+    users["ctr"] = random.normal(0.2 + users.age / 500, 0.05) + effect(users) * treated
     return spark.createDataFrame(users)
 
 
@@ -172,7 +173,8 @@ def test_traits_that_move_both_arms_alike_make_no_rule(spark):
 
 
 def test_rules_are_worded_by_their_tightest_cuts():
-    up_to_39, up_to_24 = (subgroups.Condition("age", n, complete=False, holds=False) for n in (39, 24))
+    up_to_39 = subgroups.Condition("age", 39, complete=False, holds=False)
+    up_to_24 = up_to_39._replace(value=24)
     assert subgroups.describe((up_to_39, up_to_24)) == "age <= 24 (or unknown)"
     assert subgroups.describe((up_to_39, up_to_24._replace(holds=True))) == "age <= 39 and age > 24"
 

@@ -19,7 +19,7 @@ from tests.traffic import START, traffic
     [(3 * 96 + 71, "17:45", 72), (3 * 96 + 8, "02:00", 9), (4 * 96 - 1, "23:45", 0)],
     ids=["evening", "before today has a trend", "just after midnight"],
 )
-def test_a_spike_alerts_once_on_the_metrics_that_it_moves(spark, folder, spike, label, values_today):
+def test_a_spike_alerts_once_on_the_metrics_it_moves(spark, folder, spike, label, values_today):
     feed = feed_of(spark, traffic(spike + 2, extra_likes=[spike]))
     run_time = START + (spike + 1) * QUARTER_HOUR + timedelta(minutes=10)
     outbox = Outbox(spark, folder)
@@ -34,9 +34,9 @@ def test_a_spike_alerts_once_on_the_metrics_that_it_moves(spark, folder, spike,
     wording = r"Metric likes:\nCurrent value: (29|30)\nDeviation from forecast: \+\d+\.\d\d?%"
     assert re.fullmatch(wording, notices[1].text)
 
-    charts = outbox.alert_charts().orderBy("notice_key").collect()
-    assert [chart.notice_key for chart in charts] == keys
-    points = charts[1].points
+    details = outbox.alert_details().orderBy("notice_key").collect()
+    assert [alert.notice_key for alert in details] == keys
+    points = details[1].chart
     assert (len(points), points[0].hm, points[-1].hm) == (96, "00:00", "23:45")
     assert sum(point.value is not None for point in points) == values_today
 
@@ -52,20 +52,20 @@ def test_an_outage_counts_as_zero_and_leaves_the_rate_undefined(spark, folder):
 
 def test_every_metric_has_a_row_without_any_history(spark, folder):
     run_time, last, outbox = at("2022-05-18 10:20"), at("2022-05-18 10:00"), Outbox(spark, folder)
-    unjudged = (None, None, None, None, False)
+    unchecked = (None, None, None, None, False)
     values = {"users": 1.0, "views": 1.0, "likes": 0.0, "ctr": 0.0}
     assert_rows(
         monitoring.check_feed(run_time, feed_of(spark, [action(1, "view", last)]), outbox),
-        [(metric, last, value, *unjudged) for metric, value in values.items()],
+        [(metric, last, value, *unchecked) for metric, value in values.items()],
     )
     assert_rows(
         monitoring.check_messenger(run_time, messages_of(spark, []), outbox),
-        [(metric, last, 0.0, *unjudged) for metric in series.MESSENGER_METRICS],
+        [(metric, last, 0.0, *unchecked) for metric in series.MESSENGER_METRICS],
     )
     assert_rows(outbox.notices(), [])
 
 
-def test_segments_are_judged_apart_and_null_is_one_of_them(spark, folder):
+def test_segments_are_checked_apart_and_null_is_one_of_them(spark, folder):
     calm = feed_of(spark, traffic(350))
     spiking = feed_of(spark, traffic(350, extra_likes=[349])).withColumn("os", F.lit(None))
     young = feed_of(spark, [action(1, "view", START + 340 * QUARTER_HOUR, os="new")])
@@ -90,7 +90,8 @@ def test_a_repair_adds_the_late_rows_and_a_second_changes_nothing(spark, folder)
     first, second, third = (at("2022-05-18 10:00") + n * QUARTER_HOUR for n in range(3))
     late = dict(loaded_at="2022-05-18 12:00")
     rows = [action(1, "view", first), action(1, "share", first, **late), action(1, "view", second)]
-    feed = feed_of(spark, [*rows, action(2, "like", second, **late), action(1, None, third, **late)])
+    rows += [action(2, "like", second, **late), action(1, None, third, **late)]
+    feed = feed_of(spark, rows)
     buckets = Buckets.closed_at(at("2022-05-18 13:00"))
     history = monitoring.feed_history_table(spark, folder)
     history.append(monitoring.with_day(series.feed_buckets(feed.where(arrived_on_time()), buckets)))

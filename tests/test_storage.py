@@ -139,11 +139,22 @@ def test_the_outbox_keeps_the_first_complete_request_for_a_key(spark, folder):
     assert_rows(outbox.notices(), [stored, *winners])
 
 
+def test_the_uncommitted_tasks_of_a_stopped_append_stay_out_of_the_outbox(spark, folder):
+    # A chat notice made up for the test, left where a killed job's finished task leaves it.
+    notice = ("a", "ops", at("2022-05-18"), "hello")
+    for stopped in ("notices", "notices/append=stopped"):
+        deliver(f"{folder}/{stopped}/_temporary/0/task_1_0001_m_000000", [notice], NOTICES)
+    outbox = Outbox(spark, folder)
+    outbox.add(frame(spark, [notice], NOTICES))
+    assert_rows(outbox.notices(), [notice])
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 1)])
 def test_running_totals_ignore_the_order_and_repeats_of_loads(spark, folder, order):
     loads = [
         [action(1, "view", "2022-05-18", source=None)] * 2 + [action(2, None, "2022-05-18")],
-        [action(1, "like", "2022-05-17", source=None), action(None, "like", "2022-05-18", post_id=7)],
+        [action(1, "like", "2022-05-17", source=None)]
+        + [action(None, "like", "2022-05-18", post_id=7)],
     ]
     users = running_totals.first_seen_table(spark, f"{folder}/users")
     posts = running_totals.post_totals_table(spark, f"{folder}/posts")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feedgauge.periods import QUARTER_HOUR, midnight
 from feedgauge.plans.ingest import ExportStore
 from feedgauge.plans.monitoring import feed_history_table
-from feedgauge.plans.running_totals import first_seen_table
 from feedgauge.plans.segment_summary import summary_table
 from feedgauge.queries import streams_sql
 from feedgauge.queries.snapshot import RANKING_TEST, TABLES, TODAY
@@ -108,11 +107,11 @@ def test_alerts_are_neither_repeated_nor_lost(spark, arrivals, folder, output, s
     arrivals.run_in_load_order(
         lambda feed: alerts.start_feed_alerts(feed, midnight(TODAY), history, outbox), output
     )
-    raised = outbox.alert_figures().select("metric", "ts", "value", "prediction")
+    raised = outbox.alert_details().select("metric", "ts", "value", "prediction")
     assert_matches_sql(raised, streams_sql.STREAM_ANOMALY_ALERTS, snapshot)
     last_30_days = f"FROM ({streams_sql.STREAM_CLOSED_BUCKETS}) WHERE ts >= '2022-03-21'"
     assert_matches_sql(history.read().drop("day"), last_30_days, snapshot)
-    assert_rows(outbox.notices().select("notice_key"), outbox.alert_figures().select("notice_key"))
+    assert_rows(outbox.notices().select("notice_key"), outbox.alert_details().select("notice_key"))
 
 
 def test_the_first_row_after_an_outage_reveals_it(spark, arrivals, folder, output):
@@ -124,7 +123,7 @@ def test_the_first_row_after_an_outage_reveals_it(spark, arrivals, folder, outpu
         lambda feed: alerts.start_feed_alerts(feed, outage, history, outbox), output, {FEED: parts}
     )
     assert_rows(
-        outbox.alert_figures().select("metric", "ts", "value"),
+        outbox.alert_details().select("metric", "ts", "value"),
         [(metric, outage, 0.0) for metric in ("users", "views", "likes")],
     )
 
@@ -161,9 +160,9 @@ def test_messages_wait_for_their_senders_segment_and_other_days_rest(spark, arri
     assert_rows(table.read().select("event_date", "messages_sent"), [(MAY_17, 0), (MAY_18, 1)])
 
 
-def test_new_users(spark, arrivals, folder, output, snapshot):
-    seen, table = first_seen_table(spark, f"{folder}/seen"), daily.new_users_table(spark, output)
-    arrivals.run_shuffled(lambda feed: daily.start_new_users(feed, seen, table), output, FEED)
+def test_new_users(spark, arrivals, output, snapshot):
+    table = daily.new_users_table(spark, output)
+    arrivals.run_shuffled(lambda feed: daily.start_new_users(feed, table), output, FEED)
     assert_matches_sql(table.read(), streams_sql.STREAM_NEW_USERS, snapshot)
 
 
