@@ -15,7 +15,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.operators import quality
 from feedgauge.operators.experiments import Experiment
+from feedgauge.operators.logs import during
 from feedgauge.operators.register import assignment_audit, register_scorecard
 from feedgauge.periods import Buckets, Days
 from feedgauge.plans import ingest, monitoring, running_totals, segment_summary
@@ -49,6 +51,9 @@ OPTIONS = {
     "lines": (str, "export lines (line_id, file_name, line), in Parquet"),
     "exports": (str, "the folder in which export files appear"),
     "table": (str, "the folder of the table that the job maintains"),
+    "first_seen": (str, "a current first-seen table, to use instead of the feed's history"),
+    "post_totals": (str, "a current table of post totals, to use instead of the feed's history"),
+    "history": (str, "a table in which to keep the buckets, so that only the latest are read"),
     "outbox": (str, "the folder of the outbox"),
     "output": (str, "the folder to write to"),
     "control": (int, "the control arm's exp_group"),
@@ -134,16 +139,23 @@ def export_summary(spark, first, last, table, connection, name):
 
 
 @job
-def report(spark, run_date, feed, messages, outbox):
+def report(spark, run_date, feed, messages, outbox, first_seen=None, post_totals=None):
     """Store the report on yesterday, with its chart data."""
     logs = _feed(spark, feed), _messages(spark, messages)
-    store_daily_report(run_date, *logs, Outbox(spark, outbox))
+    users = running_totals.first_seen_table(spark, first_seen).read() if first_seen else None
+    posts = running_totals.post_totals_table(spark, post_totals).read() if post_totals else None
+    store_daily_report(run_date, *logs, Outbox(spark, outbox), users, posts)
 
 
 @job
-def check_feed(spark, run_time, feed, outbox):
+def check_feed(spark, run_time, feed, outbox, history=None):
     """Alert on the feed's last closed quarter-hour."""
-    monitoring.check_feed(run_time, _feed(spark, feed), Outbox(spark, outbox))
+    log, target = _feed(spark, feed), Outbox(spark, outbox)
+    if history:
+        table = monitoring.feed_history_table(spark, history)
+        monitoring.check_feed_from_history(run_time, log, table, target)
+    else:
+        monitoring.check_feed(run_time, log, target)
 
 
 @job
@@ -187,6 +199,15 @@ def review_experiments(spark, feed, register, output):
     replace_table(assignment_audit(*inputs), f"{output}/assignment")
 
 
+@job
+def audit_logs(spark, first, last, feed, messages, output):
+    """Write the faults and the silences of both logs in a range of days."""
+    days = Days(first, last)
+    logs = during(_feed(spark, feed), days), during(_messages(spark, messages), days)
+    replace_table(quality.audit_logs(*logs), f"{output}/faults")
+    replace_table(quality.outage_gaps(*logs, Buckets(days.start, days.end)), f"{output}/gaps")
+
+
 @job
 def archive_logs(spark, feed, messages, output):
     """File both logs by day, so that other jobs open only the days they need."""

@@ -31,21 +31,30 @@ def count_by_first_day(seen: DataFrame, name: str, by: Sequence[str] = ()) -> Da
     return seen.groupBy(F.col("first_day").alias("day"), *by).agg(F.count("*").alias(name))
 
 
-def _first_seen_on(feed: DataFrame, days: Days, identifier: str, by: Sequence[str]) -> DataFrame:
-    # Later rows can be skipped, but earlier ones can't: returning users would look new.
-    seen = first_seen(feed.where(F.col("time") < days.end), identifier, by)
-    return seen.where(F.col("first_time") >= days.start)
+def _newcomers(
+    feed: DataFrame, seen: DataFrame | None, days: Days, identifier: str, by: Sequence[str]
+) -> DataFrame:
+    if seen is None:
+        # Later rows can be skipped, but earlier ones can't: returning users would look new.
+        seen = first_seen(feed.where(F.col("time") < days.end), identifier, by)
+    return seen.where(F.col("first_day").between(days.first, days.last))
 
 
-def new_users(feed: DataFrame, days: Days) -> DataFrame:
-    """New ``users`` per day and source. A user seen under two sources is new under each."""
-    seen = _first_seen_on(feed, days, "user_id", ["source"])
-    return count_by_first_day(seen, "users", ["source"])
+def new_users(feed: DataFrame, days: Days, seen: DataFrame | None = None) -> DataFrame:
+    """New ``users`` per day and source. A user seen under two sources is new under each.
+
+    This reads the feed's whole history, unless ``seen`` is a stored first-seen table.
+    """
+    newcomers = _newcomers(feed, seen, days, "user_id", ["source"])
+    return count_by_first_day(newcomers, "users", ["source"])
 
 
-def new_posts(feed: DataFrame, days: Days) -> DataFrame:
-    """New ``posts`` per day, dating each post from its first feed action."""
-    return count_by_first_day(_first_seen_on(feed, days, "post_id", []), "posts")
+def new_posts(feed: DataFrame, days: Days, seen: DataFrame | None = None) -> DataFrame:
+    """New ``posts`` per day, dating each post from its first feed action.
+
+    This reads the feed's whole history, unless ``seen`` is a stored table of post totals.
+    """
+    return count_by_first_day(_newcomers(feed, seen, days, "post_id", []), "posts")
 
 
 def user_activity(feed: DataFrame, messages: DataFrame, days: Days) -> DataFrame:

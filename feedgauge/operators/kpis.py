@@ -54,8 +54,17 @@ REPORT_KPIS = (
 )
 
 
-def chart_series(feed: DataFrame, messages: DataFrame, days: Days) -> DataFrame:
-    """The report's four charts as one long table: ``(panel, day, series, value)``."""
+def chart_series(
+    feed: DataFrame,
+    messages: DataFrame,
+    days: Days,
+    users_seen: DataFrame | None = None,
+    posts_seen: DataFrame | None = None,
+) -> DataFrame:
+    """The report's four charts as one long table: ``(panel, day, series, value)``.
+
+    Given the stored first days of users and of posts, it reads only these days of the logs.
+    """
 
     def point(panel: str, series: Column, value: str) -> Column:
         number = F.col(value).cast("double")
@@ -69,9 +78,11 @@ def chart_series(feed: DataFrame, messages: DataFrame, days: Days) -> DataFrame:
         for kpi in REPORT_KPIS
         if kpi.panel in (USERS_BY_ACTION, ACTIONS_PER_USER)
     ]
+    new_users = audience.new_users(feed, days, users_seen)
+    new_posts = audience.new_posts(feed, days, posts_seen)
     panels = [
-        points(audience.new_users(feed, days), point(NEW_USERS, F.col("source"), "users")),
-        points(audience.new_posts(feed, days), point(NEW_POSTS, F.lit("posts"), "posts")),
+        points(new_users, point(NEW_USERS, F.col("source"), "users")),
+        points(new_posts, point(NEW_POSTS, F.lit("posts"), "posts")),
         points(audience.engagement(audience.user_activity(feed, messages, days)), *activity_lines),
     ]
     return reduce(DataFrame.unionByName, panels).select("panel", "day", "series", "value")

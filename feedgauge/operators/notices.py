@@ -11,6 +11,7 @@ from feedgauge.functions.text import count_text, decimal_text, signed_percent_te
 from feedgauge.functions.times import slot_label, utc_date
 
 ALERT_CHANNEL = "alerts"
+ALERT_WORDING = "Metric %s:\nCurrent value: %s\nDeviation from forecast: %s"
 
 
 def _series_name(by: Sequence[str]) -> Column:
@@ -27,7 +28,11 @@ def _notice_key(scope: str, by: Sequence[str]) -> Column:
 
 
 def alert_notices(
-    alerts: DataFrame, scope: str, by: Sequence[str], channel: str = ALERT_CHANNEL
+    alerts: DataFrame,
+    scope: str,
+    by: Sequence[str],
+    channel: str = ALERT_CHANNEL,
+    wording: str = ALERT_WORDING,
 ) -> DataFrame:
     """A three-line notice per alert: the series, its value and its deviation from the forecast.
 
@@ -36,7 +41,7 @@ def alert_notices(
     value = F.col("value")
     is_count = (value == F.rint(value)) & (F.abs(value) < 2**53)
     text = F.format_string(
-        "Metric %s:\nCurrent value: %s\nDeviation from forecast: %s",
+        wording,
         F.regexp_replace(_series_name(by), r"\R", " "),
         F.when(is_count, count_text(value)).otherwise(decimal_text(value)),
         signed_percent_text("deviation_pct"),

@@ -23,24 +23,22 @@ from feedgauge.functions.ratios import ctr
 from feedgauge.operators.experiments import summed_counts
 from feedgauge.operators.histograms import histogram
 from feedgauge.operators.significance import Arms, welch_from_moments
-from feedgauge.session import shuffle_partitions
+from feedgauge.session import spread
 
 REPLICATES = 2_000
 REPLICATE_BINS = 50
 SPLITS = 1_000
 SEED = 42
 
+# Each task returns a full set of replicates, so more tasks than this would only add to the shuffle.
+_DRAWING_TASKS = 64
+
 
 def _interchangeable(users: DataFrame, figures: list[str], seed: int) -> DataFrame:
     """``(*figures, users, stream)``, where ``stream`` seeds the draws of those users."""
     stream = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *figures), 1)
-    return (
-        users.groupBy(*figures)
-        .agg(F.count("*").alias("users"))
-        .withColumn("stream", stream)
-        .repartition(shuffle_partitions(users), "stream")
-        .sortWithinPartitions("stream")
-    )
+    counted = users.groupBy(*figures).agg(F.count("*").alias("users")).withColumn("stream", stream)
+    return spread(counted, "stream", max_tasks=_DRAWING_TASKS).sortWithinPartitions("stream")
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:

@@ -8,7 +8,7 @@ series' size: under 3,000 points for a month of quarter-hours.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from feedgauge.functions.statistics import sorted_quantile
 from feedgauge.functions.times import bucket_start, seconds, slot_label, slot_number
 from feedgauge.operators.logs import during, with_user
 from feedgauge.periods import QUARTER_HOUR, Buckets
-from feedgauge.session import shuffle_partitions
+from feedgauge.session import spread
 
 FEED_METRICS = ("users", "views", "likes", "ctr")
 MESSENGER_METRICS = ("messages", "senders", "receivers")
@@ -69,7 +69,11 @@ def reading_points(readings: DataFrame, width: timedelta = QUARTER_HOUR) -> Data
 
 
 def fill_gaps(
-    points: DataFrame, by: Sequence[str], buckets: Buckets, idle: Column | None = None
+    points: DataFrame,
+    by: Sequence[str],
+    buckets: Buckets,
+    idle: Column | None = None,
+    max_tasks: int | None = None,
 ) -> DataFrame:
     """Give each series every bucket from its first positive value to the last of ``buckets``.
 
@@ -80,8 +84,7 @@ def fill_gaps(
     in_order = Window.partitionBy(*by).orderBy("ts")
     positive = F.when(F.col("value") > 0, F.col("value"))
     following = F.coalesce(F.lead("ts").over(in_order), F.lit(buckets.end))
-    # Sparse series grow manifold here, so the width is fixed rather than fitted to the input.
-    runs = points.repartition(shuffle_partitions(points), *by).select(
+    runs = spread(points, *by, max_tasks=max_tasks).select(
         *by,
         "value",
         F.last(positive, ignorenulls=True).over(in_order).alias("filled"),
@@ -109,7 +112,8 @@ def log_series(
     wide: DataFrame, metrics: Sequence[str], buckets: Buckets, by: Sequence[str] = ()
 ) -> DataFrame:
     """A log's buckets as one gap-free series per ``by`` value and ``metric``; see ``fill_gaps``."""
-    return fill_gaps(as_points(wide, metrics, by), [*by, "metric"], buckets, idle_value())
+    points, max_tasks = as_points(wide, metrics, by), None if by else len(metrics)
+    return fill_gaps(points, [*by, "metric"], buckets, idle_value(), max_tasks)
 
 
 def reading_series(readings: DataFrame, buckets: Buckets) -> DataFrame:
@@ -118,6 +122,12 @@ def reading_series(readings: DataFrame, buckets: Buckets) -> DataFrame:
     return fill_gaps(points, ["metric"], buckets)
 
 
+def extent(points: DataFrame) -> list[datetime | None]:
+    """The first and the last ``ts``, in UTC; both None without rows."""
+    ends = points.agg(F.unix_seconds(F.min("ts")), F.unix_seconds(F.max("ts"))).first()
+    return [None if second is None else datetime.fromtimestamp(second, UTC) for second in ends]
+
+
 def slot_spread(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each series' mean, exact median and 10th and 90th percentile at every time of day, ``hm``.
 

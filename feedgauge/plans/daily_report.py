@@ -21,21 +21,24 @@ def store_daily_report(
     feed: DataFrame,
     messages: DataFrame,
     outbox: Outbox,
+    users_seen: DataFrame | None = None,
+    posts_seen: DataFrame | None = None,
     channel: str = REPORT_CHANNEL,
 ) -> DataFrame:
     """Store the report on the day before ``run_date``, unless it is stored, and return its KPIs.
 
-    The logs are read for the charts only; the KPIs are the charts' last two days. The message is
+    The logs are read for the charts only; the KPIs are the charts' last two days. Pass the
+    first-seen table and the post totals to spare it the feed's older history. The message is
     stored last, so a message never lacks its charts.
     """
-    yesterday = Days.before(run_date)
-    charts = materialize(kpis.chart_series(feed, messages, Days.before(run_date, CHART_DAYS)))
+    yesterday, week = Days.before(run_date), Days.before(run_date, CHART_DAYS)
+    charts = materialize(kpis.chart_series(feed, messages, week, users_seen, posts_seen))
     changes = kpis.kpi_changes(charts, yesterday)
     notice_key = f"report:{yesterday.last}"
     if not outbox.holds(notice_key):
         dated_charts = charts.withColumn("report_date", F.lit(yesterday.last))
         outbox.report_charts.replace_days(dated_charts, yesterday)
-        outbox.add(
+        outbox.add_unique(
             kpis.report_text(changes, yesterday.last).select(
                 F.lit(notice_key).alias("notice_key"),
                 F.lit(channel).alias("channel"),

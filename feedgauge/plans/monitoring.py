@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_date
 from feedgauge.operators import notices, seasonal, series
+from feedgauge.operators.logs import during
 from feedgauge.periods import QUARTER_HOUR, Buckets, as_utc
 from feedgauge.session import materialize
 from feedgauge.sources.day_table import DayTable
@@ -69,7 +70,7 @@ def store_alerts(alerts: DataFrame, by: Sequence[str], scope: str, outbox: Outbo
     """Store each alert once. Its details go first, so that a notice never lacks them."""
     if not alerts.isEmpty():
         outbox.add_alert_details(notices.alert_details(alerts, scope, by))
-        outbox.add(notices.alert_notices(alerts, scope, by))
+        outbox.add_unique(notices.alert_notices(alerts, scope, by))
 
 
 def _today(run_time: datetime) -> date:
@@ -140,3 +141,29 @@ def repair_history(feed: DataFrame, buckets: Buckets, history: DayTable) -> Data
     )
     history.upsert(with_day(recounted.where(F.col("change") != "unchanged")), ["day", "ts"])
     return history.read(buckets.days).drop("day").join(recounted.select("ts", "change"), "ts")
+
+
+def check_feed_from_history(
+    run_time: datetime,
+    feed: DataFrame,
+    history: DayTable,
+    outbox: Outbox,
+    recount: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """``check_feed`` for a log too large to reread every time: it keeps a history of the buckets.
+
+    Only the buckets after the last stored one, and the ``recount`` before them, are read from the
+    log. Rows that come later than that wait for the next ``repair_history``.
+    """
+    buckets = Buckets.closed_at(run_time)
+
+    def stored() -> DataFrame:
+        return during(history.read(buckets.days), buckets, time="ts")
+
+    history.recover()
+    _, last_stored = series.extent(stored())
+    start = last_stored + buckets.width - recount if last_stored else buckets.start
+    if start < buckets.end:
+        recent = series.feed_buckets(feed, Buckets(start, buckets.end))
+        history.upsert(with_day(recent), ["day", "ts"])
+    return _check_log(stored(), series.FEED_METRICS, buckets, _today(run_time), outbox, FEED_SCOPE)

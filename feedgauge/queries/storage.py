@@ -29,7 +29,7 @@ def _loads(feed: DataFrame) -> dict[str, DataFrame]:
 def working_outbox(tables: Snapshot) -> Outbox:
     """A new outbox that holds the snapshot's stored notices."""
     outbox = Outbox(tables.spark, scratch_folder(tables.spark, "outbox"))
-    outbox.add(tables.table("stored_outbox"))
+    outbox.add_unique(tables.table("stored_outbox"))
     return outbox
 
 

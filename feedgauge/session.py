@@ -63,9 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width, for steps whose work is far larger than their input."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def spread(rows: DataFrame, *keys: str, max_tasks: int | None = None) -> DataFrame:
+    """Partition by ``keys`` for a step whose work is far larger than its input.
+
+    Spark would fit the number of tasks to the input's size, and so run such a step in very few.
+    """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(width, max_tasks or width), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

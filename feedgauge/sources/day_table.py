@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.operators.joins import join_on_values
-from feedgauge.session import cached, shuffle_partitions
+from feedgauge.session import cached, spread
 from feedgauge.sources.folders import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -25,6 +25,8 @@ _BACKUP = "_rewrites/backup"
 _LATEST = "_rewrites/latest.json"
 _APPLIED = "_rewrites/applied"
 
+_SMALL_DAY_WRITERS = 32
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -160,7 +162,7 @@ class DayTable:
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         typed = rows.select(*self.schema.names).to(self.schema)
         if self.small_days:
-            by_day = typed.repartition(shuffle_partitions(rows), self.day)
+            by_day = spread(typed, self.day, max_tasks=_SMALL_DAY_WRITERS)
         else:
             by_day = typed.hint("rebalance", self.day)
         writer = by_day.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)

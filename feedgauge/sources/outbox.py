@@ -51,7 +51,11 @@ class Outbox:
             .groupBy("notice_key")
             .agg(F.min(F.struct("ts", "channel", "text")).alias("request"))
         )
-        self._append_new(earliest.select("notice_key", "request.*"), "notices", NOTICES)
+        self.add_unique(earliest.select("notice_key", "request.*"))
+
+    def add_unique(self, notices: DataFrame) -> None:
+        """``add`` without its shuffle, for notices that are complete and have different keys."""
+        self._append_new(notices, "notices", NOTICES)
 
     def alert_details(self) -> DataFrame:
         """Per alert's notice: the unrounded numbers and, from a batch check, the day's chart."""

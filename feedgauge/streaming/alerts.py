@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +44,9 @@ def start_feed_alerts(
         return history_start or midnight(day - HISTORY_DAYS * DAY)
 
     def store(closed: DataFrame, load_id: str) -> None:
-        first, last = _extent(closed)
+        first, last = series.extent(closed)
         # Empty buckets aren't stored, but those since the last stored one have closed too.
-        _, stored_until = _extent(history.read().where(F.col("ts") < first))
+        _, stored_until = series.extent(history.read().where(F.col("ts") < first))
         history.upsert(with_day(closed.where(F.col("users") > 0)), ["day", "ts"], load_id=load_id)
         unchecked = max(since, stored_until + width if stored_until else first)
         if unchecked <= last:
@@ -77,9 +77,3 @@ def _with_closing_marks(rows: DataFrame, deadline: timedelta) -> DataFrame:
         F.when(is_real, F.col("time")).otherwise(shifted("time", -deadline)).alias("time"),
         *(F.when(is_real, F.col(name)).alias(name) for name in ("user_id", "action")),
     )
-
-
-def _extent(buckets: DataFrame) -> list[datetime | None]:
-    """The first and the last ``ts``; both None without rows."""
-    ends = buckets.agg(F.unix_seconds(F.min("ts")), F.unix_seconds(F.max("ts"))).first()
-    return [None if second is None else datetime.fromtimestamp(second, UTC) for second in ends]

@@ -6,6 +6,7 @@ import pytest
 
 from feedgauge import cli
 from feedgauge.sources.databases import ExternalDatabase
+from feedgauge.sources.outbox import Outbox
 
 SUMMARY_UPKEEP = (cli.repair_summary, cli.register_summary, cli.export_summary)
 CHECKS = (cli.check_feed, cli.check_segments, cli.check_messenger, cli.check_readings)
@@ -65,6 +66,14 @@ def test_a_loaded_summary_can_be_repaired_registered_and_exported(spark, run, fo
     assert sorted(exported.collect()) == sorted(registered.collect()) != []
 
 
+def test_the_report_and_the_check_can_use_stored_tables(spark, run, folder):
+    run(cli.update_first_seen)
+    run(cli.report, f"--first-seen={folder}/out/table")
+    run(cli.check_feed, f"--history={folder}/history")
+    assert Outbox(spark, f"{folder}/out/outbox").holds("report:2022-04-19")
+    assert not spark.read.parquet(f"{folder}/history").isEmpty()
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["report", "--run-date", "2022-04-20"])

@@ -41,6 +41,19 @@ def test_a_spike_alerts_once_on_the_metrics_it_moves(spark, folder, spike, label
     assert sum(point.value is not None for point in points) == values_today
 
 
+def test_a_check_from_history_needs_only_the_latest_rows(spark, folder):
+    feed = feed_of(spark, traffic(350, extra_likes=[349]))
+    earlier, now = (START + number * QUARTER_HOUR for number in (340, 350))
+    history, outbox = monitoring.feed_history_table(spark, f"{folder}/ts"), Outbox(spark, folder)
+    arrived = feed.where(F.col("time") < earlier - timedelta(minutes=42))
+    monitoring.check_feed_from_history(earlier, arrived, history, outbox)
+    latest = feed.where(F.col("time") >= earlier - timedelta(hours=1))
+    assert_rows(
+        monitoring.check_feed_from_history(now, latest, history, outbox),
+        monitoring.check_feed(now, feed, outbox),
+    )
+
+
 def test_an_outage_counts_as_zero_and_leaves_the_rate_undefined(spark, folder):
     feed = feed_of(spark, traffic(350))
     verdicts = monitoring.check_feed(START + 351 * QUARTER_HOUR, feed, Outbox(spark, folder))

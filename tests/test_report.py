@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators import audience, kpis, retention
 from feedgauge.periods import Days
+from feedgauge.plans import running_totals
 from feedgauge.plans.daily_report import store_daily_report
 from feedgauge.sources.outbox import Outbox
 from tests.compare import assert_rows
@@ -38,6 +39,19 @@ def test_the_report_is_stored_once_with_its_charts(spark, folder):
     )
 
 
+def test_running_tables_stand_in_for_the_feeds_older_history(spark, folder):
+    feed, messages = two_days(spark)
+    users = running_totals.first_seen_table(spark, f"{folder}/users")
+    posts = running_totals.post_totals_table(spark, f"{folder}/posts")
+    running_totals.upsert_first_seen(feed, users)
+    running_totals.upsert_post_totals(feed, "all", posts)
+    recent = feed.where(F.col("time") >= YESTERDAY.start)
+    assert_rows(
+        kpis.chart_series(recent, messages, YESTERDAY, users.read(), posts.read()),
+        kpis.chart_series(feed, messages, YESTERDAY),
+    )
+
+
 def test_an_idle_day_still_has_all_nine_figures(spark):
     changes = kpis.daily_kpis(feed_of(spark, []), messages_of(spark, []), YESTERDAY)
     figures = kpis.report_text(changes, MAY_18).first().figures

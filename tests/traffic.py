@@ -8,8 +8,8 @@ from tests.rows import action, at
 START = at("2022-05-15")
 
 
-def traffic(buckets: int, extra_likes=(), silent=()) -> list[tuple]:
-    """Rows in time order. The listed bucket numbers get a burst of likes, or no rows at all.
+def traffic(buckets: int, extra_likes=()) -> list[tuple]:
+    """Rows in time order. The listed bucket numbers get a burst of likes.
 
     Every slot wobbles up and down on alternate days, so no calm bucket leaves its band by chance.
     """
@@ -19,7 +19,7 @@ def traffic(buckets: int, extra_likes=(), silent=()) -> list[tuple]:
         wobble = (day + slot) % 2
         users = 8 + slot // 24 + wobble
         likes = 4 + wobble + 25 * (number in extra_likes)
-        kinds = [] if number in silent else ["view"] * 2 * users + ["like"] * likes
+        kinds = ["view"] * 2 * users + ["like"] * likes
         start = START + number * QUARTER_HOUR
         rows += [
             action(n % users, kind, start + timedelta(seconds=15 * n))
