@@ -1,7 +1,8 @@
 """The command line: one subcommand per job, for a scheduler or a person to call.
 
 A job is a function here. Its name is the subcommand, and its parameters after the session are the
-options, which ``OPTIONS`` describes. A parameter without a default is a required option.
+options, which ``OPTIONS`` describes. A parameter without a default is a required option. A
+streaming job returns its query, which is then waited for.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.operators import quality
 from feedgauge.operators.experiments import Experiment
@@ -65,12 +67,15 @@ OPTIONS = {
     "text": (str, "the SQL text"),
     "connection": (Path, "a JSON file with the JDBC url and options, such as user and password"),
     "every": (_interval, "seconds between micro-batches; without it, stop when caught up"),
+    "max_files": (int, "files per micro-batch, so that a long backlog is worked off in steps"),
 }
 
-JOBS: list[Callable[..., None]] = []
+Job = Callable[..., StreamingQuery | None]
 
+JOBS: list[Job] = []
 
-def job(function: Callable[..., None]) -> Callable[..., None]:
+
+def job(function: Job) -> Job:
     """Offer a function as a subcommand."""
     JOBS.append(function)
     return function
@@ -84,12 +89,12 @@ def _messages(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, schemas.MESSAGE_ACTIONS)
 
 
-def _feed_stream(spark: SparkSession, path: str) -> DataFrame:
-    return read_stream(spark, path, schemas.FEED_ACTIONS)
+def _feed_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    return read_stream(spark, path, schemas.FEED_ACTIONS, max_files)
 
 
-def _message_stream(spark: SparkSession, path: str) -> DataFrame:
-    return read_stream(spark, path, schemas.MESSAGE_ACTIONS)
+def _message_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    return read_stream(spark, path, schemas.MESSAGE_ACTIONS, max_files)
 
 
 @job
@@ -256,74 +261,74 @@ def sql(spark, text, database, output):
 
 
 @job
-def stream_feed_metrics(spark, feed, table, every=None):
+def stream_feed_metrics(spark, feed, table, every=None, max_files=None):
     """Keep the feed's quarter-hourly metrics current, late rows included."""
     history = monitoring.feed_history_table(spark, table)
-    buckets.start_feed_metrics(_feed_stream(spark, feed), history, every).awaitTermination()
+    return buckets.start_feed_metrics(_feed_stream(spark, feed, max_files), history, every)
 
 
 @job
-def stream_closed_buckets(spark, feed, output, every=None):
+def stream_closed_buckets(spark, feed, output, every=None, max_files=None):
     """Append each quarter-hour's feed metrics as it closes."""
-    buckets.start_closed_buckets(_feed_stream(spark, feed), output, every).awaitTermination()
+    return buckets.start_closed_buckets(_feed_stream(spark, feed, max_files), output, every)
 
 
 @job
-def stream_alerts(spark, feed, since, table, outbox, every=None):
+def stream_alerts(spark, feed, since, table, outbox, every=None, max_files=None):
     """Store and check each quarter-hour of the feed as it closes."""
     targets = monitoring.feed_history_table(spark, table), Outbox(spark, outbox)
-    alerts.start_feed_alerts(_feed_stream(spark, feed), since, *targets, every).awaitTermination()
+    return alerts.start_feed_alerts(_feed_stream(spark, feed, max_files), since, *targets, every)
 
 
 @job
-def stream_readings(spark, readings, table, every=None):
+def stream_readings(spark, readings, table, every=None, max_files=None):
     """Keep one value per series and quarter-hour of the readings."""
-    rows = read_stream(spark, readings, schemas.METRIC_READINGS)
-    history = buckets.reading_history_table(spark, table)
-    buckets.start_reading_history(rows, history, every).awaitTermination()
+    rows = read_stream(spark, readings, schemas.METRIC_READINGS, max_files)
+    return buckets.start_reading_history(rows, buckets.reading_history_table(spark, table), every)
 
 
 @job
-def stream_summary(spark, feed, messages, table, every=None):
+def stream_summary(spark, feed, messages, table, every=None, max_files=None):
     """Keep the segment summary current."""
-    logs = _feed_stream(spark, feed), _message_stream(spark, messages)
-    target = segment_summary.summary_table(spark, table)
-    daily.start_segment_summary(*logs, target, every).awaitTermination()
+    logs = _feed_stream(spark, feed, max_files), _message_stream(spark, messages, max_files)
+    return daily.start_segment_summary(*logs, segment_summary.summary_table(spark, table), every)
 
 
 @job
-def stream_engagement(spark, feed, messages, table, every=None):
+def stream_engagement(spark, feed, messages, table, every=None, max_files=None):
     """Keep each day's active users and actions per user current."""
-    logs = _feed_stream(spark, feed), _message_stream(spark, messages)
-    daily.start_engagement(*logs, daily.engagement_table(spark, table), every).awaitTermination()
+    logs = _feed_stream(spark, feed, max_files), _message_stream(spark, messages, max_files)
+    return daily.start_engagement(*logs, daily.engagement_table(spark, table), every)
 
 
 @job
-def stream_new_users(spark, feed, table, every=None):
+def stream_new_users(spark, feed, table, every=None, max_files=None):
     """Keep the counts of new users per day and source current."""
     target = daily.new_users_table(spark, table)
-    daily.start_new_users(_feed_stream(spark, feed), target, every).awaitTermination()
+    return daily.start_new_users(_feed_stream(spark, feed, max_files), target, every)
 
 
 @job
-def stream_experiment(spark, feed, first, last, output, control=1, treatment=2, every=None):
+def stream_experiment(
+    spark, feed, first, last, output, control=1, treatment=2, every=None, max_files=None
+):
     """Keep a running experiment's per-user counts and per-arm figures current."""
     experiment = Experiment(Days(first, last), control, treatment)
-    start_experiment_ctr(_feed_stream(spark, feed), experiment, output, every).awaitTermination()
+    return start_experiment_ctr(_feed_stream(spark, feed, max_files), experiment, output, every)
 
 
 @job
-def stream_notices(spark, requests, outbox, every=None):
+def stream_notices(spark, requests, outbox, every=None, max_files=None):
     """Add requested notices to the outbox as they arrive."""
-    rows = read_stream(spark, requests, schemas.NOTICES)
-    intake.start_outbox(rows, Outbox(spark, outbox), every).awaitTermination()
+    rows = read_stream(spark, requests, schemas.NOTICES, max_files)
+    return intake.start_outbox(rows, Outbox(spark, outbox), every)
 
 
 @job
-def stream_exports(spark, exports, output, every=None):
+def stream_exports(spark, exports, output, every=None, max_files=None):
     """Load each export file that appears in a folder."""
-    store = ingest.ExportStore(spark, output)
-    intake.start_export_ingest(watch_exports(spark, exports), store, every).awaitTermination()
+    lines = watch_exports(spark, exports, max_files)
+    return intake.start_export_ingest(lines, ingest.ExportStore(spark, output), every)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -351,4 +356,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     function = options.pop("job")
-    function(build_session(f"feedgauge {function.__name__}"), **options)
+    stream = function(build_session(f"feedgauge {function.__name__}"), **options)
+    if stream is not None:
+        stream.awaitTermination()

@@ -19,14 +19,15 @@ def histogram(
     value: str,
     chart: str,
     series: str,
-    bins: int | None = None,
+    bins: int | Column | None = None,
     keep_empty: bool = False,
 ) -> DataFrame:
     """Count values into ``(chart, series, bin, low, high, count)``, numbering bins from 1.
 
-    The bins of a chart span the values of all its series; a zero range gives one bin. Without
-    ``bins`` their number is the larger of those that the Sturges and Freedman-Diaconis rules
-    give. ``chart`` names one of a handful of figures: a row for each is broadcast.
+    The bins of a chart span the values of all its series; a zero range gives one bin. ``bins`` is
+    their number, or an expression of ``chart``. Where it is null, the Sturges or Freedman-Diaconis
+    rule decides, whichever gives more. ``chart`` names one of a handful of figures: a row for each
+    is broadcast.
     """
     values = rows.where(F.col(value).isNotNull()).groupBy(chart, series, value).count()
     scales = _scales(values, value, chart, bins)
@@ -46,15 +47,15 @@ def histogram(
     return counts.select(chart, series, "bin", low.alias("low"), high.alias("high"), "count")
 
 
-def _scales(values: DataFrame, value: str, chart: str, bins: int | None) -> DataFrame:
+def _scales(values: DataFrame, value: str, chart: str, bins: int | Column | None) -> DataFrame:
     """Each chart's ``start``, ``stop`` and number of ``bins``."""
-    if bins is None:
-        levels = {"start": 0, "lower_quartile": 0.25, "upper_quartile": 0.75, "stop": 1}
-        ranges = quantiles(values, value, levels, [chart], weight="count")
-        wanted = _automatic_bins()
-    else:
+    if isinstance(bins, int):
         ranges = values.groupBy(chart).agg(F.min(value).alias("start"), F.max(value).alias("stop"))
         wanted = F.lit(bins)
+    else:
+        levels = {"start": 0, "lower_quartile": 0.25, "upper_quartile": 0.75, "stop": 1}
+        ranges = quantiles(values, value, levels, [chart], weight="count")
+        wanted = F.coalesce(F.lit(bins), _automatic_bins())
     count = F.when(F.col("start") < F.col("stop"), wanted).otherwise(1)
     return ranges.select(chart, "start", "stop", count.cast("int").alias("bins"))
 

@@ -15,7 +15,7 @@ FEED, MESSAGES = LOGS = ("feed", "messages")
 def during(log: DataFrame, span: Days | Buckets, time: str = "time") -> DataFrame:
     """The rows of a span. The filter is on the raw timestamp, so it reaches the Parquet scan.
 
-    A log that is stored by day has an ``event_date``; its other days are then not even opened.
+    An archived log has the UTC day as ``event_date``; its other days are then not even opened.
     """
     rows = log.where((F.col(time) >= span.start) & (F.col(time) < span.end))
     if "event_date" in log.columns:

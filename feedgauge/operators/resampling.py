@@ -103,14 +103,11 @@ def difference_interval(
 
 def bootstrap_histograms(differences: DataFrame, bins: int = REPLICATE_BINS) -> DataFrame:
     """Histograms of ``replicate_differences``: the arms on shared bins, their gap on its own."""
-
-    def chart(series: list[str], count: int | None) -> DataFrame:
-        values = differences.unpivot([], series, "series", "value")
-        charted = values.withColumn("is_gap", F.col("series") == "difference")
-        return histogram(charted, "value", "is_gap", "series", count, keep_empty=True)
-
-    both = chart(["arm_1", "arm_2"], bins).unionByName(chart(["difference"], None))
-    return both.drop("is_gap").withColumnRenamed("count", "replicates")
+    values = differences.unpivot([], ["arm_1", "arm_2", "difference"], "series", "value")
+    charted = values.withColumn("is_arm", F.col("series") != "difference")
+    arm_bins = F.when(F.col("is_arm"), bins)
+    counts = histogram(charted, "value", "is_arm", "series", arm_bins, keep_empty=True)
+    return counts.drop("is_arm").withColumnRenamed("count", "replicates")
 
 
 def random_split_tests(

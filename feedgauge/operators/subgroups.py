@@ -79,14 +79,15 @@ def subgroup_rules(
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     depth: int = 3,
     min_users: int = 10,
-    min_z: float = 3.0,
+    min_z: float = 2.0,
 ) -> DataFrame:
     """Rules of up to ``depth`` conditions that divide the users by the treatment's effect on CTR.
 
     Every user meets exactly one ``rule``, and ``users`` counts them. The other figures come from
     the measuring half: ``effect`` is the treated mean minus the control mean, and ``verdict`` is
     'helped', 'hurt' or 'unclear'. A split needs ``min_users`` of the choosing half in each arm on
-    each side, and effects that lie ``min_z`` standard errors apart.
+    each side, and effects that lie ``min_z`` standard errors apart. That bar can be low, because
+    the measuring half doesn't bear out a split that came about by chance.
     """
     users = materialize(profiles.withColumn("chooses", F.xxhash64(F.lit("rules"), "user_id") < 0))
     choosing = users.where("chooses")

@@ -122,6 +122,11 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_date("ts"))
 
 
+def stored_buckets(history: DayTable, buckets: Buckets) -> DataFrame:
+    """The rows of a history table that lie among the given buckets."""
+    return during(history.read(buckets.days), buckets, time="ts").drop("day")
+
+
 def repair_history(feed: DataFrame, buckets: Buckets, history: DayTable) -> DataFrame:
     """Recount the buckets with the late rows that a stream dropped, and correct the history.
 
@@ -130,7 +135,7 @@ def repair_history(feed: DataFrame, buckets: Buckets, history: DayTable) -> Data
     """
     history.recover()
     counts = F.struct("users", "views", "likes")
-    before = history.read(buckets.days).select("ts", counts.alias("before"))
+    before = stored_buckets(history, buckets).select("ts", counts.alias("before"))
     change = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") != counts, "updated")
@@ -140,7 +145,7 @@ def repair_history(feed: DataFrame, buckets: Buckets, history: DayTable) -> Data
         series.feed_buckets(feed, buckets).join(before, "ts", "left").withColumn("change", change)
     )
     history.upsert(with_day(recounted.where(F.col("change") != "unchanged")), ["day", "ts"])
-    return history.read(buckets.days).drop("day").join(recounted.select("ts", "change"), "ts")
+    return stored_buckets(history, buckets).join(recounted.select("ts", "change"), "ts")
 
 
 def check_feed_from_history(
@@ -156,14 +161,11 @@ def check_feed_from_history(
     log. Rows that come later than that wait for the next ``repair_history``.
     """
     buckets = Buckets.closed_at(run_time)
-
-    def stored() -> DataFrame:
-        return during(history.read(buckets.days), buckets, time="ts")
-
     history.recover()
-    _, last_stored = series.extent(stored())
+    _, last_stored = series.extent(stored_buckets(history, buckets))
     start = last_stored + buckets.width - recount if last_stored else buckets.start
     if start < buckets.end:
         recent = series.feed_buckets(feed, Buckets(start, buckets.end))
         history.upsert(with_day(recent), ["day", "ts"])
-    return _check_log(stored(), series.FEED_METRICS, buckets, _today(run_time), outbox, FEED_SCOPE)
+    wide = stored_buckets(history, buckets)
+    return _check_log(wide, series.FEED_METRICS, buckets, _today(run_time), outbox, FEED_SCOPE)

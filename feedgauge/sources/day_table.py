@@ -53,7 +53,7 @@ class DayTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
             f"USING parquet PARTITIONED BY (`{self.day}`) LOCATION :path",
-            args={"name": name, "path": self.path},
+            args={"name": name, "path": self._folder.location},
         )
         self.spark.catalog.recoverPartitions(name)
 

@@ -14,6 +14,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._path.getFileSystem(settings)
 
+    @property
+    def location(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """True if the path turns out to name a single file."""
         return self._file_system.isFile(self._path)

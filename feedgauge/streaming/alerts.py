@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgauge.functions.events import BUCKET_GRACE
 from feedgauge.functions.times import shifted
 from feedgauge.operators import series
-from feedgauge.operators.logs import during
 from feedgauge.operators.replay import replay_alerts
 from feedgauge.periods import DAY, HISTORY_DAYS, QUARTER_HOUR, Buckets, Days, as_utc, midnight
-from feedgauge.plans.monitoring import FEED_SCOPE, store_alerts, with_day
+from feedgauge.plans.monitoring import FEED_SCOPE, store_alerts, stored_buckets, with_day
 from feedgauge.session import cached
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.outbox import Outbox
@@ -46,7 +45,8 @@ def start_feed_alerts(
     def store(closed: DataFrame, load_id: str) -> None:
         first, last = series.extent(closed)
         # Empty buckets aren't stored, but those since the last stored one have closed too.
-        _, stored_until = series.extent(history.read().where(F.col("ts") < first))
+        earlier = Buckets.closed_at(first, width=width)
+        _, stored_until = series.extent(stored_buckets(history, earlier))
         history.upsert(with_day(closed.where(F.col("users") > 0)), ["day", "ts"], load_id=load_id)
         unchecked = max(since, stored_until + width if stored_until else first)
         if unchecked <= last:
@@ -60,8 +60,7 @@ def start_feed_alerts(
 
 
 def _check(history: DayTable, seen: Buckets, since: datetime, outbox: Outbox) -> None:
-    stored = during(history.read(seen.days), seen, time="ts")
-    filled = series.log_series(stored, series.FEED_METRICS, seen)
+    filled = series.log_series(stored_buckets(history, seen), series.FEED_METRICS, seen)
     with cached(replay_alerts(filled, ["metric"], seen, since)) as alerts:
         store_alerts(alerts, ["metric"], FEED_SCOPE, outbox)
 

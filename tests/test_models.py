@@ -148,8 +148,8 @@ def profiles(spark, effect):
     return spark.createDataFrame(users)
 
 
-def find_rules(users):
-    found = subgroups.subgroup_rules(users, (1, 2), numeric=["age", "noise"], categorical=["os"])
+def find_rules(users, min_z=3.0):
+    found = subgroups.subgroup_rules(users, (1, 2), ["age", "noise"], ["os"], min_z=min_z)
     return found.orderBy("effect").toPandas()
 
 
@@ -172,6 +172,12 @@ def test_traits_that_move_both_arms_alike_make_no_rule(spark):
     assert list(zip(rules.rule, rules.users, rules.verdict)) == [("everyone", 4000, "unclear")]
 
 
+def test_splits_found_by_chance_are_not_borne_out(spark):
+    rules = find_rules(profiles(spark, lambda users: 0), min_z=0)
+    assert len(rules) > 4 and rules.users.sum() == 4000
+    assert rules.p_value.min() > 0.05 / len(rules)
+
+
 def test_rules_are_worded_by_their_tightest_cuts():
     up_to_39 = subgroups.Condition("age", 39, complete=False, holds=False)
     up_to_24 = up_to_39._replace(value=24)
