@@ -14,6 +14,7 @@ from feedgauge.operators.logs import FEED, MESSAGES
 from feedgauge.operators.quality import log_manifest
 from feedgauge.session import cached, run_together
 from feedgauge.sources import exports
+from feedgauge.sources.day_table import balance_days
 from feedgauge.sources.parquet import read_all_files, read_checked, read_table, replace_table
 from feedgauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, STRING, schema
 
@@ -24,6 +25,9 @@ _EXPORT_TABLES = {
     "quarantine": (exports.REJECTED, "rejected"),
 }
 
+# Neighbouring rows of a log are close in time, so they are archived together in runs of this many.
+_BLOCK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class ExportStore:
@@ -81,8 +85,9 @@ def archive_logs(spark: SparkSession, feed_path: str, messages_path: str, folder
 
 
 def _file_by_day(log: DataFrame, path: str) -> DataFrame:
-    # Rebalancing splits a large day over many tasks, even if all its rows have the same time.
-    rows = log.withColumn("event_date", utc_date("time")).hint("rebalance", "event_date")
+    # Where a row is stored tells even exact copies apart, and a retried task finds it unchanged.
+    block = F.hash("_metadata.file_path") + F.floor(F.col("_metadata.row_index") / _BLOCK_ROWS)
+    rows = balance_days(log.withColumn("event_date", utc_date("time")), "event_date", block)
     (
         rows.sortWithinPartitions("event_date", "time")
         .write.mode("overwrite")

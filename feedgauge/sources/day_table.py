@@ -10,7 +10,7 @@ from datetime import date
 from functools import cached_property
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,9 @@ _BACKUP = "_rewrites/backup"
 _LATEST = "_rewrites/latest.json"
 _APPLIED = "_rewrites/applied"
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
 _SMALL_DAY_WRITERS = 32
+_SALTS_PER_DAY = 16
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class DayTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows to their days. Unlike the other writes, a retry adds them again."""
         self.recover()
-        self._write(rows, "append")
+        self._writer(rows).parquet(self.path, mode="append")
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace each day that occurs in ``rows``, and empty any other day among ``days``.
@@ -95,7 +97,8 @@ class DayTable:
         load_id = load_id or uuid.uuid4().hex
         backed_up = days & self._days_with_folders()
         if backed_up:
-            self._backup._write(self.read(backed_up), "overwrite", "static")
+            copy = self.read(backed_up).write.partitionBy(self.day)
+            copy.option(_OVERWRITE_MODE, "static").parquet(self._backup.path, mode="overwrite")
         latest = {"load_id": load_id, "days": sorted(days), "backed_up": sorted(backed_up)}
         self._folder.write_note(_LATEST, json.dumps(latest, default=str))
         self._replace(rows, days)
@@ -153,20 +156,19 @@ class DayTable:
     def _replace(self, rows: DataFrame, days: Iterable[date]) -> None:
         outdated = (f"{self.day}={day}" for day in self._days_with_folders().intersection(days))
         files_before = {name: self._folder.entries(name) for name in outdated}
-        self._write(rows, "overwrite", "dynamic")
+        self._writer(rows).option(_OVERWRITE_MODE, "dynamic").parquet(self.path, mode="overwrite")
         # Spark leaves a day alone if it has no new rows for it.
         for name, files in files_before.items():
             if self._folder.entries(name) == files:
                 self.read([]).drop(self.day).write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.select(*self.schema.names).to(self.schema)
         if self.small_days:
             by_day = spread(typed, self.day, max_tasks=_SMALL_DAY_WRITERS)
         else:
-            by_day = typed.hint("rebalance", self.day)
-        writer = by_day.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.day).parquet(self.path)
+            by_day = balance_days(typed, self.day, F.hash(*self.schema.names))
+        return by_day.write.partitionBy(self.day)
 
     def _latest_rewrite(self) -> tuple[str, set[date], set[date]]:
         """The load id, days and backed-up days. An incomplete note means that nothing began."""
@@ -190,6 +192,16 @@ class DayTable:
         return replace(self, path=f"{self.path}/{_BACKUP}")
 
 
+def balance_days(rows: DataFrame, day: str, scatter: Column) -> DataFrame:
+    """Shuffle rows so that a write by day has even tasks and few files.
+
+    The whole number ``scatter`` salts each day, so that a busy one never falls to a single task.
+    Spark then merges the parts that are small and splits those that are still large.
+    """
+    salted = rows.withColumn("salt", F.pmod(scatter, F.lit(_SALTS_PER_DAY)))
+    return salted.hint("rebalance", day, "salt").drop("salt")
+
+
 def distinct_days(rows: DataFrame, *columns: str) -> set[date]:
     """The dates that occur in some columns; the calendar bounds their number."""
     return set().union(*rows.agg(*map(F.collect_set, columns)).collect()[0])
