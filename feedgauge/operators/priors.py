@@ -71,9 +71,12 @@ def _fit_arm(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _maximise(
-    function: Callable[[float], float], low: float, high: float, steps: int = 32
+    function: Callable[[float], float], low: float, high: float, steps: int = 40
 ) -> tuple[float, float]:
-    """The peak of a single-peaked function and where it lies, by golden-section search."""
+    """The peak of a single-peaked function and where it lies, by golden-section search.
+
+    The ends swap as needed to keep the best point so far nearer to ``high``.
+    """
     point = low + _GOLDEN * (high - low)
     best = function(point), point
     for _ in range(steps):

@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -84,6 +85,13 @@ def test_a_load_is_applied_once_however_much_later_it_is_retried(table, rows):
     assert_rows(table.read(), [(MAY_17, "a", 2)])
 
 
+def test_an_upsert_survives_the_loss_of_everything_that_it_cached(table, rows, monkeypatch):
+    monkeypatch.setattr("feedgauge.sources.day_table.cached", nullcontext)
+    table.upsert(rows((MAY_18, "a", 1), (MAY_19, "b", 1)), ["name"], add)
+    table.upsert(rows((MAY_17, "a", 1), (MAY_19, "b", 1)), ["name"], add)
+    assert_rows(table.read(), [(MAY_17, "a", 2), (MAY_19, "b", 2)])
+
+
 def stop_while_noting(original):
     def write_note(folder, name, text=""):
         original(folder, name, text[: len(text) // 2])

@@ -10,6 +10,7 @@ from feedgauge.operators.experiments import Experiment
 from feedgauge.periods import Days
 from feedgauge.plans import ab_test
 from feedgauge.sources.schemas import EXPERIMENTS
+from tests.brute_force import share_below
 from tests.compare import assert_rows, rows_of
 from tests.rows import MAY_17, MAY_18, MAY_19, action, actions, feed_of, frame, two_days
 
@@ -43,10 +44,6 @@ def weighed_one_by_one(counts):
     return likes / views
 
 
-def share_below(sample, points):
-    return np.searchsorted(np.sort(sample), points) / len(sample)
-
-
 def test_an_experiment_needs_two_different_arms():
     with pytest.raises(ValueError):
         Experiment(EXPERIMENT.days, control=3, treatment=3)

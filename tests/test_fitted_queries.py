@@ -1,4 +1,4 @@
-"""The ready-made queries that draw, fit or estimate, checked in NumPy on the largest snapshot."""
+"""The ready-made queries that draw, fit or estimate, held to brute force in NumPy."""
 
 import math
 
@@ -7,27 +7,71 @@ import pytest
 
 from feedgauge.queries import experiments
 from feedgauge.queries.experiments_sql import EXPERIMENT_USER_CTR, TREATED_USERS_AGE
+from tests.brute_force import PRIOR_GRID, beta_binomial_fit, share_below
 from tests.compare import run_sql
+from tests.odd_snapshot import write_odd_snapshot
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return str(data_dir / "sf0.1")
+@pytest.fixture(scope="module", params=["largest", "odd"])
+def tables(request, tmp_path_factory):
+    if request.param == "largest":
+        return str(request.getfixturevalue("data_dir") / "sf0.1")
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_snapshot(folder)
+    return folder
+
+
+def users_by_arm(tables):
+    users = run_sql(EXPERIMENT_USER_CTR, tables).to_pandas().sort_values("user_id")
+    return dict(list(users.groupby("exp_group")))
 
 
 @pytest.fixture(scope="module")
 def arms(tables):
-    return dict(list(run_sql(EXPERIMENT_USER_CTR, tables).to_pandas().groupby("exp_group")))
+    return users_by_arm(tables)
 
 
-def test_replicates_have_the_mean_and_spread_that_theory_predicts(spark, tables, arms):
-    replicates = experiments.ctr_poisson_bootstrap(spark, tables).toPandas()
+@pytest.fixture(scope="module")
+def true_replicates(arms):
+    """Each series of the bootstrap, from a separate Poisson(1) weight for every user."""
+    random, series = np.random.default_rng(15), {}
     for arm, users in arms.items():
-        rate = users.likes.sum() / users.views.sum()
-        error = np.sqrt(((users.likes - rate * users.views) ** 2).sum()) / users.views.sum()
-        drawn = replicates.ctr[replicates.exp_group == arm]
-        assert drawn.mean() == pytest.approx(rate, abs=error / 10)
-        assert drawn.std() == pytest.approx(error, rel=0.06)
+        weights = random.poisson(1, (10_000, len(users)))
+        series[f"arm_{arm}"] = (weights @ users.likes) / (weights @ users.views)
+    return {**series, "difference": series["arm_1"] - series["arm_2"]}
+
+
+def test_replicates_have_the_true_distribution(spark, tables, true_replicates):
+    replicates = experiments.ctr_poisson_bootstrap(spark, tables).toPandas()
+    for arm in (1, 2):
+        drawn, true = replicates.ctr[replicates.exp_group == arm], true_replicates[f"arm_{arm}"]
+        assert np.abs(share_below(drawn, true) - share_below(true, true)).max() < 0.05
+        assert drawn.mean() == pytest.approx(true.mean(), abs=true.std() / 10)
+        assert drawn.std() == pytest.approx(true.std(), rel=0.06)
+
+
+def test_the_interval_has_the_true_levels(spark, tables, true_replicates):
+    interval = experiments.bootstrap_ctr_difference(spark, tables).first()
+    ends = share_below(true_replicates["difference"], [interval.low, interval.high])
+    assert ends == pytest.approx([0.025, 0.975], abs=0.015)
+
+
+def test_histogram_bins_hold_the_true_shares(spark, tables, true_replicates):
+    histograms = experiments.bootstrap_histograms(spark, tables).toPandas().sort_values("bin")
+    assert set(histograms.series) == set(true_replicates)
+    for series, bins in histograms.groupby("series"):
+        shares = share_below(true_replicates[series], bins.high)
+        assert list(bins.replicates.cumsum() / 2000) == pytest.approx(shares, abs=0.05)
+
+
+def test_no_prior_on_a_grid_fits_better(spark, tables, arms):
+    fits = experiments.ctr_prior_fit(spark, tables).collect()
+    assert {fit.exp_group: fit.users for fit in fits} == {a: arms[a].ctr.count() for a in arms}
+    for fit in fits:
+        users = list(zip(arms[fit.exp_group].likes, arms[fit.exp_group].views))
+        reached = beta_binomial_fit(users, fit.prior_ctr, fit.alpha)
+        assert fit.log_likelihood == pytest.approx(reached, abs=1e-8)
+        assert reached > max(beta_binomial_fit(users, *point) for point in PRIOR_GRID) - 1e-6
 
 
 def test_one_split_in_twenty_raises_a_false_alarm(spark, tables, arms):
@@ -67,7 +111,9 @@ def test_every_treated_user_is_nearest_to_their_own_subgroup(spark, tables, arms
     assert ((split.subgroup == "high") == (split.ctr > means.mean())).all()
 
 
-def test_scores_beat_the_other_folds_mean_for_the_same_decade(spark, tables, arms):
+def test_scores_beat_the_other_folds_mean_for_the_same_decade(spark, data_dir):
+    tables = str(data_dir / "sf0.1")
+    arms = users_by_arm(tables)
     scores = experiments.treatment_responder_model(spark, tables).toPandas()
     users = scores.merge(arms[2]).merge(run_sql(TREATED_USERS_AGE, tables).to_pandas())
     assert len(users) == arms[2].ctr.count()

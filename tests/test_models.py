@@ -7,6 +7,7 @@ import pytest
 from feedgauge.operators import mixtures, priors, responders, subgroups, traits
 from feedgauge.operators.experiments import Experiment
 from feedgauge.periods import Days
+from tests.brute_force import PRIOR_GRID, beta_binomial_fit
 from tests.compare import assert_rows
 from tests.rows import MAY_18, action, actions, feed_of, frame, message, messages_of
 
@@ -66,15 +67,6 @@ def test_equal_values_are_all_low(spark, values):
     assert_rows(split, [(0.1, "low", 0.1)] * len(values))
 
 
-def beta_binomial_fit(users, prior_ctr, alpha):
-    def log_beta(a, b):
-        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-
-    a, b = alpha * prior_ctr, alpha * (1 - prior_ctr)
-    capped = [(min(likes, views), views) for likes, views in users if views]
-    return np.mean([log_beta(k + a, n - k + b) for k, n in capped]) - log_beta(a, b)
-
-
 def test_the_prior_beats_a_grid_search_and_finds_planted_values(spark):
     random = np.random.default_rng(7)
     views = random.poisson(40, 1000)
@@ -91,12 +83,11 @@ def test_the_prior_beats_a_grid_search_and_finds_planted_values(spark):
 
     assert {arm: fit.users for arm, fit in fits.items()} == {1: 1000, 2: 2, 3: 4, 4: 20}
     assert (fits[1].prior_ctr, fits[1].alpha) == pytest.approx((0.2, 20), rel=0.15)
-    grid = [(p, a) for p in np.linspace(0.0001, 0.9999, 21) for a in np.geomspace(0.1, 1e4, 16)]
     for arm, fit in fits.items():
         assert 0.0001 <= fit.prior_ctr <= 0.9999 and 0.1 <= fit.alpha <= 1e4
         reached = beta_binomial_fit(arms[arm], fit.prior_ctr, fit.alpha)
         assert fit.log_likelihood == pytest.approx(reached, abs=1e-8)
-        assert reached > max(beta_binomial_fit(arms[arm], *point) for point in grid) - 1e-5
+        assert reached > max(beta_binomial_fit(arms[arm], *point) for point in PRIOR_GRID) - 1e-5
 
 
 def responder_feed(spark, people):

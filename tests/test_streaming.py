@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.periods import QUARTER_HOUR, midnight
 from feedgauge.plans.ingest import ExportStore
-from feedgauge.plans.monitoring import feed_history_table
+from feedgauge.plans.monitoring import check_feed, feed_history_table
 from feedgauge.plans.segment_summary import summary_table
 from feedgauge.queries import streams_sql
 from feedgauge.queries.snapshot import RANKING_TEST, TABLES, TODAY
@@ -18,7 +18,7 @@ from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.parquet import read_stream, read_table
 from feedgauge.streaming import alerts, buckets, daily, experiment, intake
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import MAY_17, MAY_18, action, at, deliver, message
+from tests.rows import MAY_17, MAY_18, action, at, deliver, feed_of, message
 from tests.traffic import START, traffic
 
 FEED, MESSAGES = "feed_actions", "message_actions"
@@ -128,6 +128,22 @@ def test_the_first_row_after_an_outage_reveals_it(spark, arrivals, folder, outpu
     )
 
 
+def test_one_batch_across_midnight_raises_what_separate_checks_do(spark, arrivals, folder, output):
+    streamed, checked = Outbox(spark, f"{folder}/streamed"), Outbox(spark, f"{folder}/checked")
+    spikes = [4 * 96 - 3, 4 * 96]
+    rows = traffic(4 * 96 + 4, extra_likes=spikes)
+    since = START + spikes[0] * QUARTER_HOUR
+    arrivals.deliver(FEED, rows)
+    history = feed_history_table(spark, output)
+    alerts.start_feed_alerts(arrivals.stream(FEED), since, history, streamed).awaitTermination()
+    for number in range(1, 7):
+        check_feed(since + number * QUARTER_HOUR, feed_of(spark, rows), checked)
+
+    assert_rows(streamed.notices(), checked.notices())
+    planted = {(m, START + n * QUARTER_HOUR) for n in spikes for m in ("likes", "ctr")}
+    assert planted <= set(rows_of(streamed.alert_details().select("metric", "ts")))
+
+
 def test_reading_history(spark, arrivals, output, snapshot):
     history = buckets.reading_history_table(spark, output)
     arrivals.run_shuffled(
