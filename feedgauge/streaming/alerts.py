@@ -40,7 +40,7 @@ def start_feed_alerts(
     since = as_utc(since)
 
     def fitted_from(day: date) -> datetime:
-        return history_start or midnight(day - HISTORY_DAYS * DAY)
+        return as_utc(history_start or midnight(day - HISTORY_DAYS * DAY))
 
     def store(closed: DataFrame, load_id: str) -> None:
         first, last = series.extent(closed)

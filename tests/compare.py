@@ -24,6 +24,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
@@ -38,7 +42,7 @@ def _order(row: tuple) -> list:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order, with timestamps in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
     return sorted(zip(*columns), key=_order)
 
@@ -65,8 +69,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, str(f.type).split("[")[0].removeprefix("large_")) for f in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The result has the columns, types and rows of DuckDB's answer."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual, expected = _as_arrow(result), run_sql(sql, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, rows_of(expected))

@@ -17,7 +17,7 @@ from feedgauge.sources.exports import watch_exports
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.parquet import read_stream, read_table
 from feedgauge.streaming import alerts, buckets, daily, experiment, intake
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import MAY_17, MAY_18, action, at, deliver, feed_of, message
 from tests.traffic import START, traffic
 
