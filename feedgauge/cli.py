@@ -22,7 +22,7 @@ from feedgauge.operators.experiments import Experiment
 from feedgauge.operators.logs import during
 from feedgauge.operators.register import assignment_audit, register_scorecard
 from feedgauge.periods import Buckets, Days
-from feedgauge.plans import ingest, monitoring, running_totals, segment_summary
+from feedgauge.plans import feed_history, ingest, monitoring, running_totals, segment_summary
 from feedgauge.plans.ab_test import analyse_experiment
 from feedgauge.plans.daily_report import store_daily_report
 from feedgauge.session import build_session
@@ -157,7 +157,7 @@ def check_feed(spark, run_time, feed, outbox, history=None):
     """Alert on the feed's last closed quarter-hour."""
     log, target = _feed(spark, feed), Outbox(spark, outbox)
     if history:
-        table = monitoring.feed_history_table(spark, history)
+        table = feed_history.feed_history_table(spark, history)
         monitoring.check_feed_from_history(run_time, log, table, target)
     else:
         monitoring.check_feed(run_time, log, target)
@@ -182,11 +182,18 @@ def check_readings(spark, run_time, readings, outbox):
     monitoring.check_readings(run_time, rows, Outbox(spark, outbox))
 
 
+@job
+def seed_history(spark, run_time, feed, table):
+    """Store the last 30 days' closed quarter-hours, so that a new stream can alert at once."""
+    history = feed_history.feed_history_table(spark, table)
+    feed_history.seed_history(_feed(spark, feed), Buckets.closed_at(run_time), history)
+
+
 @job
 def repair_history(spark, run_time, feed, table):
     """Correct a stored history of closed quarter-hours with the rows that came late."""
-    history = monitoring.feed_history_table(spark, table)
-    monitoring.repair_history(_feed(spark, feed), Buckets.closed_at(run_time), history)
+    history = feed_history.feed_history_table(spark, table)
+    feed_history.repair_history(_feed(spark, feed), Buckets.closed_at(run_time), history)
 
 
 @job
@@ -263,7 +270,7 @@ def sql(spark, text, database, output):
 @job
 def stream_feed_metrics(spark, feed, table, every=None, max_files=None):
     """Keep the feed's quarter-hourly metrics current, late rows included."""
-    history = monitoring.feed_history_table(spark, table)
+    history = feed_history.feed_history_table(spark, table)
     return buckets.start_feed_metrics(_feed_stream(spark, feed, max_files), history, every)
 
 
@@ -276,7 +283,7 @@ def stream_closed_buckets(spark, feed, output, every=None, max_files=None):
 @job
 def stream_alerts(spark, feed, since, table, outbox, every=None, max_files=None):
     """Store and check each quarter-hour of the feed as it closes."""
-    targets = monitoring.feed_history_table(spark, table), Outbox(spark, outbox)
+    targets = feed_history.feed_history_table(spark, table), Outbox(spark, outbox)
     return alerts.start_feed_alerts(_feed_stream(spark, feed, max_files), since, *targets, every)
 
 

@@ -1,4 +1,4 @@
-"""The anomaly checks that run after every bucket, and the repair of the stored bucket history."""
+"""The anomaly checks that run after every bucket, and store their alerts in the outbox."""
 
 from __future__ import annotations
 
@@ -8,16 +8,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.times import utc_date
 from feedgauge.operators import notices, seasonal, series
-from feedgauge.operators.logs import during
 from feedgauge.periods import QUARTER_HOUR, Buckets, as_utc
+from feedgauge.plans.feed_history import stored_buckets, with_day
 from feedgauge.session import materialize
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.outbox import Outbox
-from feedgauge.sources.schemas import DATE, DOUBLE, LONG, TIMESTAMP, schema
 
-FEED_HISTORY = schema(ts=TIMESTAMP, users=LONG, views=LONG, likes=LONG, ctr=DOUBLE, day=DATE)
 FEED_SCOPE = "feed"
 
 
@@ -33,6 +30,29 @@ def check_feed(
     return _check_log(wide, series.FEED_METRICS, buckets, _today(run_time), outbox, FEED_SCOPE)
 
 
+def check_feed_from_history(
+    run_time: datetime,
+    feed: DataFrame,
+    history: DayTable,
+    outbox: Outbox,
+    recount: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """``check_feed`` for a log too large to reread every time: it keeps a history of the buckets.
+
+    Only the buckets after the last stored one, and the ``recount`` before them, are read from the
+    log. Rows that come later than that wait for the next ``repair_history``.
+    """
+    buckets = Buckets.closed_at(run_time)
+    history.recover()
+    _, last_stored = series.extent(stored_buckets(history, buckets))
+    start = last_stored + buckets.width - recount if last_stored else buckets.start
+    if start < buckets.end:
+        recent = series.feed_buckets(feed, Buckets(start, buckets.end))
+        history.upsert(with_day(recent), ["day", "ts"])
+    wide = stored_buckets(history, buckets)
+    return _check_log(wide, series.FEED_METRICS, buckets, _today(run_time), outbox, FEED_SCOPE)
+
+
 def check_messenger(
     run_time: datetime, messages: DataFrame, outbox: Outbox, width: timedelta = QUARTER_HOUR
 ) -> DataFrame:
@@ -110,62 +130,3 @@ def _check_log(
         "metric", "ts", F.coalesce("value", series.idle_value()).alias("value")
     )
     return values.join(verdicts.drop("ts", "value"), "metric", "left").fillna({"is_alert": False})
-
-
-def feed_history_table(spark: SparkSession, path: str) -> DayTable:
-    """The table of the feed's users, views, likes and CTR, with one row per bucket."""
-    return DayTable(spark, path, FEED_HISTORY, "day", small_days=True)
-
-
-def with_day(rows: DataFrame) -> DataFrame:
-    """Add the ``day`` under which a history table files each row's ``ts``."""
-    return rows.withColumn("day", utc_date("ts"))
-
-
-def stored_buckets(history: DayTable, buckets: Buckets) -> DataFrame:
-    """The rows of a history table that lie among the given buckets."""
-    return during(history.read(buckets.days), buckets, time="ts").drop("day")
-
-
-def repair_history(feed: DataFrame, buckets: Buckets, history: DayTable) -> DataFrame:
-    """Recount the buckets with the late rows that a stream dropped, and correct the history.
-
-    Returns the stored buckets that the log has rows for, each with its ``change``: 'inserted',
-    'updated' or 'unchanged'.
-    """
-    history.recover()
-    counts = F.struct("users", "views", "likes")
-    before = stored_buckets(history, buckets).select("ts", counts.alias("before"))
-    change = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") != counts, "updated")
-        .otherwise("unchanged")
-    )
-    recounted = materialize(
-        series.feed_buckets(feed, buckets).join(before, "ts", "left").withColumn("change", change)
-    )
-    history.upsert(with_day(recounted.where(F.col("change") != "unchanged")), ["day", "ts"])
-    return stored_buckets(history, buckets).join(recounted.select("ts", "change"), "ts")
-
-
-def check_feed_from_history(
-    run_time: datetime,
-    feed: DataFrame,
-    history: DayTable,
-    outbox: Outbox,
-    recount: timedelta = timedelta(hours=1),
-) -> DataFrame:
-    """``check_feed`` for a log too large to reread every time: it keeps a history of the buckets.
-
-    Only the buckets after the last stored one, and the ``recount`` before them, are read from the
-    log. Rows that come later than that wait for the next ``repair_history``.
-    """
-    buckets = Buckets.closed_at(run_time)
-    history.recover()
-    _, last_stored = series.extent(stored_buckets(history, buckets))
-    start = last_stored + buckets.width - recount if last_stored else buckets.start
-    if start < buckets.end:
-        recent = series.feed_buckets(feed, Buckets(start, buckets.end))
-        history.upsert(with_day(recent), ["day", "ts"])
-    wide = stored_buckets(history, buckets)
-    return _check_log(wide, series.FEED_METRICS, buckets, _today(run_time), outbox, FEED_SCOPE)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.events import arrived_on_time
 from feedgauge.functions.times import slot_label, utc_date
 from feedgauge.operators import attribution, quality, replay, seasonal, series, sketches
 from feedgauge.operators.logs import during
 from feedgauge.periods import Buckets, midnight
-from feedgauge.plans import monitoring
+from feedgauge.plans import feed_history, monitoring
 from feedgauge.queries.snapshot import CLOSED_BUCKETS, RUN_TIME, TODAY, YESTERDAY, Snapshot
 from feedgauge.session import scratch_folder
 from feedgauge.sources.outbox import Outbox
@@ -88,10 +87,9 @@ def log_outage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def late_bucket_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The history of the on-time rows, as a stream stores it, after a repair from all rows."""
     feed = Snapshot(spark, folder).feed
-    history = monitoring.feed_history_table(spark, scratch_folder(spark, "feed-history"))
-    on_time = series.feed_buckets(feed.where(arrived_on_time()), CLOSED_BUCKETS)
-    history.replace_days(monitoring.with_day(on_time))
-    return monitoring.repair_history(feed, CLOSED_BUCKETS, history)
+    history = feed_history.feed_history_table(spark, scratch_folder(spark, "feed-history"))
+    feed_history.seed_history(feed, CLOSED_BUCKETS, history)
+    return feed_history.repair_history(feed, CLOSED_BUCKETS, history)
 
 
 def series_gap_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.periods import midnight
-from feedgauge.plans.monitoring import feed_history_table
+from feedgauge.plans.feed_history import feed_history_table
 from feedgauge.plans.segment_summary import summary_table
 from feedgauge.queries.snapshot import CLOSED_BUCKETS, RANKING_TEST, TODAY, Snapshot
 from feedgauge.queries.storage import working_outbox

@@ -13,7 +13,8 @@ from feedgauge.functions.times import shifted
 from feedgauge.operators import series
 from feedgauge.operators.replay import replay_alerts
 from feedgauge.periods import DAY, HISTORY_DAYS, QUARTER_HOUR, Buckets, Days, as_utc, midnight
-from feedgauge.plans.monitoring import FEED_SCOPE, store_alerts, stored_buckets, with_day
+from feedgauge.plans.feed_history import stored_buckets, with_day
+from feedgauge.plans.monitoring import FEED_SCOPE, store_alerts
 from feedgauge.session import cached
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.outbox import Outbox

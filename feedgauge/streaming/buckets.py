@@ -14,7 +14,7 @@ from feedgauge.functions.times import bucket_start
 from feedgauge.operators.logs import with_user
 from feedgauge.operators.series import reading_points
 from feedgauge.periods import QUARTER_HOUR
-from feedgauge.plans.monitoring import with_day
+from feedgauge.plans.feed_history import with_day
 from feedgauge.plans.running_totals import added_to_stored
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.events import arrived_on_time
 from feedgauge.operators import attribution, series
 from feedgauge.periods import QUARTER_HOUR, Buckets
-from feedgauge.plans import monitoring
+from feedgauge.plans import feed_history, monitoring
 from feedgauge.sources.outbox import Outbox
 from tests.compare import assert_rows
 from tests.rows import action, at, feed_of, messages_of
@@ -44,7 +44,8 @@ def test_a_spike_alerts_once_on_the_metrics_it_moves(spark, folder, spike, label
 def test_a_check_from_history_needs_only_the_latest_rows(spark, folder):
     feed = feed_of(spark, traffic(350, extra_likes=[349]))
     earlier, now = (START + number * QUARTER_HOUR for number in (340, 350))
-    history, outbox = monitoring.feed_history_table(spark, f"{folder}/ts"), Outbox(spark, folder)
+    history = feed_history.feed_history_table(spark, f"{folder}/history")
+    outbox = Outbox(spark, f"{folder}/outbox")
     arrived = feed.where(F.col("time") < earlier - timedelta(minutes=42))
     monitoring.check_feed_from_history(earlier, arrived, history, outbox)
     latest = feed.where(F.col("time") >= earlier - timedelta(hours=1))
@@ -106,10 +107,10 @@ def test_a_repair_adds_the_late_rows_and_a_second_changes_nothing(spark, folder)
     rows += [action(2, "like", second, **late), action(1, None, third, **late)]
     feed = feed_of(spark, rows)
     buckets = Buckets.closed_at(at("2022-05-18 13:00"))
-    history = monitoring.feed_history_table(spark, folder)
-    history.append(monitoring.with_day(series.feed_buckets(feed.where(arrived_on_time()), buckets)))
+    history = feed_history.feed_history_table(spark, folder)
+    history.append(feed_history.with_day(series.feed_buckets(feed.where(arrived_on_time()), buckets)))
 
     figures = [(first, 1, 1, 0, 0.0), (second, 2, 1, 1, 100.0), (third, 1, 0, 0, None)]
     for changes in (["unchanged", "updated", "inserted"], ["unchanged"] * 3):
         expected = [(*row, change) for row, change in zip(figures, changes)]
-        assert_rows(monitoring.repair_history(feed, buckets, history), expected)
+        assert_rows(feed_history.repair_history(feed, buckets, history), expected)

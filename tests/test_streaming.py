@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.periods import QUARTER_HOUR, midnight
+from feedgauge.periods import QUARTER_HOUR, Buckets, midnight
+from feedgauge.plans.feed_history import feed_history_table, seed_history
 from feedgauge.plans.ingest import ExportStore
-from feedgauge.plans.monitoring import check_feed, feed_history_table
+from feedgauge.plans.monitoring import check_feed
 from feedgauge.plans.segment_summary import summary_table
 from feedgauge.queries import streams_sql
 from feedgauge.queries.snapshot import RANKING_TEST, TABLES, TODAY
@@ -144,6 +145,15 @@ def test_one_batch_across_midnight_raises_what_separate_checks_do(spark, arrival
     assert planted <= set(rows_of(streamed.alert_details().select("metric", "ts")))
 
 
+def test_a_seeded_history_lets_a_new_stream_alert_at_once(spark, arrivals, folder, output):
+    history, outbox = feed_history_table(spark, output), Outbox(spark, f"{folder}/outbox")
+    since, past = START + 350 * QUARTER_HOUR, traffic(350)
+    seed_history(feed_of(spark, past), Buckets.closed_at(since), history)
+    arrivals.deliver(FEED, traffic(353, extra_likes=[350])[len(past) :])
+    alerts.start_feed_alerts(arrivals.stream(FEED), since, history, outbox).awaitTermination()
+    assert_rows(outbox.alert_details().select("metric", "ts"), [("likes", since), ("ctr", since)])
+
+
 def test_reading_history(spark, arrivals, output, snapshot):
     history = buckets.reading_history_table(spark, output)
     arrivals.run_shuffled(
