@@ -6,6 +6,8 @@ recent, so a load rewrites few days of a table, however long it has been growing
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,14 @@ def first_seen_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, FIRST_SEEN, "first_day")
 
 
-def upsert_first_seen(load: DataFrame, table: DayTable) -> None:
+def upsert_first_seen(load: DataFrame, table: DayTable, load_id: str | None = None) -> set[date]:
     """Add a load's new users, and move known ones back if it brings an earlier row.
 
-    Repeating a load, or changing the order of loads, changes nothing.
+    Repeating a load, or changing the order of loads, changes nothing. Returns the days that
+    gained or lost a user, as ``DayTable.upsert`` does.
     """
     seen = audience.first_seen(load, "user_id", ["source"])
-    table.upsert(seen, ["user_id", "source"], _keep_earliest)
+    return table.upsert(seen, ["user_id", "source"], _keep_earliest, load_id)
 
 
 def post_totals_table(spark: SparkSession, path: str) -> DayTable:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -111,42 +112,44 @@ class DayTable:
             self._replace(self._backup.read(backed_up), days)
             self._folder.write_note(_LATEST)
 
-    def last_rewritten_days(self) -> set[date]:
-        """The days that the latest rewrite or upsert changed."""
-        return self._latest_rewrite()[1]
-
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         merge: Merge | None = None,
         load_id: str | None = None,
-    ) -> None:
-        """Insert or update ``rows``, one per key, rewriting only the days that change.
+    ) -> set[date]:
+        """Insert or update ``rows``, one per key, and return the days that had to be rewritten.
 
         ``merge`` gets the rows with the extra struct ``stored``, which is null for a new key, and
         returns them with their final values; without it the new values win. It may move a row to
-        another day. A ``load_id`` that has been applied before is skipped.
+        another day. A ``load_id`` that has been applied before is skipped; if it was the latest,
+        its days are returned again, so that a retry can finish whatever depends on them.
         """
         self.create()
         self.recover()
         if load_id and self._folder.holds(_applied(load_id)):
-            return
-        with cached(rows), cached(self._changes(rows, keys, merge)) as changes:
+            latest_id, days, _ = self._latest_rewrite()
+            return days if latest_id == load_id else set()
+        with ExitStack() as caches:
+            candidates = self._days_with_folders()
+            if candidates and self.day in keys:
+                candidates = distinct_days(caches.enter_context(cached(rows)), self.day)
+            changes = caches.enter_context(cached(self._changes(rows, candidates, keys, merge)))
             days = distinct_days(changes, self.day, "previous_day")
             if days:
                 kept = join_on_values(self.read(days), changes.select(*keys), keys, "left_anti")
                 self.rewrite_days(kept.unionByName(changes.drop("previous_day")), days, load_id)
             elif load_id:
                 self._folder.write_note(_applied(load_id))
+        return days
 
-    def _changes(self, rows: DataFrame, keys: Sequence[str], merge: Merge | None) -> DataFrame:
-        """The merged rows that differ from the stored ones, with the day that holds those."""
-        days = self._days_with_folders()
-        if days and self.day in keys:
-            days = distinct_days(rows, self.day)
+    def _changes(
+        self, rows: DataFrame, candidates: set[date], keys: Sequence[str], merge: Merge | None
+    ) -> DataFrame:
+        """The merged rows that are new or changed, each with the day that held it before."""
         whole_row = F.struct(*self.schema.names)
-        stored = self.read(days).select(*keys, whole_row.alias("stored"))
+        stored = self.read(candidates).select(*keys, whole_row.alias("stored"))
         matched = join_on_values(rows, stored, keys, "left")
         merged = merge(matched) if merge else matched
         return merged.where(~whole_row.eqNullSafe(F.col("stored"))).select(

@@ -65,8 +65,7 @@ def start_segment_summary(
         counts = batch.groupBy(*_ACTIVITY_KEY).agg(
             count_views(), count_likes(), F.count_if(is_message).alias("messages")
         )
-        activity.upsert(counts, _ACTIVITY_KEY, add, load_id)
-        days = activity.last_rewritten_days()
+        days = activity.upsert(counts, _ACTIVITY_KEY, add, load_id)
         stored = activity.read(days)
         feed_days = stored.where(F.col("log") == FEED)
         message_days = segments.user_message_days(stored.where(is_message))
@@ -90,9 +89,8 @@ def start_new_users(
     """
     first_seen = first_seen_table(table.spark, f"{table.path}/_state/first_seen")
 
-    def store(batch: DataFrame, _: str) -> None:
-        upsert_first_seen(batch, first_seen)
-        days = first_seen.last_rewritten_days()
+    def store(batch: DataFrame, load_id: str) -> None:
+        days = upsert_first_seen(batch, first_seen, load_id)
         counts = audience.count_by_first_day(first_seen.read(days), "users", ["source"])
         table.replace_days(counts, days)
 

@@ -65,12 +65,14 @@ def test_a_failed_job_leaves_no_half_written_day(spark, table, rows):
 def test_upsert_matches_null_keys_and_rewrites_only_changed_days(spark, table, rows):
     table.upsert(rows((MAY_17, "a", 1), (MAY_18, None, 2), (MAY_18, "b", 3)), ["day", "name"])
     untouched = files_of(table, MAY_17)
-    table.upsert(rows((MAY_17, "a", 1), (MAY_18, None, 5), (MAY_19, "c", 6)), ["day", "name"])
+    load = rows((MAY_17, "a", 1), (MAY_18, None, 5), (MAY_19, "c", 6))
+    for _ in range(2):
+        assert table.upsert(load, ["day", "name"], load_id="retried") == {MAY_18, MAY_19}
+    assert table.upsert(load, ["day", "name"], load_id="nothing new") == set()
     expected = [(MAY_17, "a", 1), (MAY_18, None, 5), (MAY_18, "b", 3), (MAY_19, "c", 6)]
     assert_rows(table.read(), expected)
     assert_rows(spark.read.parquet(table.path).select(*COUNTS.names), expected)
     assert files_of(table, MAY_17) == untouched
-    assert table.last_rewritten_days() == {MAY_18, MAY_19}
 
 
 def test_upsert_can_move_a_days_only_row_to_another(table, rows):

@@ -4,7 +4,6 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.functions.events import arrived_on_time
 from feedgauge.operators import attribution, series
 from feedgauge.periods import QUARTER_HOUR, Buckets
 from feedgauge.plans import feed_history, monitoring
@@ -108,7 +107,7 @@ def test_a_repair_adds_the_late_rows_and_a_second_changes_nothing(spark, folder)
     feed = feed_of(spark, rows)
     buckets = Buckets.closed_at(at("2022-05-18 13:00"))
     history = feed_history.feed_history_table(spark, folder)
-    history.append(feed_history.with_day(series.feed_buckets(feed.where(arrived_on_time()), buckets)))
+    feed_history.seed_history(feed, buckets, history)
 
     figures = [(first, 1, 1, 0, 0.0), (second, 2, 1, 1, 100.0), (third, 1, 0, 0, None)]
     for changes in (["unchanged", "updated", "inserted"], ["unchanged"] * 3):
