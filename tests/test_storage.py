@@ -186,6 +186,7 @@ def test_rows_come_back_from_an_external_database_unchanged(spark):
     for _ in range(2):
         database.append(frame(spark, rows, "n bigint, text string"), "texts")
     assert_rows(database.query(spark, 'SELECT "n", "text" FROM texts'), rows * 2)
+    assert_rows(database.table(spark, "texts", "n", low=0, high=4, tasks=4), rows * 2)
 
 
 def test_the_audit_counts_a_row_under_each_of_its_faults(spark):
