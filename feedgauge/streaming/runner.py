@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedgauge.session import cached
+from feedgauge.session import cached, default_settings
 
 StoreBatch = Callable[[DataFrame, str], None]
 
@@ -27,20 +26,6 @@ _STATE_ON_DISK = {
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only until then."""
-    with _STARTING:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, name: str, folder: str, every: timedelta | None
 ) -> StreamingQuery:
@@ -49,7 +34,8 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds():f} seconds")
-    with _state_on_disk(spark):
+    # A query copies the session's settings as it starts, so they are needed only until then.
+    with _STARTING, default_settings(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{folder}/_checkpoints/{name}").start()
 
 
