@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.times import utc_date
 from feedgauge.operators.logs import FEED, MESSAGES
 from feedgauge.operators.quality import log_manifest
-from feedgauge.session import cached, run_together
+from feedgauge.session import cached, default_settings, run_together
 from feedgauge.sources import exports
 from feedgauge.sources.day_table import balance_days
 from feedgauge.sources.parquet import read_all_files, read_checked, read_table, replace_table
@@ -28,6 +28,9 @@ _EXPORT_TABLES = {
 # Neighbouring rows of a log are close in time, so they are archived together in runs of this many.
 _BLOCK_ROWS = 50_000
 
+# In Spark's default form, timestamps have no statistics by which a filter could skip data.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class ExportStore:
@@ -74,14 +77,15 @@ def archive_logs(spark: SparkSession, feed_path: str, messages_path: str, folder
     """File every row of both logs under its day, and return a manifest of what is then stored.
 
     Jobs that are pointed at ``folder/feed`` and ``folder/messages`` open only the days that they
-    need. Both schemas are checked before anything is written. A rerun replaces the days it writes.
+    need. Every file is checked before anything is written. A rerun replaces the days it writes.
     """
     logs = {
         FEED: read_checked(spark, feed_path, FEED_ACTIONS),
         MESSAGES: read_checked(spark, messages_path, MESSAGE_ACTIONS),
     }
     writes = (partial(_file_by_day, log, f"{folder}/{name}") for name, log in logs.items())
-    return log_manifest(*run_together(spark, *writes))
+    with default_settings(spark, _TIMES_WITH_STATISTICS):
+        return log_manifest(*run_together(spark, *writes))
 
 
 def _file_by_day(log: DataFrame, path: str) -> DataFrame:

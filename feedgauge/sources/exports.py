@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from feedgauge.sources.parquet import file_stream
 from feedgauge.sources.schemas import FEED_ACTIONS, STRING, TIMESTAMP
 
 EXPORTED_ACTIONS = StructType([field for field in FEED_ACTIONS if field.name != "loaded_at"])
@@ -27,12 +28,10 @@ def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of ``(file_name, line)`` over the files that appear in a folder."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = file_stream(spark, files_per_batch).text(folder)
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return reader.text(folder).select(name.alias("file_name"), F.col("value").alias("line"))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

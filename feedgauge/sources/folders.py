@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, as a path that Spark's readers take for no pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A folder that may not exist yet. Names are paths relative to it. Nothing is ever removed."""
 

@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
+from operator import or_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
-from feedgauge.sources.folders import Folder
+from feedgauge.sources.folders import Folder, literal_path
+
+# Spark's default skips files that are dated a week before the newest, as restored ones can be.
+_ANY_FILE_AGE = "1000000d"
+
+# For each type, a value so far out that a file's statistics nearly always rule it out.
+_UNHEARD_OF = {
+    "bigint": "-9223372036854775001L",
+    "int": "-2147483001",
+    "double": "-1.7E308D",
+    "string": "'\U0010ffff'",
+    "date": "DATE '9999-12-30'",
+    "timestamp": "TIMESTAMP '9999-12-30 00:00:00Z'",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -20,8 +38,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like ``read_table``, but refuses a missing column, which Parquet would fill with nulls."""
-    stored = dict(spark.read.parquet(path).dtypes)
+    """Like ``read_table``, but refuses a table in which any file lacks or mistypes a column.
+
+    The check runs on the executors and reads little more than the files' footers.
+    """
+    try:
+        _require(spark.read.parquet(path, mergeSchema=True), schema, path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: its files disagree on a column's type") from error
+    for (file,) in _suspect_files(spark, path, schema).toLocalIterator():
+        _require(spark.read.parquet(literal_path(file)), schema, file)
+    return read_table(spark, path, schema)
+
+
+def _require(table: DataFrame, schema: StructType, name: str) -> None:
+    stored = dict(table.dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} "
         f"but is {stored.get(field.name, 'missing')}"
@@ -29,8 +62,21 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
         if stored.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
-        raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-    return read_table(spark, path, schema)
+        raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
+
+
+def _suspect_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The files that seem to lack a column, which merging their schemas would hide.
+
+    Spark fills a missing column with its declared default, so those are the files in which a
+    search for an unheard-of default finds rows.
+    """
+    defaults = {field: _UNHEARD_OF[field.dataType.simpleString()] for field in schema}
+    marked = StructType(
+        [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": v}) for f, v in defaults.items()]
+    )
+    filled_in = reduce(or_, (F.col(f.name) == F.expr(value) for f, value in defaults.items()))
+    return read_table(spark, path, marked).where(filled_in).select("_metadata.file_path").distinct()
 
 
 def read_all_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -39,13 +85,17 @@ def read_all_files(spark: SparkSession, folder: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, whatever its date, oldest first."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table's files as a stream, oldest first, including those that are added later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The table's files as a stream, including those that are added later."""
+    reader = file_stream(spark, files_per_batch).schema(schema)
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file becomes a pattern.
         parent, name = posixpath.split(path)
