@@ -36,7 +36,8 @@ class DayTable:
     """A table partitioned by the date column ``day``, with one writer at a time.
 
     ``small_days`` says that the rows are aggregates, few enough for one file per day. Otherwise
-    a large day is split over as many tasks and files as its size calls for.
+    a large day is split over as many tasks and files as its size calls for. Within each file,
+    the rows ascend by the columns in ``order``.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class DayTable:
     schema: StructType
     day: str
     small_days: bool = False
+    order: Sequence[str] = ()
 
     def create(self) -> None:
         """Create the empty table if it is absent. Every write does that too."""
@@ -61,7 +63,17 @@ class DayTable:
         self.spark.catalog.recoverPartitions(name)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days, in which case no other day's folder is listed."""
+        """All rows, or those of some days, in which case no other day's folder is listed.
+
+        The days of a rewrite that hasn't finished are read as they were before it.
+        """
+        unsettled, backed_up = self._unfinished_rewrite()
+        if not unsettled:
+            return self._read_folders(days)
+        wanted = self._days_with_folders() | backed_up if days is None else set(days)
+        return self._read_folders(wanted - unsettled).union(self._backup.read(wanted & backed_up))
+
+    def _read_folders(self, days: Iterable[date] | None) -> DataFrame:
         present = self._days_with_folders()
         wanted = present if days is None else present.intersection(days)
         if not wanted:
@@ -107,8 +119,8 @@ class DayTable:
 
     def recover(self) -> None:
         """Undo a rewrite that stopped midway, if there is one."""
-        load_id, days, backed_up = self._latest_rewrite()
-        if days and not self._folder.holds(_applied(load_id)):
+        days, backed_up = self._unfinished_rewrite()
+        if days:
             self._replace(self._backup.read(backed_up), days)
             self._folder.write_note(_LATEST)
 
@@ -171,7 +183,14 @@ class DayTable:
             by_day = spread(typed, self.day, max_tasks=_SMALL_DAY_WRITERS)
         else:
             by_day = balance_days(typed, self.day, F.hash(*self.schema.names))
-        return by_day.write.partitionBy(self.day)
+        return by_day.sortWithinPartitions(self.day, *self.order).write.partitionBy(self.day)
+
+    def _unfinished_rewrite(self) -> tuple[set[date], set[date]]:
+        """The days and backed-up days of a rewrite that began but didn't end; else none."""
+        load_id, days, backed_up = self._latest_rewrite()
+        if days and not self._folder.holds(_applied(load_id)):
+            return days, backed_up
+        return set(), set()
 
     def _latest_rewrite(self) -> tuple[str, set[date], set[date]]:
         """The load id, days and backed-up days. An incomplete note means that nothing began."""

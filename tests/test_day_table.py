@@ -134,6 +134,8 @@ def test_a_stopped_upsert_neither_doubles_nor_loses_rows(
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(owner, method, stop(getattr(owner, method)))
         table.upsert(second, ["name"], add, "two")
+    assert_rows(table.read(), [(MAY_17, "a", 1), (MAY_18, "b", 1), (MAY_18, "c", 1)])
+    assert_rows(table.read([MAY_17, MAY_19]), [(MAY_17, "a", 1)])
     table.upsert(second, ["name"], add, "two")
     expected = [(MAY_17, "a", 11), (MAY_18, "b", 11), (MAY_18, "c", 1), (MAY_19, "d", 10)]
     assert_rows(table.read(), expected)
