@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from feedgauge.session import cached
+from feedgauge.sources.append_table import AppendTable
 from feedgauge.sources.day_table import DayTable
+from feedgauge.sources.folders import Folder
 from feedgauge.sources.parquet import read_all_files
-from feedgauge.sources.schemas import DATE, DOUBLE, NOTICES, STRING, TIMESTAMP, schema
+from feedgauge.sources.schemas import DATE, DOUBLE, INT, NOTICES, STRING, TIMESTAMP, schema
 
 ALERT_DETAILS = schema(
     notice_key=STRING,
@@ -25,6 +29,10 @@ ALERT_DETAILS = schema(
 )
 REPORT_CHARTS = schema(report_date=DATE, panel=STRING, day=DATE, series=STRING, value=DOUBLE)
 
+_KEYS = schema(bucket=INT, notice_key=STRING)
+_KEY_BUCKETS = 4096
+_LATEST_APPEND = "_latest_append"
+
 
 @dataclass(frozen=True)
 class Outbox:
@@ -69,7 +77,8 @@ class Outbox:
     def report_charts(self) -> DayTable:
         """The chart data of each daily report."""
         path = f"{self.path}/report_charts"
-        return DayTable(self.spark, path, REPORT_CHARTS, "report_date", small_days=True)
+        order = ("panel", "day", "series")
+        return DayTable(self.spark, path, REPORT_CHARTS, "report_date", True, order)
 
     def _append_new(self, rows: DataFrame, table: str, declared: StructType) -> None:
         """Whatever part of a stopped append became visible is skipped by the retry.
@@ -77,6 +86,33 @@ class Outbox:
         The rest must stay invisible. Each append therefore gets a folder of its own: in a shared
         one, Hadoop would commit the stopped job's finished tasks along with the retry's.
         """
-        path = f"{self.path}/{table}"
-        new = rows.join(read_all_files(self.spark, path, declared), "notice_key", "left_anti")
-        new.to(declared).write.parquet(f"{path}/append={uuid.uuid4()}")
+        keys = self._stored_keys(table)
+        with ExitStack() as caches:
+            new = caches.enter_context(cached(rows.to(declared)))
+            if keys is not None:
+                (buckets,) = new.agg(F.collect_set(_key_bucket())).first()
+                nearby = keys.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+                new = caches.enter_context(cached(new.join(nearby, "notice_key", "left_anti")))
+            if not new.isEmpty():
+                name = f"append={uuid.uuid4()}"
+                Folder(self.spark, f"{self.path}/{table}").write_note(_LATEST_APPEND, name)
+                new.write.parquet(f"{self.path}/{table}/{name}")
+
+    def _stored_keys(self, table: str) -> DataFrame | None:
+        """A table's keys with their hash buckets; None if nothing was ever stored.
+
+        They are kept apart and compacted, so that an append needn't list or read the earlier ones.
+        The latest append is taken in only now, when all that will become visible of it has.
+        """
+        stored = Folder(self.spark, f"{self.path}/{table}")
+        if not stored.holds("."):
+            return None
+        latest = stored.read_note(_LATEST_APPEND)
+        added = read_all_files(self.spark, f"{self.path}/{table}/{latest}", _KEYS)
+        keys = AppendTable(self.spark, f"{self.path}/_keys/{table}", _KEYS, merged={})
+        keys.append(added.withColumn("bucket", _key_bucket()), load_id=latest)
+        return keys.read_unmerged()
+
+
+def _key_bucket() -> Column:
+    return F.pmod(F.hash("notice_key"), F.lit(_KEY_BUCKETS))
