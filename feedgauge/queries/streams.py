@@ -14,6 +14,7 @@ from feedgauge.session import scratch_folder
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.parquet import read_table
 from feedgauge.streaming import alerts, buckets, daily, experiment, intake
+from feedgauge.streaming.runner import finish
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,14 +28,14 @@ def _logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def stream_feed_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every quarter-hour's feed metrics, late rows included."""
     history = feed_history_table(spark, scratch_folder(spark, "feed-history"))
-    buckets.start_feed_metrics(_feed(spark, folder), history).awaitTermination()
+    finish(buckets.start_feed_metrics(_feed(spark, folder), history))
     return history.read().drop("day")
 
 
 def stream_closed_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The closed quarter-hours' feed metrics, from the rows that came on time."""
     path = scratch_folder(spark, "closed-buckets")
-    buckets.start_closed_buckets(_feed(spark, folder), path).awaitTermination()
+    finish(buckets.start_closed_buckets(_feed(spark, folder), path))
     return read_table(spark, path, buckets.CLOSED_BUCKETS)
 
 
@@ -42,9 +43,8 @@ def stream_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised on today's quarter-hours as they closed."""
     history = feed_history_table(spark, scratch_folder(spark, "feed-history"))
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
-    alerts.start_feed_alerts(
-        _feed(spark, folder), midnight(TODAY), history, outbox, history_start=CLOSED_BUCKETS.start
-    ).awaitTermination()
+    feed, start = _feed(spark, folder), CLOSED_BUCKETS.start
+    finish(alerts.start_feed_alerts(feed, midnight(TODAY), history, outbox, history_start=start))
     return outbox.alert_details().select("metric", "ts", "value", "prediction")
 
 
@@ -52,35 +52,35 @@ def stream_metric_history(spark: SparkSession, folder: str) -> DataFrame:
     """One value per series and quarter-hour of the readings."""
     history = buckets.reading_history_table(spark, scratch_folder(spark, "reading-history"))
     readings = Snapshot(spark, folder).stream("metric_readings")
-    buckets.start_reading_history(readings, history).awaitTermination()
+    finish(buckets.start_reading_history(readings, history))
     return history.read().drop("day")
 
 
 def stream_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The segment summary of every day, the unfinished one included."""
     table = summary_table(spark, scratch_folder(spark, "segment-summary"))
-    daily.start_segment_summary(*_logs(spark, folder), table).awaitTermination()
+    finish(daily.start_segment_summary(*_logs(spark, folder), table))
     return table.read()
 
 
 def stream_new_users(spark: SparkSession, folder: str) -> DataFrame:
     """New users per day and source over all history."""
     table = daily.new_users_table(spark, scratch_folder(spark, "new-users"))
-    daily.start_new_users(_feed(spark, folder), table).awaitTermination()
+    finish(daily.start_new_users(_feed(spark, folder), table))
     return table.read()
 
 
 def stream_daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Every day's active users, users by action and actions per user."""
     table = daily.engagement_table(spark, scratch_folder(spark, "engagement"))
-    daily.start_engagement(*_logs(spark, folder), table).awaitTermination()
+    finish(daily.start_engagement(*_logs(spark, folder), table))
     return table.read()
 
 
 def stream_experiment_ctr(spark: SparkSession, folder: str) -> DataFrame:
     """Each arm's size and CTR."""
     path = scratch_folder(spark, "experiment")
-    experiment.start_experiment_ctr(_feed(spark, folder), RANKING_TEST, path).awaitTermination()
+    finish(experiment.start_experiment_ctr(_feed(spark, folder), RANKING_TEST, path))
     return experiment.read_arm_totals(spark, path)
 
 
@@ -88,7 +88,7 @@ def stream_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox after the stream of requests, with ``is_new`` marking the notices it added."""
     tables = Snapshot(spark, folder)
     outbox = working_outbox(tables)
-    intake.start_outbox(tables.stream("notice_queue"), outbox).awaitTermination()
+    finish(intake.start_outbox(tables.stream("notice_queue"), outbox))
     known = tables.table("stored_outbox").select("notice_key", F.lit(False).alias("is_new"))
     marked = known.join(outbox.notices(), "notice_key", "right")
     return marked.fillna({"is_new": True})

@@ -2,5 +2,5 @@
 
 Each ``start_`` function takes streaming DataFrames and returns the running query. A job keeps its
 checkpoint inside the folder that it writes to, so the two can't get out of step; started again
-with the same folder, it goes on where it left off.
+with the same folder, it goes on where it left off. Wait for it with ``runner.finish``.
 """

@@ -55,7 +55,7 @@ def start_feed_alerts(
                 seen = Buckets(fitted_from(day), min(midnight(day + DAY), last + width), width)
                 _check(history, seen, max(unchecked, midnight(day)), outbox)
 
-    rows = counted_rows(feed, width, grace).where(F.col("time") >= fitted_from(since.date()))
+    rows = counted_rows(feed.where(F.col("time") >= fitted_from(since.date())), width, grace)
     closed = closed_buckets(_with_closing_marks(rows, width + grace), width, grace)
     return runner.start_aggregate(closed, "append", store, "feed-alerts", history.path, every)
 

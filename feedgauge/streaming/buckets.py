@@ -10,19 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions import events
 from feedgauge.functions.ratios import ctr_percent
-from feedgauge.functions.times import bucket_start
+from feedgauge.functions.times import bucket_start, shifted
 from feedgauge.operators.logs import with_user
 from feedgauge.operators.series import reading_points
 from feedgauge.periods import QUARTER_HOUR
 from feedgauge.plans.feed_history import with_day
 from feedgauge.plans.running_totals import added_to_stored
+from feedgauge.sources.append_table import AppendTable
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from feedgauge.streaming import runner
 from feedgauge.streaming.distinct import RunningCounts
 
 CLOSED_BUCKETS = schema(ts=TIMESTAMP, users=LONG, views=LONG, likes=LONG, ctr=DOUBLE)
-READING_HISTORY = schema(metric=STRING, ts=TIMESTAMP, value=DOUBLE, day=DATE)
+READING_HISTORY = schema(day=DATE, metric=STRING, ts=TIMESTAMP, value=DOUBLE)
 
 
 def start_feed_metrics(
@@ -55,10 +56,13 @@ def start_feed_metrics(
 def counted_rows(feed: DataFrame, width: timedelta, grace: timedelta) -> DataFrame:
     """The rows of known users that arrived on time.
 
-    Lateness is decided by ``loaded_at``, so how the stream is cut into batches can't change the
-    result, and a clock that runs ahead can't close buckets early.
+    Lateness is decided by ``loaded_at``, so a clock that runs ahead can't close buckets early, and
+    batches in load order all give the same result. ``runner.finish`` raises an error if another
+    order costs any of these rows.
     """
-    return with_user(feed).where(events.arrived_on_time(width, grace))
+    on_time = with_user(feed).where(events.arrived_on_time(width, grace))
+    counted = on_time.select("time", "user_id", "action")
+    return runner.expect_in_order(counted, shifted(bucket_start("time", width), width))
 
 
 def closed_buckets(rows: DataFrame, width: timedelta, grace: timedelta) -> DataFrame:
@@ -96,24 +100,20 @@ def start_closed_buckets(
     return runner.start(feed.sparkSession, writer, "closed-buckets", path, every)
 
 
-def reading_history_table(spark: SparkSession, path: str) -> DayTable:
-    """The table of one value per series and bucket."""
-    return DayTable(spark, path, READING_HISTORY, "day")
+def reading_history_table(spark: SparkSession, path: str) -> AppendTable:
+    """The table of one value per series and bucket: the greatest that was stored."""
+    return AppendTable(spark, path, READING_HISTORY, {"value": "max"})
 
 
 def start_reading_history(
     readings: DataFrame,
-    history: DayTable,
+    history: AppendTable,
     every: timedelta | None = None,
     width: timedelta = QUARTER_HOUR,
 ) -> StreamingQuery:
     """Keep each series' greatest finite reading per bucket in a table, however late it comes."""
 
-    def keep_greatest(matched: DataFrame) -> DataFrame:
-        return matched.withColumn("value", F.greatest("value", "stored.value"))
-
     def store(batch: DataFrame, load_id: str) -> None:
-        points = with_day(reading_points(batch, width))
-        history.upsert(points, ["day", "metric", "ts"], keep_greatest, load_id)
+        history.append(with_day(reading_points(batch, width)), load_id)
 
     return runner.start_batches(readings, store, "reading-history", history.path, every)

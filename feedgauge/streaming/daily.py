@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedgauge.functions.events import count_likes, count_views, is_like, is_view
 from feedgauge.functions.times import utc_date
 from feedgauge.operators import audience, segments
+from feedgauge.operators.joins import join_on_values
 from feedgauge.operators.logs import FEED, MESSAGES, both_logs, with_user
-from feedgauge.plans.running_totals import added_to_stored, first_seen_table, upsert_first_seen
-from feedgauge.sources.day_table import DayTable
+from feedgauge.plans.running_totals import added_to_stored
+from feedgauge.session import cached
+from feedgauge.sources.append_table import AppendTable
+from feedgauge.sources.day_table import DayTable, distinct_days
 from feedgauge.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, schema
 from feedgauge.streaming import runner
 from feedgauge.streaming.distinct import RunningCounts
@@ -44,6 +48,32 @@ _ACTIVITY = schema(
     likes=LONG,
     messages=LONG,
 )
+_MOVES = schema(user_id=LONG, source=STRING, first_day=DATE)
+
+
+def _summary_changes(activity: AppendTable, added: DataFrame, days: set[date]) -> DataFrame:
+    """What the ``added`` counts change in the summary: their users' share of it, after less before.
+
+    A message concerns both of its ends, so its count is looked up under each.
+    """
+    ends = F.explode(F.array_distinct(F.array("user_id", F.coalesce("receiver_id", "user_id"))))
+    concerned = added.select("event_date", ends.alias("concerns")).distinct()
+    stored = activity.read_unmerged().where(F.col("event_date").isin(days))
+    stored = stored.withColumn("concerns", ends).join(concerned, concerned.columns, "left_semi")
+    before = activity.merge(stored).drop("concerns").distinct()
+    signed = before.withColumn("sign", F.explode(F.lit([-1, 1])))
+    versions = activity.merge(signed.unionByName(added.withColumn("sign", F.lit(1))))
+    message_days = segments.user_message_days(versions.where(F.col("log") == MESSAGES), ["sign"])
+    return (
+        segments.sum_by_segment(versions.where(F.col("log") == FEED), message_days, ["sign"])
+        .groupBy(*segments.SUMMARY_KEY)
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in segments.MEASURES))
+    )
+
+
+def _sums_beside(table: DayTable, name: str, columns: StructType, *summed: str) -> AppendTable:
+    path = f"{table.path}/_state/{name}"
+    return AppendTable(table.spark, path, columns, dict.fromkeys(summed, "sum"))
 
 
 def start_segment_summary(
@@ -51,25 +81,23 @@ def start_segment_summary(
 ) -> StreamingQuery:
     """Keep the segment summary current, rewriting only the days that get new rows.
 
-    A user's messages count in segments that the feed may reveal only later. So each batch is
-    added to per-user counts, stored beside the summary, and its days are summed from those. Days
+    A user's messages count in segments that the feed may reveal only later. So each batch's
+    per-user counts are appended beside the summary, and only its own users are summed again. Days
     that are over cost nothing but their files.
     """
-    activity = DayTable(table.spark, f"{table.path}/_state/activity", _ACTIVITY, "event_date")
-    is_message = F.col("log") == MESSAGES
-
-    def add(matched: DataFrame) -> DataFrame:
-        return matched.withColumns(added_to_stored("views", "likes", "messages"))
+    activity = _sums_beside(table, "activity", _ACTIVITY, "views", "likes", "messages")
+    summary = _sums_beside(table, "summary", table.schema, *segments.MEASURES)
 
     def store(batch: DataFrame, load_id: str) -> None:
         counts = batch.groupBy(*_ACTIVITY_KEY).agg(
-            count_views(), count_likes(), F.count_if(is_message).alias("messages")
+            count_views(), count_likes(), F.count_if(F.col("log") == MESSAGES).alias("messages")
         )
-        days = activity.upsert(counts, _ACTIVITY_KEY, add, load_id)
-        stored = activity.read(days)
-        feed_days = stored.where(F.col("log") == FEED)
-        message_days = segments.user_message_days(stored.where(is_message))
-        table.replace_days(segments.sum_by_segment(feed_days, message_days))
+        with cached(counts):
+            days = distinct_days(counts, "event_date")
+            # The changes go first: they must be measured against the activity without this batch.
+            summary.append(_summary_changes(activity, counts, days), load_id)
+            activity.append(counts, load_id)
+        table.replace_days(summary.read().where(F.col("event_date").isin(days)))
 
     rows = with_user(both_logs(feed, messages)).withColumn("event_date", utc_date("time"))
     return runner.start_batches(rows, store, "segment-summary", table.path, every)
@@ -80,22 +108,57 @@ def new_users_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, NEW_USERS, "day", small_days=True)
 
 
+def _first_days(feed: DataFrame) -> DataFrame:
+    """A batch's users: their ``first_day``, if it has just ``changed``, and its initial value."""
+    batch = F.current_timestamp()
+    visits = with_user(feed).withColumns({"day": utc_date("time"), "batch": batch})
+    users = visits.groupBy("user_id", "source").agg(
+        F.min(F.struct("day", "batch")).alias("earliest"),
+        F.min(F.struct("batch", "day")).alias("initial"),
+    )
+    return users.select(
+        "user_id",
+        "source",
+        F.col("earliest.day").alias("first_day"),
+        F.col("initial.day").alias("initial_day"),
+        (F.col("earliest.batch") == batch).alias("changed"),
+    )
+
+
 def start_new_users(
     feed: DataFrame, table: DayTable, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the counts of new users current, and beside them a table of everyone seen so far.
+    """Keep the counts of new users current. The stream's state remembers everyone seen so far.
 
-    A late row with an earlier time moves its user to that day; both days are then recounted.
+    A late row with an earlier time moves its user to that day. Such moves are stored beside the
+    counts, in case the user has to be moved again.
     """
-    first_seen = first_seen_table(table.spark, f"{table.path}/_state/first_seen")
-
-    def store(batch: DataFrame, load_id: str) -> None:
-        days = upsert_first_seen(batch, first_seen, load_id)
-        counts = audience.count_by_first_day(first_seen.read(days), "users", ["source"])
-        table.replace_days(counts, days)
-
-    rows = feed.select("user_id", "source", "time")
-    return runner.start_batches(rows, store, "new-users", table.path, every)
+    counts = _sums_beside(table, "counts", NEW_USERS, "users")
+    moves = AppendTable(table.spark, f"{table.path}/_state/moves", _MOVES, {"first_day": "min"})
+
+    def count_on(users: DataFrame, day: Column, change: int) -> DataFrame:
+        return users.select(day.alias("day"), "source", F.lit(change).alias("users"))
+
+    def store(users: DataFrame, load_id: str) -> None:
+        changed = users.where("changed")
+        days = distinct_days(changed, "first_day", "initial_day")
+        if not days:
+            return
+        changes = count_on(changed, F.col("first_day"), 1)
+        moved = changed.where("first_day < initial_day")
+        if any_moved := not moved.isEmpty():
+            before = moves.read().withColumnRenamed("first_day", "moved_to")
+            leaving = join_on_values(moved, before, ["user_id", "source"], "left")
+            changes = changes.union(count_on(leaving, F.coalesce("moved_to", "initial_day"), -1))
+        counts.append(counts.merge(changes), load_id)
+        if any_moved:
+            moves.append(moved, load_id)
+        # Any day that a user has left lies between their first day and their initial one.
+        with cached(counts.read().where(F.col("day").between(min(days), max(days)))) as current:
+            table.replace_days(current.where("users > 0"), distinct_days(current, "day"))
+
+    users = _first_days(feed)
+    return runner.start_aggregate(users, "update", store, "first-days", table.path, every)
 
 
 def engagement_table(spark: SparkSession, path: str) -> DayTable:

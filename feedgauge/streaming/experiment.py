@@ -4,61 +4,86 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType
 
-from feedgauge.functions.events import count_likes, count_views
+from feedgauge.functions.events import is_like, is_view
 from feedgauge.functions.ratios import ctr
-from feedgauge.functions.times import utc_date
-from feedgauge.operators.experiments import Experiment, arm_totals, experiment_rows
-from feedgauge.plans.running_totals import added_to_stored
-from feedgauge.sources.day_table import DayTable
-from feedgauge.sources.parquet import read_all_files, replace_table
-from feedgauge.sources.schemas import DATE, DOUBLE, INT, LONG, schema
+from feedgauge.operators.experiments import Experiment, experiment_rows
+from feedgauge.session import cached
+from feedgauge.sources.append_table import AppendTable
+from feedgauge.sources.schemas import INT, LONG, schema
 from feedgauge.streaming import runner
 
-USER_COUNTS = schema(
-    exp_group=INT, user_id=LONG, likes=LONG, views=LONG, ctr=DOUBLE, first_day=DATE
-)
-ARM_TOTALS = schema(
-    exp_group=INT,
-    users=LONG,
-    users_with_ctr=LONG,
-    likes=LONG,
-    views=LONG,
-    pooled_ctr=DOUBLE,
-    mean_ctr=DOUBLE,
-)
-
-
-def user_counts_table(spark: SparkSession, folder: str) -> DayTable:
+_COUNTS = ("actions", "likes", "views")
+# Rates are summed as decimals, so taking back a user's old rate leaves no rounding error behind.
+_RATE = DecimalType(36, 18)
+_ARM_SUMS = dict(users=LONG, users_with_ctr=LONG, likes=LONG, views=LONG, summed_ctr=_RATE)
+
+
+def _user_counts(spark: SparkSession, folder: str) -> AppendTable:
+    columns = schema(exp_group=INT, user_id=LONG, likes=LONG, views=LONG)
+    return AppendTable(spark, f"{folder}/users", columns, {"likes": "sum", "views": "sum"})
+
+
+def _arm_sums(spark: SparkSession, folder: str) -> AppendTable:
+    columns = schema(exp_group=INT, **_ARM_SUMS)
+    return AppendTable(spark, f"{folder}/arms", columns, dict.fromkeys(_ARM_SUMS, "sum"))
+
+
+def read_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's counts so far, which every experiment operator accepts as its users."""
-    return DayTable(spark, f"{folder}/users", USER_COUNTS, "first_day")
+    return _user_counts(spark, folder).read().withColumn("ctr", ctr())
 
 
 def read_arm_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each arm's size and CTR as of the latest batch."""
-    return read_all_files(spark, f"{folder}/arms", ARM_TOTALS)
+    mean_ctr = F.try_divide(F.col("summed_ctr").cast("double"), "users_with_ctr")
+    sums = _arm_sums(spark, folder).read()
+    return sums.withColumns({"pooled_ctr": ctr(), "mean_ctr": mean_ctr}).drop("summed_ctr")
+
+
+def _share_of_arm(actions: Column, likes: Column, views: Column) -> list[Column]:
+    """What a user with these counts adds to each of ``_ARM_SUMS``."""
+    rate = F.coalesce(F.try_divide(likes, views), F.lit(0)).cast(_RATE)
+    return [(actions > 0).cast("long"), (views > 0).cast("long"), likes, views, rate]
+
+
+def _arm_changes(users: DataFrame) -> DataFrame:
+    after = _share_of_arm(*(F.col(f"total_{name}") for name in _COUNTS))
+    before = _share_of_arm(*(F.col(f"total_{name}") - F.col(name) for name in _COUNTS))
+    changes = (F.sum(new - old).alias(name) for name, new, old in zip(_ARM_SUMS, after, before))
+    return users.groupBy("exp_group").agg(*changes)
 
 
 def start_experiment_ctr(
     feed: DataFrame, experiment: Experiment, folder: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep per-user counts and per-arm figures current in ``folder``, counting each batch once."""
-    users = user_counts_table(feed.sparkSession, folder)
+    """Keep per-user counts and per-arm figures current in ``folder``, counting each batch once.
 
-    def merge(matched: DataFrame) -> DataFrame:
-        first_day = F.least("first_day", "stored.first_day")
-        totals = matched.withColumns({**added_to_stored("likes", "views"), "first_day": first_day})
-        return totals.withColumn("ctr", ctr())
+    The stream's state gives the totals of the users in a batch. Less the batch's own counts, those
+    are their totals before it, so the arms are corrected without reading anything that is stored.
+    """
+    spark, is_total = feed.sparkSession, F.col("is_total")
 
     def store(batch: DataFrame, load_id: str) -> None:
         counts = batch.groupBy("exp_group", "user_id").agg(
-            count_likes(), count_views(), utc_date(F.min("time")).alias("first_day")
+            *(F.sum(F.when(~is_total, F.col(name))).alias(name) for name in _COUNTS),
+            *(F.sum(F.when(is_total, F.col(name))).alias(f"total_{name}") for name in _COUNTS),
         )
-        users.upsert(counts, ["exp_group", "user_id"], merge, load_id)
-        replace_table(arm_totals(users.read()), f"{folder}/arms")
+        with cached(counts) as users:
+            _user_counts(spark, folder).append(users, load_id)
+            _arm_sums(spark, folder).append(_arm_changes(users), load_id)
 
-    rows = experiment_rows(feed, experiment).select("exp_group", "user_id", "action", "time")
-    return runner.start_batches(rows, store, "experiment-ctr", folder, every)
+    rows = experiment_rows(feed, experiment).select(
+        "exp_group",
+        "user_id",
+        F.lit(1).alias("actions"),
+        F.when(is_like(), 1).otherwise(0).alias("likes"),
+        F.when(is_view(), 1).otherwise(0).alias("views"),
+    )
+    totals = rows.groupBy("exp_group", "user_id").agg(*(F.sum(n).alias(n) for n in _COUNTS))
+    rows, totals = rows.withColumn("is_total", F.lit(False)), totals.select("*", F.lit(True))
+    return runner.start_aggregate(rows.union(totals), "update", store, "experiment", folder, every)

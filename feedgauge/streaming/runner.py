@@ -1,12 +1,14 @@
-"""Starting a streaming query that hands each micro-batch to a batch write."""
+"""Starting a streaming query that hands each micro-batch to a batch write, and awaiting it."""
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgauge.session import cached, default_settings
@@ -24,6 +26,11 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
+_EARLIEST_CLOSE = "earliest_close"
+
+
+class RowsOutOfOrder(RuntimeError):
+    """Rows that should have counted were read after their bucket had been closed."""
 
 
 def start(
@@ -68,3 +75,31 @@ def start_aggregate(
 
     writer = totals.writeStream.outputMode(output_mode).foreachBatch(read_and_store)
     return start(totals.sparkSession, writer, name, folder, every)
+
+
+def expect_in_order(rows: DataFrame, bucket_end: Column) -> DataFrame:
+    """Mark rows that must all count, so that ``finish`` can tell if the watermark dropped any."""
+    return rows.observe(_EARLIEST_CLOSE, F.min(F.unix_seconds(bucket_end)).alias("second"))
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query to end. It is stopped with an error if it drops a row that had to count."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(timeout=10)
+        for batch in (json.loads(progress.json) for progress in query.recentProgress):
+            if _dropped_expected_rows(batch):
+                query.stop()
+                raise RowsOutOfOrder(
+                    f"batch {batch['batchId']} had on-time rows for buckets that were already "
+                    "closed, which are now too low: the files' dates don't follow loaded_at. "
+                    "Repair the history or start afresh, and read such a backlog in one batch"
+                )
+
+
+def _dropped_expected_rows(batch: dict) -> bool:
+    closes = batch.get("observedMetrics", {}).get(_EARLIEST_CLOSE, {}).get("second")
+    dropped = any(step["numRowsDroppedByWatermark"] for step in batch["stateOperators"])
+    if closes is None or not dropped:
+        return False
+    return closes <= datetime.fromisoformat(batch["eventTime"]["watermark"]).timestamp()

@@ -1,5 +1,6 @@
 """Each stream is fed in several batches, stopped, made to replay a batch, and held to SQL."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,16 +14,18 @@ from feedgauge.plans.ingest import ExportStore
 from feedgauge.plans.monitoring import check_feed
 from feedgauge.plans.segment_summary import summary_table
 from feedgauge.queries import streams_sql
+from feedgauge.queries.experiments_sql import EXPERIMENT_USER_CTR
 from feedgauge.queries.snapshot import RANKING_TEST, TABLES, TODAY
 from feedgauge.sources.exports import watch_exports
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.parquet import read_stream, read_table
 from feedgauge.streaming import alerts, buckets, daily, experiment, intake
+from feedgauge.streaming.runner import RowsOutOfOrder, finish
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rows import MAY_17, MAY_18, action, at, deliver, feed_of, message
 from tests.traffic import START, traffic
 
-FEED, MESSAGES = "feed_actions", "message_actions"
+FEED, MESSAGES, READINGS = "feed_actions", "message_actions", "metric_readings"
 
 
 class Arrivals:
@@ -49,7 +52,7 @@ class Arrivals:
                     self.deliver(table, rows)
             forget_last_commit(output)
             query = start(*map(self.stream, parts))
-            query.awaitTermination()
+            finish(query)
         return query
 
     def run_shuffled(self, start, output, *tables):
@@ -71,6 +74,10 @@ def forget_last_commit(output):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def backdate(path, days):
+    os.utime(path, (os.path.getmtime(path) - days * 86_400,) * 2)
+
+
 @pytest.fixture
 def arrivals(spark, folder, snapshot):
     return Arrivals(spark, f"{folder}/in", snapshot)
@@ -206,6 +213,7 @@ def test_experiment_ctr(spark, arrivals, output, snapshot):
     )
     totals = experiment.read_arm_totals(spark, output)
     assert_matches_sql(totals, streams_sql.STREAM_EXPERIMENT_CTR, snapshot)
+    assert_matches_sql(experiment.read_user_counts(spark, output), EXPERIMENT_USER_CTR, snapshot)
 
 
 def test_a_polling_outbox_keeps_the_first_request_to_arrive(spark, arrivals, output):
@@ -222,15 +230,82 @@ def test_a_polling_outbox_keeps_the_first_request_to_arrive(spark, arrivals, out
     assert_rows(outbox.notices(), [first, other])
 
 
-def test_each_export_file_is_loaded_once(spark, tmp_path, output):
+def test_each_export_file_is_loaded_once_whatever_its_date(spark, tmp_path, output):
     good = "1\t2\tview\t2022-05-18 07:05:00\t0\t20\tiOS\tads\t1\n"
     watched, store = tmp_path / "exports", ExportStore(spark, output)
     watched.mkdir()
     # The second file's cut-off line is made up for the test.
-    for name, text in {"a.tsv": good * 2 + "\n", "b +1%.tsv": good + "1\t2\tvi"}.items():
+    files = [("a.tsv", good * 2 + "\n", 0), ("b +1%.tsv", good + "1\t2\tvi", 30)]
+    for name, text, days_old in files:
         (watched / name).write_text(text)
+        backdate(watched / name, days_old)
         forget_last_commit(output)
         intake.start_export_ingest(watch_exports(spark, str(watched)), store).awaitTermination()
     assert_rows(store.file_counts(), [("a.tsv", 2, 1, 0), ("b +1%.tsv", 1, 0, 1)])
     assert_rows(store.read("quarantine"), [("b +1%.tsv", "1\t2\tvi", "bad_shape")])
     assert store.read("actions").count() == 3
+
+
+def test_a_file_dated_a_month_back_is_read_after_a_restart(spark, arrivals, output):
+    history = buckets.reading_history_table(spark, output)
+    for number, metric in enumerate("ab"):
+        arrivals.deliver(READINGS, [(metric, at("2022-05-18"), 1.0)])
+        backdate(f"{arrivals.folder}/{READINGS}/part-{number:04}.parquet", days=30 * number)
+        finish(buckets.start_reading_history(arrivals.stream(READINGS), history))
+    assert_rows(history.read().select("metric"), [("a",), ("b",)])
+
+
+@pytest.mark.parametrize("job", ["closed buckets", "alerts"])
+def test_overlapping_files_in_separate_batches_are_an_error(spark, arrivals, folder, output, job):
+    for writer in range(3):
+        arrivals.deliver(FEED, traffic(8)[writer::3])
+    if job == "alerts":
+        targets = feed_history_table(spark, output), Outbox(spark, f"{folder}/outbox")
+        query = alerts.start_feed_alerts(arrivals.stream(FEED), START + timedelta(days=1), *targets)
+    else:
+        query = buckets.start_closed_buckets(arrivals.stream(FEED), output)
+    with pytest.raises(RowsOutOfOrder, match="already closed"):
+        finish(query)
+
+
+def test_a_restarted_outbox_stores_no_key_twice_and_changes_no_notice(spark, arrivals, output):
+    # Chat notices made up for the test.
+    firsts = [(key, "ops", at("2022-05-18"), "first") for key in "abc"]
+    retries = [(key, "ops", at("2022-05-17"), "retried") for key in "ab"]
+    files = [firsts[:1], [retries[0], firsts[1]], [*retries, firsts[2]]]
+    outbox = Outbox(spark, output)
+    arrivals.run(lambda rows: intake.start_outbox(rows, outbox), output, {"notice_queue": files})
+    assert_rows(outbox.notices(), firsts)
+
+
+def test_a_user_who_is_moved_twice_is_new_only_once(spark, arrivals, output):
+    table = daily.new_users_table(spark, output)
+    files = [[action(1, "view", f"2022-05-{day}")] for day in (19, 18, 17, 18)]
+    arrivals.run(lambda feed: daily.start_new_users(feed, table), output, {FEED: files})
+    assert_rows(table.read(), [(MAY_17, "ads", 1)])
+
+
+@pytest.mark.parametrize("job", ["summary", "readings", "experiment", "new users"])
+def test_a_small_batch_writes_few_rows_however_large_the_table(spark, arrivals, output, job):
+    start = {
+        "summary": lambda: daily.start_segment_summary(
+            arrivals.stream(FEED), arrivals.stream(MESSAGES), summary_table(spark, output)
+        ),
+        "readings": lambda: buckets.start_reading_history(
+            arrivals.stream(READINGS), buckets.reading_history_table(spark, output)
+        ),
+        "experiment": lambda: experiment.start_experiment_ctr(
+            arrivals.stream(FEED), RANKING_TEST, output
+        ),
+        "new users": lambda: daily.start_new_users(
+            arrivals.stream(FEED), daily.new_users_table(spark, output)
+        ),
+    }[job]
+    for users in range(3000), [1, 2, 5000]:
+        before = set(Path(output).rglob("*.parquet"))
+        arrivals.deliver(FEED, [action(user, "view", "2022-04-05") for user in users])
+        arrivals.deliver(MESSAGES, [message(user, 1, "2022-04-05") for user in users])
+        arrivals.deliver(READINGS, [(str(user), at("2022-04-05"), 1.0) for user in users])
+        finish(start())
+    written = set(Path(output).rglob("*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= 10
