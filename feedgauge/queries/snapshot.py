@@ -26,6 +26,8 @@ TABLES = {
     "feed_export_lines": schemas.EXPORT_LINES,
     "metric_readings": schemas.METRIC_READINGS,
     "experiments": schemas.EXPERIMENTS,
+    "experiment_plans": schemas.EXPERIMENT_PLANS,
+    "known_incidents": schemas.KNOWN_INCIDENTS,
     "stored_summary": schemas.SEGMENT_SUMMARY,
     "stored_outbox": schemas.NOTICES,
     "notice_queue": schemas.NOTICES,

@@ -58,6 +58,14 @@ EXPERIMENTS = schema(
     treatment_group=INT,
 )
 
+# The fraction of all users that is meant for each arm.
+EXPERIMENT_PLANS = schema(experiment_id=LONG, control_share=DOUBLE, treatment_share=DOUBLE)
+
+# ``origin`` is where the metric comes from. A null ``ended_at`` means that the fault still lasts.
+KNOWN_INCIDENTS = schema(
+    incident_id=LONG, origin=STRING, metric=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP
+)
+
 SEGMENT_SUMMARY = schema(
     event_date=DATE,
     gender=STRING,

@@ -81,12 +81,18 @@ def write_odd_snapshot(folder: str) -> None:
         ],
     }
     repeated = {name: rows + draw.sample(rows, len(rows) // 10) for name, rows in tables.items()}
+    shares, metrics = [0.1, 0.25, 1.0] * 3 + [None, 0.0, 20.0], ["noisy/420", "views", " views"]
     keyed = {
         "feed_export_lines": [(n, f"{n % 3}.tsv", _export_line(draw)) for n in range(300)],
         "experiments": [
             (n, None, *draw.choices(april, k=2), *draw.choices([0, 1, 2, 9, None], k=2))
             for n in range(40)
         ],
+        "experiment_plans": [(n, *draw.choices(shares, k=2)) for n in range(5, 45)],
+        "known_incidents": [
+            (n, draw.choice(["readings", "feed", "other"]), draw.choice(metrics), *_times(draw))
+            for n in range(60)
+        ],
         "stored_outbox": [(key, "ops", RUN_TIME, "stored") for key in ("a", "", "z")],
     }
     for name, rows in {**repeated, **keyed}.items():
