@@ -1,8 +1,10 @@
+from contextlib import closing
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedgauge.operators import logs, quality
 from feedgauge.periods import Buckets, Days
@@ -10,7 +12,7 @@ from feedgauge.plans import ingest, running_totals
 from feedgauge.sources import exports
 from feedgauge.sources.databases import ExternalDatabase, UnknownDatabase, query_catalog
 from feedgauge.sources.outbox import Outbox
-from feedgauge.sources.parquet import SchemaMismatch, read_table
+from feedgauge.sources.parquet import SchemaMismatch, read_checked, read_table
 from feedgauge.sources.schemas import EXPORT_LINES, FEED_ACTIONS, MESSAGE_ACTIONS, NOTICES
 from tests.compare import assert_rows
 from tests.rows import (
@@ -119,6 +121,42 @@ def test_a_faulty_log_is_refused_before_anything_is_written(spark, folder, chang
     assert not Path(folder, "archive").exists()
 
 
+@pytest.mark.parametrize(
+    ("receiver", "complaint"),
+    [("", "receiver_id should be bigint but is missing"), (", receiver_id int", "disagree")],
+)
+def test_a_fault_in_only_the_last_file_is_refused_too(spark, folder, receiver, complaint):
+    deliver(f"{folder}/feed", TWO_DAYS_OF_FEED, FEED_ACTIONS)
+    deliver(f"{folder}/messages", TWO_DAYS_OF_MESSAGES, MESSAGE_ACTIONS)
+    faulty = StructType.fromDDL(f"user_id long, time timestamp, loaded_at timestamp{receiver}")
+    row = 1, at("2022-05-18"), at("2022-05-18"), 2
+    deliver(f"{folder}/messages", [row[: len(faulty)]], faulty)
+    with pytest.raises(SchemaMismatch, match=complaint):
+        ingest.archive_logs(spark, f"{folder}/feed", f"{folder}/messages", f"{folder}/archive")
+    assert not Path(folder, "archive").exists()
+
+
+def test_nulls_and_far_out_values_are_not_taken_for_missing_columns(spark, folder):
+    rows = [message(-9223372036854775001, None, "9999-12-30")]
+    deliver(f"{folder}/a log", rows, MESSAGE_ACTIONS)
+    assert_rows(read_checked(spark, f"{folder}/a log", MESSAGE_ACTIONS), rows)
+
+
+def test_an_append_opens_no_older_notices_and_stores_no_empty_folder(spark, folder):
+    # Chat notices made up for the test, and made-up damage to the stored ones.
+    notices = [(key, "ops", at("2022-05-18"), "hello") for key in "abc"]
+    outbox = Outbox(spark, folder)
+    for count in (1, 2, 2):
+        outbox.add(frame(spark, notices[:count], NOTICES))
+    for path in Path(folder, "notices").rglob("*.parquet"):
+        path.write_text("damaged")
+    before = set(Path(folder, "notices").glob("append=*"))
+    outbox.add(frame(spark, notices, NOTICES))
+    (added,) = set(Path(folder, "notices").glob("append=*")) - before
+    assert len(before) == 2
+    assert_rows(spark.read.parquet(str(added)), notices[2:])
+
+
 def test_the_outbox_keeps_the_first_complete_request_for_a_key(spark, folder):
     # Chat notices made up for the test.
     early, late = at("2022-05-18 10:00"), at("2022-05-18 10:05")
@@ -189,6 +227,26 @@ def test_rows_come_back_from_an_external_database_unchanged(spark):
     assert_rows(database.table(spark, "texts", "n", low=0, high=4, tasks=4), rows * 2)
 
 
+def test_a_failed_replacement_leaves_the_database_as_it_was(spark):
+    database = ExternalDatabase("jdbc:derby:memory:days;create=true", {"numPartitions": "1"})
+    with closing(database.connect(spark)) as connection:
+        columns = '"day" DATE, "n" INTEGER CHECK ("n" > 0)'
+        connection.createStatement().executeUpdate(f"CREATE TABLE days ({columns})")
+
+    def replace(day, *numbers):
+        rows = frame(spark, [(day, n) for n in numbers], "day date, n int")
+        database.replace(rows, "days", "day", [day])
+
+    replace(MAY_17, 1, 1)
+    replace(MAY_18, 2)
+    with pytest.raises(Exception, match="constraint"):
+        replace(MAY_17, 5, -5)
+    replace(MAY_18)
+    assert_rows(database.query(spark, "SELECT * FROM days"), [(MAY_17, 1)] * 2)
+    tables = database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert_rows(tables, [("DAYS",)])
+
+
 def test_the_audit_counts_a_row_under_each_of_its_faults(spark):
     faulty = dict(post_id=None, os=None)
     feed = [
