@@ -14,6 +14,7 @@ PRIOR_CTR_RANGE = (0.0001, 0.9999)
 ALPHA_RANGE = (0.1, 10_000.0)
 
 _GOLDEN = (math.sqrt(5) - 1) / 2
+_STIRLING_FROM = 20
 
 
 def fit_ctr_prior(users: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def fit_ctr_prior(users: DataFrame) -> DataFrame:
 
     The likelihood depends only on how often each number of likes, of misses and of views occurs.
     Spark reduces the users to those three tallies, and the search runs on them. As k distinct
-    counts add up to about k²/2 or more, even a trillion views leave under 1.5 million per tally.
+    counts add up to about k²/2 or more, even a trillion views leave under 1.5 million per tally,
+    and the search makes a few hundred vectorised passes over them.
     """
     likes = F.least("likes", "views")
     counts = users.where(F.col("views") > 0).select(
@@ -49,17 +51,18 @@ def _fit_arm(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         for name, tally in rows.sort_values("count").groupby("tally")
     }
 
-    def mean_log_rising(tally: str, base: float) -> float:
+    def mean_log_rising(tally: str, base: float) -> np.ndarray:
+        """The users' mean of ln Γ(count + base) - ln Γ(base), with two derivatives by ``base``."""
         counts, shares = tallies[tally]
-        return shares @ np.fromiter(map(math.lgamma, counts + base), float) - math.lgamma(base)
+        return _log_gamma(counts + base) @ shares - _log_gamma(np.array([base]))[:, 0]
 
     def best_prior(alpha: float) -> tuple[float, float]:
-        fit, prior = _maximise(
-            lambda p: mean_log_rising("likes", alpha * p)
-            + mean_log_rising("misses", alpha - alpha * p),
-            *PRIOR_CTR_RANGE,
-        )
-        return fit - mean_log_rising("views", alpha), prior
+        def likelihood(prior: float) -> np.ndarray:
+            likes = mean_log_rising("likes", alpha * prior) * [1, alpha, alpha**2]
+            return likes + mean_log_rising("misses", alpha - alpha * prior) * [1, -alpha, alpha**2]
+
+        fit, prior = _newton(likelihood, *PRIOR_CTR_RANGE)
+        return fit - mean_log_rising("views", alpha)[0], prior
 
     # The likelihood is concave in the prior rate but not in alpha, whose peak a grid finds first.
     grid = np.geomspace(*ALPHA_RANGE, num=21)
@@ -70,8 +73,49 @@ def _fit_arm(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(*key, users, prior, alpha, log_likelihood)])
 
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Rows of ln Γ and its first two derivatives, by Stirling's series.
+
+    That needs large arguments, so the few small ones are raised by Γ(x + 1) = x Γ(x).
+    """
+    small = x < _STIRLING_FROM
+    z = x + _STIRLING_FROM * small
+    log, r = np.log(z), 1 / z
+    s = r * r
+    values = np.array(
+        [
+            (z - 0.5) * log - z + math.log(math.tau) / 2 + r * (1 / 12 - s * (1 / 360 - s / 1260)),
+            log - r / 2 - s * (1 / 12 - s * (1 / 120 - s / 252)),
+            r + s / 2 + r * s * (1 / 6 - s / 30),
+        ]
+    )
+    steps = x[small, None] + np.arange(_STIRLING_FROM)
+    values[:, small] -= np.sum([np.log(steps), 1 / steps, -1 / steps**2], axis=2)
+    return values
+
+
+def _newton(
+    function: Callable[[float], np.ndarray], low: float, high: float, steps: int = 50
+) -> tuple[float, float]:
+    """The peak of a concave function and where it lies, given its value and two derivatives.
+
+    A step that would leave the range known to hold the peak halves that range instead.
+    """
+    following = (low + high) / 2
+    for _ in range(steps):
+        point = following
+        value, slope, curvature = function(point)
+        low, high = (point, high) if slope > 0 else (low, point)
+        following = point - slope / curvature
+        if not low <= following <= high:
+            following = (low + high) / 2
+        if slope * (following - point) < 1e-10:
+            break
+    return value, point
+
+
 def _maximise(
-    function: Callable[[float], float], low: float, high: float, steps: int = 40
+    function: Callable[[float], float], low: float, high: float, steps: int = 30
 ) -> tuple[float, float]:
     """The peak of a single-peaked function and where it lies, by golden-section search.
 

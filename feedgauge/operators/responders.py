@@ -1,28 +1,27 @@
 """Predicting from their traits which treated users end up above the control arm's mean CTR.
 
-The model is a ridge regression of the label on indicators of the common trait values. Its normal
-equations are sums over users, so one aggregate yields them for every fold at once, and what is
-left to solve has one unknown per common value, however many users there are.
+The model is additive. It starts from the mean label in the user's decade of age, and each other
+trait then explains what is left. Every step is an aggregate joined back to the distinct
+combinations of traits, so any value can have an effect, however many there are and however rare.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.statistics import sample_mean
 from feedgauge.operators.experiments import TRAITS, Experiment
-from feedgauge.operators.traits import common_values, user_traits
+from feedgauge.operators.joins import join_on_values
+from feedgauge.operators.traits import user_traits
 from feedgauge.session import materialize
 
 FOLDS = 5
 
-# At most 200 values of each trait get a coefficient; rarer and unknown ones have no effect.
-MIN_VALUE_SHARE = 0.005
-
-# Each coefficient is pulled toward 0 as if this many more users had shown no effect.
-RIDGE_USERS = 5.0
+# A trait's effect is pulled toward 0 as if this many more users had shown none.
+SHRINKING_USERS = 10
 
 
 def responder_scores(feed: DataFrame, experiment: Experiment, folds: int = FOLDS) -> DataFrame:
@@ -30,7 +29,7 @@ def responder_scores(feed: DataFrame, experiment: Experiment, folds: int = FOLDS
 
     ``label`` is 1 if the user's CTR exceeds the control arm's mean; without that mean there are no
     rows. ``score`` is the chance of label 1 given gender, decade of age, operating system and
-    source, as learned from the other folds.
+    source, as learned from the other folds. With nobody to learn from it is 1/2.
     """
     users = materialize(user_traits(feed, experiment))
     arm = F.col("exp_group")
@@ -42,41 +41,51 @@ def responder_scores(feed: DataFrame, experiment: Experiment, folds: int = FOLDS
             "age": F.floor(F.col("age") / 10),
         }
     )
-    vocabulary = common_values(treated, TRAITS, MIN_VALUE_SHARE)
-    encoded = treated.withColumn("terms", _terms(vocabulary))
-    models = F.lit(_fit_folds(encoded, folds, len(vocabulary) + 1))
-    linear = F.aggregate("terms", F.lit(0.0), lambda total, i: total + models[F.col("fold")][i])
-    score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), linear))
-    return encoded.select("user_id", "fold", "label", score.alias("score"))
-
-
-def _terms(vocabulary: list[tuple[str, str]]) -> Column:
-    """The numbers of the coefficients that apply to a user; 0 is the intercept."""
-    indicators = (
-        F.when(F.col(trait).cast("string") == value, number)
-        for number, (trait, value) in enumerate(vocabulary, start=1)
+    cells = _with_effect(_training_cells(treated, folds), [], F.try_divide("missed", "users"))
+    cells = _with_effect(cells, ["age"], _decade_effect())
+    for trait in ("os", "source", "gender"):
+        cells = _with_effect(cells, [trait], _trait_effect())
+    score = F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")), 9)
+    scored = join_on_values(treated, cells, ["fold", *TRAITS])
+    return scored.select("user_id", "fold", "label", score.alias("score"))
+
+
+def _training_cells(treated: DataFrame, folds: int) -> DataFrame:
+    """Per fold and combination of traits: the other folds' ``users`` and their ``positives``."""
+    trains = F.col("own_fold") != F.col("fold")
+    return (
+        treated.withColumnRenamed("fold", "own_fold")
+        .withColumn("fold", F.explode(F.lit(list(range(folds)))))
+        .groupBy("fold", *TRAITS)
+        .agg(
+            F.count_if(trains).alias("users"),
+            F.count_if(trains & (F.col("label") == 1)).alias("positives"),
+        )
+        .withColumn("score", F.lit(0.5))
     )
-    return F.array_compact(F.array(F.lit(0), *indicators))
 
 
-def _fit_folds(encoded: DataFrame, folds: int, size: int) -> list[list[float]]:
-    """Each fold's coefficients, fitted to the users of the other folds."""
-    sums = (
-        encoded.withColumn("row", F.explode("terms"))
-        .withColumn("column", F.explode("terms"))
-        .groupBy("fold", "row", "column")
-        .agg(F.count("*"), F.sum("label"))
+def _with_effect(cells: DataFrame, traits: Sequence[str], effect: Column) -> DataFrame:
+    """Add to ``score`` an ``effect`` of the positives that it has ``missed`` in each group."""
+    keys = ["fold", *traits]
+    groups = cells.groupBy(*keys).agg(
+        F.sum("users").alias("users"),
+        F.sum("positives").alias("positives"),
+        F.sum(F.col("positives") - F.col("users") * F.col("score")).alias("missed"),
     )
-    users, positives = np.zeros((2, folds, size, size))
-    for fold, row, column, count, labels in sums.collect():
-        users[fold, row, column], positives[fold, row, column] = count, labels
-    # The intercept starts from one undecided user, so a fold with nobody to learn from scores 1/2.
-    prior_users = np.diag([1.0] + [RIDGE_USERS] * (size - 1))
-    prior_positives = np.array([0.5] + [0.0] * (size - 1))
-    return [
-        np.linalg.solve(
-            users.sum(axis=0) - users[fold] + prior_users,
-            (positives.sum(axis=0) - positives[fold]).diagonal() + prior_positives,
-        ).tolist()
-        for fold in range(folds)
-    ]
+    effects = groups.select(*keys, F.coalesce(effect, F.lit(0.0)).alias("effect"))
+    joined = join_on_values(cells, effects, keys)
+    return materialize(joined.withColumn("score", F.col("score") + F.col("effect")).drop("effect"))
+
+
+def _decade_effect() -> Column:
+    """Nearly all the way to a known decade's own mean: shrunk only as far as its labels vary."""
+    share = F.try_divide("positives", "users")
+    effect = F.try_divide("missed", F.col("users") + 8 * share * (1 - share))
+    return F.when(F.col("age").isNotNull(), effect)
+
+
+def _trait_effect() -> Column:
+    """Nothing within two standard errors of 0, so that values without an effect add no noise."""
+    trust = F.greatest(F.lit(0.0), 1 - F.try_divide("users", F.col("missed") ** 2))
+    return trust * F.col("missed") / (F.col("users") + SHRINKING_USERS)

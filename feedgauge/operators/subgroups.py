@@ -13,25 +13,23 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.ranks import quantiles
 from feedgauge.operators.significance import (
     SIGNIFICANCE_LEVEL,
     Arms,
     arm_moments,
-    mean_variances,
     welch_from_moments,
 )
-from feedgauge.operators.traits import EARLIER_COUNTS, common_values, feature_values
+from feedgauge.operators.traits import EARLIER_COUNTS, feature_values
 from feedgauge.session import materialize
 
 NUMERIC_FEATURES = ("age", "earlier_ctr", *EARLIER_COUNTS)
 CATEGORICAL_FEATURES = ("gender", "os", "source")
 
-# A rule can name a category that at least this share of the users have: at most 50 per feature.
-MIN_CATEGORY_SHARE = 0.02
+# Each arm's users, and the sums of their rates and of the rates' squares.
+_SUMS = ("n1", "total1", "squares1", "n2", "total2", "squares2")
 
 
 class Condition(NamedTuple):
@@ -87,18 +85,25 @@ def subgroup_rules(
     the measuring half: ``effect`` is the treated mean minus the control mean, and ``verdict`` is
     'helped', 'hurt' or 'unclear'. A split needs ``min_users`` of the choosing half in each arm on
     each side, and effects that lie ``min_z`` standard errors apart. That bar can be low, because
-    the measuring half doesn't bear out a split that came about by chance.
+    the measuring half doesn't bear out a split that came about by chance. Any category can be
+    split off, and numbers, which count to three significant digits, can be cut anywhere.
     """
-    users = materialize(profiles.withColumn("chooses", F.xxhash64(F.lit("rules"), "user_id") < 0))
-    choosing = users.where("chooses")
-    categories = common_values(users, categorical, MIN_CATEGORY_SHARE)
-    conditions = _thresholds(users, numeric) + [Condition(*category) for category in categories]
+    rounded = {name: _three_digits(name) for name in numeric}
+    chooses = F.xxhash64(F.lit("rules"), "user_id") < 0
+    users = materialize(profiles.withColumns({**rounded, "chooses": chooses}))
+    total, *known = users.agg(F.count("*"), *map(F.count, numeric)).first()
+    incomplete = {name for name, count in zip(numeric, known) if count < total}
     finished: list[Rule] = []
     growing: list[Rule] = [()]
     for _ in range(depth):
-        if not (growing and conditions):
+        if not growing:
             break
-        best = _best_splits(choosing, growing, conditions, arms, min_users, min_z)
+        choosing = users.where("chooses").withColumn("leaf", _leaf_number(growing))
+        splits = _splits(choosing.dropna(subset="leaf"), numeric, categorical, arms)
+        best = {
+            leaf: Condition(feature, value, complete=feature not in incomplete)
+            for leaf, feature, value in _best_splits(splits, min_users, min_z)
+        }
         finished += [rule for leaf, rule in enumerate(growing) if leaf not in best]
         growing = [
             (*growing[leaf], split._replace(holds=holds))
@@ -108,16 +113,9 @@ def subgroup_rules(
     return _measure(users, finished + growing, arms)
 
 
-def _thresholds(users: DataFrame, features: Sequence[str]) -> list[Condition]:
-    """Cuts at each numeric feature's deciles, to three digits."""
-    levels = {f"decile_{n}": n / 10 for n in range(1, 10)}
-    deciles = quantiles(feature_values(users, features, "double"), "value", levels, ["feature"])
-    total = users.count()
-    return [
-        Condition(feature, cut, complete=known == total)
-        for feature, known, *cuts in sorted(deciles.collect())
-        for cut in sorted({float(f"{cut:.3g}") for cut in cuts})
-    ]
+def _three_digits(name: str) -> Column:
+    number = F.col(name).cast("double")
+    return F.when(number.isNotNull(), F.format_string("%.2e", number).cast("double"))
 
 
 def _leaf_number(rules: Sequence[Rule]) -> Column:
@@ -126,36 +124,58 @@ def _leaf_number(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*(F.when(test, number) for number, test in enumerate(met)))
 
 
-def _best_splits(
-    users: DataFrame,
-    leaves: Sequence[Rule],
-    conditions: Sequence[Condition],
-    arms: Arms,
-    min_users: int,
-    min_z: float,
-) -> dict[int, Condition]:
-    """The condition across which the effect differs most, per leaf that has one, in one pass."""
-    answers = F.posexplode(F.array(*(condition.test for condition in conditions)))
-    trials = (
-        users.withColumn("leaf", _leaf_number(leaves))
-        .dropna(subset="leaf")
-        .select("leaf", "exp_group", "ctr", answers.alias("condition", "holds"))
-    )
-    effect = F.col("mean2") - F.col("mean1")
-    contrast = F.sum(F.when(F.col("holds"), effect).otherwise(-effect))
+def _splits(
+    users: DataFrame, numeric: Sequence[str], categorical: Sequence[str], arms: Arms
+) -> DataFrame:
+    """Every ``cut`` and ``category`` in every leaf, with the ``_SUMS`` of the users who meet it.
+
+    ``whole`` has the sums of the leaf. Users are summed per value first, and three digits leave a
+    numeric feature few enough values to order in one place.
+    """
+    rates = (F.when(F.col("exp_group") == arm, F.col("ctr")) for arm in arms)
+    powers = (F.coalesce(F.sum(rate**power), F.lit(0.0)) for rate in rates for power in range(3))
+    sums = [summed.alias(name) for name, summed in zip(_SUMS, powers)]
+
+    def per_value(features: Sequence[str], kind: str, name: str) -> DataFrame:
+        values = users.select("leaf", "exp_group", "ctr", feature_values(features, kind))
+        known = values.where("value IS NOT NULL").withColumnRenamed("value", name)
+        return known.groupBy("leaf", "feature", name).agg(*sums)
+
+    descending = Window.partitionBy("leaf", "feature").orderBy(F.desc("cut"))
+    above = {name: F.sum(name).over(descending) - F.col(name) for name in _SUMS}
+    cuts = per_value(numeric, "double", "cut").withColumns(above)
+    categories = per_value(categorical, "string", "category")
+    # One row for each of the few leaves.
+    leaves = F.broadcast(users.groupBy("leaf").agg(F.struct(*sums).alias("whole")))
+    return cuts.unionByName(categories, allowMissingColumns=True).join(leaves, "leaf")
+
+
+def _best_splits(splits: DataFrame, min_users: int, min_z: float) -> list[tuple]:
+    """The leaf, feature and value across which the effect differs most, per leaf that has one."""
+    inside = {name: F.col(name) for name in _SUMS}
+    outside = {name: F.col("whole")[name] - F.col(name) for name in _SUMS}
+    contrast = variance = F.lit(0.0)
+    for side, arm, sign in (inside, 2, 1), (inside, 1, -1), (outside, 2, -1), (outside, 1, 1):
+        n, total, squares = (side[f"{name}{arm}"] for name in ("n", "total", "squares"))
+        splits = splits.where(n >= min_users)
+        contrast += sign * F.try_divide(total, n)
+        variance += F.try_divide(squares - F.try_divide(total * total, n), n * (n - 1))
     # Conditions that cut at the same place must tie, whatever the order of summation.
-    z = F.round(F.try_divide(F.abs(contrast), F.sqrt(F.sum(sum(mean_variances())))), 9)
-    best = (
-        trials.groupBy("leaf", "condition", "holds")
-        .agg(*arm_moments("ctr", arms))
-        .where(F.least("n1", "n2") >= min_users)
-        .groupBy("leaf", "condition")
-        .agg(F.count("*").alias("sides"), z.alias("z"))
-        .where((F.col("sides") == 2) & (F.col("z") >= min_z))
+    z = F.round(F.abs(contrast) / F.sqrt(F.greatest(variance, F.lit(1e-12))), 6)
+    best = F.max(F.struct(z.alias("z"), "feature", "cut", "category")).alias("best")
+    # The best of many tries stands out by chance alone, so it is discounted.
+    merit = F.col("best.z") / (1 + F.log("tries") / 20)
+    winners = (
+        splits.groupBy("leaf", "feature")
+        .agg(best, F.count("*").alias("tries"))
+        .where(merit >= min_z)
         .groupBy("leaf")
-        .agg(F.max_by("condition", F.struct("z", "condition")))
+        .agg(F.max_by("best", F.struct(merit, "feature")))
     )
-    return {leaf: conditions[number] for leaf, number in sorted(best.collect())}
+    return [
+        (leaf, won.feature, won.cut if won.category is None else won.category)
+        for leaf, won in sorted(winners.collect())
+    ]
 
 
 def _measure(users: DataFrame, rules: Sequence[Rule], arms: Arms) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.events import count_likes, count_views
@@ -53,20 +53,8 @@ def user_profiles(feed: DataFrame, messages: DataFrame, experiment: Experiment)
     return readers.join(writing, "user_id", "left").fillna(0, EARLIER_COUNTS)
 
 
-def feature_values(users: DataFrame, features: Sequence[str], kind: str) -> DataFrame:
-    """One ``(feature, value)`` row per user and feature, with all values cast to one type."""
+def feature_values(features: Sequence[str], kind: str) -> Column:
+    """A generator of one ``(feature, value)`` row per feature, with all values cast to one type."""
     values = F.array(*(F.col(feature).cast(kind) for feature in features))
     pairs = F.map_from_arrays(F.lit(list(features)), values).cast(f"map<string,{kind}>")
-    return users.select(F.explode(pairs).alias("feature", "value"))
-
-
-def common_values(
-    users: DataFrame, features: Sequence[str], min_share: float
-) -> list[tuple[str, str]]:
-    """The known ``(feature, value)`` pairs, as text, that at least a share of the users have.
-
-    However many values free text holds, there are at most ``1 / min_share`` per feature.
-    """
-    counts = feature_values(users, features, "string").dropna().groupBy("feature", "value").count()
-    common = counts.where(F.col("count") >= min_share * users.count())
-    return sorted((feature, value) for feature, value, _ in common.collect())
+    return F.explode(pairs).alias("feature", "value")

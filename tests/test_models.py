@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from feedgauge.operators import mixtures, priors, responders, subgroups, traits
@@ -90,6 +91,19 @@ def test_the_prior_beats_a_grid_search_and_finds_planted_values(spark):
         assert reached > max(beta_binomial_fit(arms[arm], *point) for point in PRIOR_GRID) - 1e-5
 
 
+def test_the_prior_fit_holds_on_many_distinct_counts(spark):
+    random = np.random.default_rng(10)
+    views = np.arange(1, 100_001)
+    likes = random.binomial(views, random.beta(4, 16, len(views)))
+    users = spark.createDataFrame(pa.table({"likes": likes, "views": views}))
+    fit = priors.fit_ctr_prior(users.selectExpr("1 AS exp_group", "*")).first()
+    assert (fit.prior_ctr, fit.alpha) == pytest.approx((0.2, 20), rel=0.02)
+    counts = list(zip(likes.tolist(), views.tolist()))
+    reached = beta_binomial_fit(counts, fit.prior_ctr, fit.alpha)
+    assert fit.log_likelihood == pytest.approx(reached, abs=1e-6)
+    assert reached > beta_binomial_fit(counts, 0.2, 20) - 1e-6
+
+
 def responder_feed(spark, people):
     """A control user with a CTR of 1/2, and treated users with a CTR of 0 or 1."""
     rows = actions(0, 1, 2, "2022-05-18")
@@ -117,6 +131,14 @@ def test_scores_approach_the_planted_chances_and_ignore_their_own_fold(spark):
     assert np.array_equal(found.score == flipped.score, ids % 5 == 0)
 
 
+def test_rare_decades_are_learned_too(spark):
+    common = [(user, 25, "iOS", user % 2) for user in range(1, 4713)]
+    rare = [(5000 + n, 40 + n // 24 * 10, "iOS", n // 24 % 2) for n in range(12 * 24)]
+    found = responders.responder_scores(responder_feed(spark, common + rare), EXPERIMENT).toPandas()
+    by_decade = 0.25 * len(common) / len(found)
+    assert ((found.score - found.label) ** 2).mean() < by_decade + 0.001
+
+
 def test_scores_with_nothing_to_learn_from(spark):
     alone = responder_feed(spark, [(7, None, None, 1)])
     assert_rows(responders.responder_scores(alone, EXPERIMENT), [(7, 2, 1, 0.5)])
@@ -158,6 +180,25 @@ def test_rules_recover_planted_subgroups_and_their_effects(spark):
     assert rules.users.sum() == 4000
 
 
+def test_a_rare_category_and_a_thin_tail_get_rules_of_their_own(spark):
+    random, size = np.random.default_rng(11), 20_000
+    users = pd.DataFrame(
+        {
+            "user_id": np.arange(size),
+            "exp_group": random.integers(1, 3, size),
+            "age": random.integers(1, 101, size),
+            "os": random.choice(["iOS", "Android", "rare"], size, p=[0.491, 0.491, 0.018]),
+        }
+    )
+    effect = np.where(users.os == "rare", -0.25, 0.15 * (users.age > 97))
+    users["ctr"] = random.normal(0.4, 0.05, size) + effect * (users.exp_group == 2)
+    found = subgroups.subgroup_rules(spark.createDataFrame(users), (1, 2), ["age"], ["os"], min_z=3)
+    assert_rows(
+        found.where("abs(effect) > 0.05").select("rule", "verdict"),
+        [('os is "rare"', "hurt"), ('os is not "rare" and age > 97', "helped")],
+    )
+
+
 def test_traits_that_move_both_arms_alike_make_no_rule(spark):
     rules = find_rules(profiles(spark, lambda users: 0))
     assert list(zip(rules.rule, rules.users, rules.verdict)) == [("everyone", 4000, "unclear")]
