@@ -57,6 +57,8 @@ def _scales(values: DataFrame, value: str, chart: str, bins: int | Column | None
         ranges = quantiles(values, value, levels, [chart], weight="count")
         wanted = F.coalesce(F.lit(bins), _automatic_bins())
     count = F.when(F.col("start") < F.col("stop"), wanted).otherwise(1)
+    refusal = F.raise_error("the values are too spread out for automatic bins; give their number")
+    count = F.when(count > _LARGEST_INT, refusal).otherwise(count)
     return ranges.select(chart, "start", "stop", count.cast("int").alias("bins"))
 
 
@@ -67,7 +69,7 @@ def _automatic_bins() -> Column:
         (F.col("stop") - F.col("start")) * F.cbrt("n"),
         2 * (F.col("upper_quartile") - F.col("lower_quartile")),
     )
-    return F.least(F.greatest(sturges, F.ceil(freedman_diaconis)), F.lit(_LARGEST_INT))
+    return F.greatest(sturges, F.ceil(freedman_diaconis))
 
 
 def _with_empty_bins(counts: DataFrame, chart: str, series: str) -> DataFrame:

@@ -18,7 +18,8 @@ def cohort_retention(feed: DataFrame, days: Days) -> DataFrame:
     """How many of each day's new ``users`` of a source were in the feed ``days_later``.
 
     ``share`` is their part of the cohort. As in the daily report, a user counts separately under
-    each source. Only the given days count, both as first days and as later ones.
+    each source. Only the given days count, both as first days and as later ones, and a cohort
+    has a row for each of them from its first on, even if nobody came back.
     """
     visits = (
         with_user(feed.where(F.col("time") < days.end))
@@ -26,13 +27,19 @@ def cohort_retention(feed: DataFrame, days: Days) -> DataFrame:
         .distinct()
         .withColumn("first_day", F.min("day").over(Window.partitionBy("user_id", "source")))
     )
-    # Everyone is there on their first day, so that day's count is the cohort's size.
-    size = F.max("users").over(Window.partitionBy("first_day", "source"))
-    return (
+    cohorts = (
         visits.where(F.col("first_day") >= days.first)
         .groupBy("first_day", "source", F.datediff("day", "first_day").alias("days_later"))
-        .agg(F.count("*").alias("users"))
-        .withColumn("share", F.col("users") / size)
+        .count()
+        .groupBy("first_day", "source")
+        .agg(F.map_from_entries(F.collect_list(F.struct("days_later", "count"))).alias("present"))
+    )
+    every_day = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(days.last), "first_day")))
+    users = F.coalesce(F.try_element_at("present", "days_later"), F.lit(0))
+    # Everyone is there on their first day, so that day's count is the cohort's size.
+    share = users / F.col("present")[0]
+    return cohorts.withColumn("days_later", every_day).select(
+        "first_day", "source", "days_later", users.alias("users"), share.alias("share")
     )
 
 

@@ -150,11 +150,14 @@ NEW_USER_RETENTION = f"""
         SELECT source, min(day) AS first_day, unnest(list(DISTINCT day)) AS visit
         FROM {FEED} WHERE user_id IS NOT NULL GROUP BY user_id, source
     )
-    SELECT first_day, visits.source, CAST(visit - first_day AS INTEGER) AS days_later,
-           count(*) AS users, count(*) / max(cohorts.users) AS share
-    FROM visits JOIN ({new_users("day >= DATE '2022-03-14'")}) AS cohorts
-      ON cohorts.day = first_day AND cohorts.source IS NOT DISTINCT FROM visits.source
-    WHERE visit <= DATE '2022-04-19' GROUP BY ALL
+    SELECT cohorts.day AS first_day, cohorts.source,
+           CAST(days.day - cohorts.day AS INTEGER) AS days_later,
+           count(visit) AS users, count(visit) / max(cohorts.users) AS share
+    FROM ({new_users("day >= DATE '2022-03-14'")}) AS cohorts
+    JOIN {calendar("2022-03-14", "2022-04-19")} AS days ON days.day >= cohorts.day
+    LEFT JOIN visits ON visits.first_day = cohorts.day AND visit = days.day
+                    AND visits.source IS NOT DISTINCT FROM cohorts.source
+    GROUP BY ALL
 """
 
 WEEKLY_AUDIENCE_FLOW = f"""

@@ -97,7 +97,7 @@ def test_retention_follows_only_the_users_who_were_new_on_a_day(spark):
     feed = [action(user, "view", f"2022-05-{day:02}") for user in visits for day in visits[user]]
     assert_rows(
         retention.cohort_retention(feed_of(spark, feed), Days(MAY_17, MAY_19)).drop("source"),
-        [(MAY_17, 0, 2, 1.0), (MAY_17, 2, 1, 0.5), (MAY_19, 0, 1, 1.0)],
+        [(MAY_17, 0, 2, 1.0), (MAY_17, 1, 0, 0.0), (MAY_17, 2, 1, 0.5), (MAY_19, 0, 1, 1.0)],
     )
 
 

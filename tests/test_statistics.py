@@ -139,6 +139,12 @@ def test_automatic_bins_take_the_finer_of_two_rules(spark):
     assert_rows(histogram(rows, "x", "group", "exp_group"), expected)
 
 
+def test_more_automatic_bins_than_can_be_numbered_are_refused(spark):
+    rows = samples(spark, ([0.0, 1e-9, 2e-9, 3e-9, 4e-9, 1e6],))
+    with pytest.raises(Exception, match="too spread out"):
+        histogram(rows, "x", "group", "exp_group").collect()
+
+
 def test_estimated_percentiles_are_close_in_rank(spark):
     values = np.random.default_rng(3).exponential(size=50_000)
     found = ranks.estimate_percentiles(samples(spark, ([*values, None],)), "x", [10, 50, 90])
