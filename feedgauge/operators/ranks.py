@@ -29,7 +29,7 @@ def value_range(value: str) -> Column:
     return F.when(F.col(value) == 0, 0.0).otherwise(F.signum(value) * steps)
 
 
-def _positions(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def positions(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """To ``count`` rows of a value, add how many are ``below`` it, ``tied``, and in ``total``."""
     ranged = counts.withColumn("value_range", value_range(value))
     group = Window.partitionBy(*by)
@@ -63,7 +63,7 @@ def midranks(rows: DataFrame, value: str, unit: str, by: Sequence[str] = ()) ->
     salted = rows.where(F.col(value).isNotNull()).withColumn("salt", salt)
     keys = [*by, value, "salt"]
     midrank = F.col("below") + (F.col("tied") + 1) / 2
-    ranks = _positions(salted.groupBy(*keys).count(), value, by).select(
+    ranks = positions(salted.groupBy(*keys).count(), value, by).select(
         *keys, "tied", midrank.alias("midrank")
     )
     return join_on_values(salted, ranks, keys).drop("salt")
@@ -97,7 +97,7 @@ def quantiles(
         return interpolate(lower, upper, F.max(position))
 
     return (
-        _positions(counts, value, by)
+        positions(counts, value, by)
         .groupBy(*by)
         .agg(F.max("total").alias("n"), *(quantile(q).alias(name) for name, q in levels.items()))
     )

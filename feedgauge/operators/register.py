@@ -2,21 +2,44 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.events import count_likes, count_views
-from feedgauge.functions.ratios import ctr
-from feedgauge.functions.times import day_start, utc_date
+from feedgauge.functions.ratios import ctr, without_noise
+from feedgauge.functions.statistics import normal_two_sided
+from feedgauge.functions.times import utc_date
 from feedgauge.operators.experiments import summed_counts
-from feedgauge.operators.logs import with_user
-from feedgauge.operators.significance import scorecard
+from feedgauge.operators.logs import during, with_user
+from feedgauge.operators.significance import SIGNIFICANCE_LEVEL, scorecard
+from feedgauge.periods import DAY, Days
+from feedgauge.sources.day_table import distinct_days
 
 CONTROL, TREATMENT = ROLES = (1, 2)
 
-# A register with more arms than this, at some 50 bytes each, is joined by a salted shuffle.
-BROADCAST_ARMS = 100_000
-_JOIN_SALTS = 256
+# A register with more days of arms than this, at some 50 bytes each, is joined by a salted shuffle.
+BROADCAST_ARMS = 1_000_000
+_JOIN_SALTS = 64
+_FOREVER = date.max - DAY
+
+
+def _arm_days(feed: DataFrame, register: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed within the span of all experiments, and each arm on each day that has such rows."""
+    roles = F.create_map(F.lit(CONTROL), "control_group", F.lit(TREATMENT), "treatment_group")
+    end_date = F.least("end_date", F.lit(_FOREVER)).alias("end_date")
+    arms = register.select(
+        "experiment_id", "start_date", end_date, F.explode(roles).alias("role", "exp_group")
+    ).where("start_date <= end_date AND exp_group IS NOT NULL")
+    first, last = arms.agg(F.min("start_date"), F.max("end_date")).first()
+    rows = during(feed, Days(first, last)) if first else feed.limit(0)
+    # An archived log's days are known from its folders.
+    day = F.col("event_date") if "event_date" in rows.columns else utc_date("time")
+    rows = rows.withColumn("day", day)
+    days = F.lit(sorted(distinct_days(rows, "day"))).cast("array<date>")
+    running = F.filter(days, lambda each: each.between(F.col("start_date"), F.col("end_date")))
+    return rows, arms.select("experiment_id", "role", "exp_group", F.explode(running).alias("day"))
 
 
 def registered_user_ctr(
@@ -27,30 +50,17 @@ def registered_user_ctr(
     Experiments may overlap. One without an end is still running; one without a start has no
     rows. Actions are counted per user and day before they are handed to the experiments.
     """
-    roles = F.create_map(F.lit(CONTROL), "control_group", F.lit(TREATMENT), "treatment_group")
-    arms = register.select(
-        "experiment_id", "start_date", "end_date", F.explode(roles).alias("role", "exp_group")
-    ).dropna(subset=["start_date", "exp_group"])
-    day_after = F.when(F.bool_and(F.col("end_date").isNotNull()), F.date_add(F.max("end_date"), 1))
-    span = (F.unix_seconds(day_start(day)) for day in (F.min("start_date"), day_after))
-    size, start, end = arms.agg(F.count("*"), *span).first()
-
-    # As literals, the bounds of all experiments together reach the scan.
-    rows = with_user(feed).where(F.col("time") >= F.timestamp_seconds(F.lit(start)))
-    if end is not None:
-        rows = rows.where(F.col("time") < F.timestamp_seconds(F.lit(end)))
-    user_days = rows.groupBy("exp_group", "user_id", utc_date("time").alias("day")).agg(
-        count_likes(), count_views()
-    )
-    if size <= broadcast_arms:
-        offered = user_days.join(F.broadcast(arms), "exp_group")
+    rows, arm_days = _arm_days(feed, register)
+    key = ["exp_group", "day"]
+    user_days = with_user(rows).groupBy(*key, "user_id").agg(count_likes(), count_views())
+    if arm_days.count() <= broadcast_arms:
+        offered = user_days.join(F.broadcast(arm_days), key)
     else:
         salted = user_days.withColumn("salt", F.pmod(F.hash("user_id"), F.lit(_JOIN_SALTS)))
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1)))
-        offered = salted.join(arms.withColumn("salt", every_salt), ["exp_group", "salt"])
+        offered = salted.join(arm_days.withColumn("salt", every_salt), [*key, "salt"])
     return (
-        offered.where(F.col("day").between(F.col("start_date"), F.coalesce("end_date", "day")))
-        .groupBy("experiment_id", F.col("role").alias("exp_group"), "user_id")
+        offered.groupBy("experiment_id", F.col("role").alias("exp_group"), "user_id")
         .agg(*summed_counts())
         .withColumn("ctr", ctr())
     )
@@ -91,3 +101,27 @@ def assignment_audit(feed: DataFrame, register: DataFrame) -> DataFrame:
             share.alias("treatment_share"),
         )
     )
+
+
+def sample_ratio_check(
+    feed: DataFrame, register: DataFrame, plans: DataFrame, level: float = SIGNIFICANCE_LEVEL
+) -> DataFrame:
+    """Pearson's test of each experiment's arm sizes, ``n1`` and ``n2``, against its planned split.
+
+    A mismatch means that users weren't assigned as planned, which spoils every other test. Without
+    users, or without two shares above 0 and at most 1, the test's columns are null.
+    """
+    shares = F.col("control_share"), F.col("treatment_share")
+    first_is_usable, second_is_usable = ((share > 0) & (share <= 1) for share in shares)
+    sizes = F.col("control_users"), F.col("treatment_users")
+    expected = [sum(sizes) * share / sum(shares) for share in shares]
+    chi_square = sum(F.try_divide((n - due) ** 2, due) for n, due in zip(sizes, expected))
+    return (
+        assignment_audit(feed, register)
+        .select("experiment_id", *sizes)
+        .join(plans.where(first_is_usable & second_is_usable), "experiment_id", "left")
+        .select("experiment_id", *sizes, *expected, without_noise(chi_square, 1e-12))
+        .toDF("experiment_id", "n1", "n2", "expected1", "expected2", "chi_square")
+        .withColumn("p_value", normal_two_sided(F.sqrt("chi_square")))
+        .withColumn("is_mismatch", F.col("p_value") < level)
+    )

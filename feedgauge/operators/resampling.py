@@ -34,7 +34,7 @@ SEED = 42
 _DRAWING_TASKS = 64
 
 
-def _interchangeable(users: DataFrame, figures: list[str], seed: int) -> DataFrame:
+def interchangeable(users: DataFrame, figures: list[str], seed: int) -> DataFrame:
     """``(*figures, users, stream)``, where ``stream`` seeds the draws of those users."""
     stream = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *figures), 1)
     counted = users.groupBy(*figures).agg(F.count("*").alias("users")).withColumn("stream", stream)
@@ -62,7 +62,7 @@ def poisson_bootstrap(
             )
 
     return (
-        _interchangeable(users, ["exp_group", "likes", "views"], seed)
+        interchangeable(users, ["exp_group", "likes", "views"], seed)
         .mapInPandas(weighted_sums, "likes long, views long, exp_group int, replicate int")
         .groupBy("exp_group", "replicate")
         .agg(*summed_counts())
@@ -142,7 +142,7 @@ def random_split_tests(
 
     columns = ", ".join(f"{name} double" for name in sums)
     sides = (
-        _interchangeable(users.where(F.col(value).isNotNull()), [value], seed)
+        interchangeable(users.where(F.col(value).isNotNull()), [value], seed)
         .mapInPandas(side_sums, f"{columns}, side int, split int")
         .groupBy("split")
         .agg(*moments(1), *moments(2))

@@ -1,7 +1,8 @@
 """Two-sided tests of the difference between two arms, for any number of groups at once.
 
 Samples are rows with an ``exp_group`` and a value. Null values are skipped, but a group that has
-nothing else still gets its row. Results number the arms 1 and 2, in the order given.
+nothing else still gets its row. Results number the arms 1 and 2, in the order given. Where a
+``weight`` column is named, each row counts that many times.
 """
 
 from __future__ import annotations
@@ -39,6 +40,26 @@ def arm_moments(value: ColumnOrName, arms: Arms) -> list[Column]:
     return moments
 
 
+def _weighted_moments(value: str, weight: str, arms: Arms) -> list[Column]:
+    moments = []
+    for number, arm in enumerate(arms, start=1):
+        in_arm = F.when(F.col("exp_group") == arm, F.col(value).cast("double"))
+        n, total = _count_in_arm(value, arm, weight), F.sum(F.col(weight) * in_arm)
+        scatter = F.sum(F.col(weight) * in_arm * in_arm) - F.try_divide(total * total, n)
+        scatter = F.when(F.min(in_arm) < F.max(in_arm), F.greatest(scatter, F.lit(0))).otherwise(0)
+        moments += [
+            n.alias(f"n{number}"),
+            F.try_divide(total, n).alias(f"mean{number}"),
+            F.when(n > 1, scatter / (n - 1)).alias(f"variance{number}"),
+        ]
+    return moments
+
+
+def _count_in_arm(value: str, arm: int, weight: str | None) -> Column:
+    counts = (F.col("exp_group") == arm) & F.col(value).isNotNull()
+    return F.sum(F.when(counts, F.col(weight) if weight else 1).otherwise(0))
+
+
 def mean_variances() -> tuple[Column, Column]:
     """The variance of each arm's mean, from the columns of ``arm_moments``."""
     return F.try_divide("variance1", "n1"), F.try_divide("variance2", "n2")
@@ -58,16 +79,19 @@ def welch_from_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tested.withColumn("p_value", student_two_sided(F.col("t"), F.col("df")))
 
 
-def welch_test(samples: DataFrame, value: str, arms: Arms, by: Sequence[str] = ()) -> DataFrame:
+def welch_test(
+    samples: DataFrame, value: str, arms: Arms, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Welch's unequal-variance t-test: ``(*by, n1, n2, mean1, mean2, t, df, p_value)``.
 
     The last three are null if an arm has fewer than two values or neither arm varies.
     """
-    return welch_from_moments(samples.groupBy(*by).agg(*arm_moments(value, arms)), by)
+    moments = _weighted_moments(value, weight, arms) if weight else arm_moments(value, arms)
+    return welch_from_moments(samples.groupBy(*by).agg(*moments), by)
 
 
 def mann_whitney_test(
-    samples: DataFrame, value: str, arms: Arms, by: Sequence[str] = ()
+    samples: DataFrame, value: str, arms: Arms, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The Mann-Whitney rank-sum test on exact ranks: ``(*by, n1, n2, u, z, p_value)``.
 
@@ -79,11 +103,14 @@ def mann_whitney_test(
     variance = n1 * n2 / 12 * (n + 1 - F.try_divide("tie_term", n * (n - 1)))
     u = F.when((n1 * n2 > 0) & (F.col("distinct_values") > 1), F.col("wins"))
     z = F.try_divide(F.abs(u - n1 * n2 / 2) - 0.5, F.sqrt(variance))
-    tested = _wins(samples, value, arms, by).select(*by, "n1", "n2", u.alias("u"), z.alias("z"))
+    wins = _wins(samples, value, arms, by, weight)
+    tested = wins.select(*by, "n1", "n2", u.alias("u"), z.alias("z"))
     return tested.withColumn("p_value", normal_two_sided(F.col("z")))
 
 
-def _wins(samples: DataFrame, value: str, arms: Arms, by: Sequence[str]) -> DataFrame:
+def _wins(
+    samples: DataFrame, value: str, arms: Arms, by: Sequence[str], weight: str | None
+) -> DataFrame:
     """In how many pairs the first arm's value is the larger, a tie counting half.
 
     No pair is formed and no row is ranked. Wins are counted among the distinct values within each
@@ -96,7 +123,7 @@ def _wins(samples: DataFrame, value: str, arms: Arms, by: Sequence[str]) -> Data
         return F.col("wins") + n1.cast("double") * smaller
 
     counts = (
-        F.count(F.when(F.col("exp_group") == arm, F.col(value))).alias(f"n{number}")
+        _count_in_arm(value, arm, weight).alias(f"n{number}")
         for number, arm in enumerate(arms, start=1)
     )
     tied = (n1 + n2).cast("double")
@@ -125,6 +152,7 @@ def scorecard(
     arms: Arms,
     by: Sequence[str] = (),
     level: float = SIGNIFICANCE_LEVEL,
+    weight: str | None = None,
 ) -> DataFrame:
     """Both tests with their verdicts: ``(*by, test, n1, n2, statistic, p_value, significant)``."""
 
@@ -139,6 +167,6 @@ def scorecard(
             (F.col("p_value") < level).alias("significant"),
         )
 
-    return verdicts(welch_test(samples, value, arms, by), "welch", "t").unionByName(
-        verdicts(mann_whitney_test(samples, value, arms, by), "mann_whitney", "u")
+    return verdicts(welch_test(samples, value, arms, by, weight), "welch", "t").unionByName(
+        verdicts(mann_whitney_test(samples, value, arms, by, weight), "mann_whitney", "u")
     )

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.operators import (
+    discoveries,
     effects,
     experiments,
     mixtures,
+    power,
     priors,
     ranks,
     register,
@@ -155,6 +157,16 @@ def experiment_effect_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.effect_by_segment(Snapshot(spark, folder).feed, RANKING_TEST).drop("df")
 
 
+def segment_effect_discoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments whose CTR changed, allowing for how many are tested at once."""
+    return discoveries.with_q_values(experiment_effect_by_segment(spark, folder).drop("t"))
+
+
+def experiment_power_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each test would notice a loss of likes in an audience like the control arm."""
+    return power.simulate_power(_users_of(spark, folder, RANKING_TEST.control), power.DROPS)
+
+
 def experiment_daily_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The CTR test as it stood at the end of each day."""
     return experiments.daily_progress(Snapshot(spark, folder).feed, RANKING_TEST).drop("df")
@@ -177,6 +189,13 @@ def experiment_assignment_audit(spark: SparkSession, folder: str) -> DataFrame:
     return register.assignment_audit(tables.feed, tables.table("experiments"))
 
 
+def experiment_sample_ratio_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each registered experiment's arms have the sizes that were planned."""
+    tables = Snapshot(spark, folder)
+    entries, plans = tables.table("experiments"), tables.table("experiment_plans")
+    return register.sample_ratio_check(tables.feed, entries, plans)
+
+
 def treatment_ctr_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The two normal components of the treated users' CTR."""
     return mixtures.fit_two_normals(_users_of(spark, folder, RANKING_TEST.treatment), "ctr")

@@ -269,6 +269,16 @@ EXPERIMENT_EFFECT_BY_SEGMENT = f"""
     SELECT * EXCLUDE (df) FROM ({_welch(_SEGMENT_USERS, "dimension, segment,")})
 """
 
+SEGMENT_EFFECT_DISCOVERIES = f"""
+    SELECT * EXCLUDE (t, scaled),
+           CASE WHEN p_value IS NOT NULL THEN min(scaled) OVER (ORDER BY p_value DESC) END
+               AS q_value,
+           q_value < 0.05 AS is_discovery
+    FROM (SELECT *, count(p_value) OVER () * p_value / row_number() OVER (ORDER BY p_value)
+                        AS scaled
+          FROM ({EXPERIMENT_EFFECT_BY_SEGMENT}))
+"""
+
 _USERS_SO_FAR = f"""
     SELECT days.day, exp_group, user_id, {_CTR} AS ctr
     FROM {calendar("2022-04-04", "2022-04-10")} AS days
@@ -310,3 +320,19 @@ EXPERIMENT_ASSIGNMENT_AUDIT = f"""
            treatment_users / nullif(count(user_id), 0) AS treatment_share
     FROM ({_REGISTERED_USERS}) GROUP BY experiment_id
 """
+
+EXPERIMENT_SAMPLE_RATIO_CHECK = f"""
+    SELECT *, 2 * {_tail(_NORMAL, "sqrt(chi_square)")} AS p_value, p_value < 0.05 AS is_mismatch
+    FROM (
+        SELECT experiment_id, control_users AS n1, treatment_users AS n2,
+               (n1 + n2) * planned AS expected1, (n1 + n2) * (1 - planned) AS expected2,
+               (n1 - expected1) ** 2 / nullif(expected1 * (1 - planned), 0) AS chi_square
+        FROM ({EXPERIMENT_ASSIGNMENT_AUDIT})
+        LEFT JOIN (
+            SELECT experiment_id, control_share / (control_share + treatment_share) AS planned
+            FROM experiment_plans
+            WHERE control_share > 0 AND control_share <= 1
+              AND treatment_share > 0 AND treatment_share <= 1
+        ) USING (experiment_id)
+    )
+"""

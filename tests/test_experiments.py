@@ -192,3 +192,12 @@ def test_a_rerun_of_the_analysis_replaces_every_table(spark, folder):
     scorecard = ab_test.analyse_experiment(feed_of(spark, []), EXPERIMENT, folder, replicates=20)
     assert sizes() == {**dict.fromkeys(filled, 0), "scorecard": 6}
     assert_rows(scorecard.drop("metric", "test"), [(0, 0, None, None, None)] * 6)
+
+
+def test_the_written_replicates_hold_both_arms_rates(spark, folder):
+    feed = two_days(spark)[0]
+    ab_test.bootstrap_difference(feed, EXPERIMENT, folder, replicates=30)
+    draws = resampling.poisson_bootstrap(experiments.user_ctr(feed, EXPERIMENT), 30)
+    rate = {(arm, number): ctr for arm, number, ctr in draws.collect()}
+    written = spark.read.parquet(f"{folder}/replicates").select("replicate", "arm_1", "arm_2")
+    assert_rows(written, [(number, rate[1, number], rate[2, number]) for number in range(1, 31)])

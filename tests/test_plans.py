@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from feedgauge.functions.times import utc_date
+from feedgauge.operators.register import registered_user_ctr
 from feedgauge.queries import experiments, monitoring, reports, storage, summaries
+from feedgauge.sources.schemas import EXPERIMENTS
+from tests.rows import MAY_18, frame, two_days
 
 
 def executed_plan(result):
@@ -54,3 +58,12 @@ def test_a_replay_refits_each_series_once(spark, snapshot):
 def test_latest_actions_are_limited_before_the_shuffle(spark, snapshot):
     plan = executed_plan(storage.latest_user_actions(spark, snapshot))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_the_register_opens_only_its_days_of_an_archive_and_joins_by_day(spark, folder):
+    feed = two_days(spark)[0].withColumn("event_date", utc_date("time"))
+    feed.write.partitionBy("event_date").parquet(f"{folder}/feed")
+    entries = frame(spark, [(1, "one day", MAY_18, MAY_18, 1, 2)], EXPERIMENTS)
+    plan = executed_plan(registered_user_ctr(spark.read.parquet(f"{folder}/feed"), entries))
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2022-05-18", plan)
+    assert re.search(r"HashJoin \[exp_group#\d+, (day|event_date)#", plan)
