@@ -29,7 +29,7 @@ def deviation_by_segment(
 
     ``excess`` is the value minus its prediction. ``share`` is that excess over the summed size of
     all excesses in the dimension, so it is near 1 or -1 when one segment explains the anomaly.
-    Segments too young to model have no row.
+    A segment too young to model has no prediction and ``is_new``; all of its value is excess.
     """
     as_text = [F.col(name).cast("string").alias(name) for name in dimensions]
     segments = (
@@ -42,11 +42,12 @@ def deviation_by_segment(
     )
     by = ["dimension", "segment", "metric"]
     filled = series.log_series(segments, _COUNTS, buckets, by[:-1])
-    excess = without_noise(F.col("value") - F.col("prediction"), seasonal.BAND_TOLERANCE)
+    expected, is_new = F.coalesce("prediction", F.lit(0)), F.col("prediction").isNull()
+    excess = without_noise(F.col("value") - expected, seasonal.BAND_TOLERANCE)
     latest = materialize(
-        seasonal.modelled(seasonal.forecast_band(filled, by, buckets, today))
+        seasonal.forecast_band(filled, by, buckets, today)
         .where(F.col("ts") == buckets.last)
-        .select(*by, "value", "prediction", excess.alias("excess"))
+        .select(*by, "value", "prediction", is_new.alias("is_new"), excess.alias("excess"))
     )
     # One row per dimension and metric.
     totals = latest.groupBy("dimension", "metric").agg(F.sum(F.abs("excess")).alias("total"))

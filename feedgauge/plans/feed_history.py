@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import json
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.events import arrived_on_time
-from feedgauge.functions.times import utc_date
+from feedgauge.functions.times import bucket_start, utc_date
 from feedgauge.operators import series
 from feedgauge.operators.logs import during
 from feedgauge.periods import Buckets
 from feedgauge.session import materialize
 from feedgauge.sources.day_table import DayTable
+from feedgauge.sources.folders import Folder
 from feedgauge.sources.schemas import DATE, DOUBLE, LONG, TIMESTAMP, schema
 
 FEED_HISTORY = schema(ts=TIMESTAMP, users=LONG, views=LONG, likes=LONG, ctr=DOUBLE, day=DATE)
 
+# How far parallel writers of the log can be apart: a file may appear after one loaded later.
+WRITER_LAG = timedelta(hours=1)
+_PROGRESS = "_progress.json"
+
 
 def feed_history_table(spark: SparkSession, path: str) -> DayTable:
     """The table of the feed's users, views, likes and CTR, with one row per bucket."""
@@ -40,6 +48,33 @@ def seed_history(feed: DataFrame, buckets: Buckets, history: DayTable) -> None:
     history.replace_days(with_day(series.feed_buckets(feed.where(arrived_on_time()), buckets)))
 
 
+def update_history(
+    feed: DataFrame, buckets: Buckets, history: DayTable, writer_lag: timedelta = WRITER_LAG
+) -> None:
+    """Count the buckets that have closed, or gained rows however late, since the last update.
+
+    New rows are found by ``loaded_at``, so the files that were loaded earlier are skipped. The
+    first update counts every bucket.
+    """
+    folder = Folder(history.spark, history.path)
+    start, end = int(buckets.start.timestamp()), int(buckets.end.timestamp())
+    try:
+        counted_from, counted_until, loaded_until = json.loads(folder.read_note(_PROGRESS))
+    except json.JSONDecodeError:
+        counted_from = counted_until = loaded_until = start
+    bucket = F.unix_seconds(bucket_start("time", buckets.width))
+    since = datetime.fromtimestamp(loaded_until, UTC) - writer_lag
+    loaded = during(feed, buckets).where(F.col("loaded_at") >= since)
+    touched, newest = loaded.agg(F.collect_set(bucket), F.max(F.unix_seconds("loaded_at"))).first()
+    every_bucket = range(start, end, int(buckets.width.total_seconds()))
+    stale = {*touched, *(each for each in every_bucket if not counted_from <= each < counted_until)}
+    if stale:
+        span = Buckets(datetime.fromtimestamp(min(stale), UTC), buckets.end, buckets.width)
+        rows = feed.withColumn("bucket", bucket).where(f"bucket IN ({', '.join(map(str, stale))})")
+        history.upsert(with_day(series.feed_buckets(rows, span)), ["day", "ts"])
+    folder.write_note(_PROGRESS, json.dumps([start, end, min(newest or loaded_until, end)]))
+
+
 def repair_history(feed: DataFrame, buckets: Buckets, history: DayTable) -> DataFrame:
     """Recount the buckets with the late rows that a stream dropped, and correct the history.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators import notices, seasonal, series
 from feedgauge.periods import QUARTER_HOUR, Buckets, as_utc
-from feedgauge.plans.feed_history import stored_buckets, with_day
+from feedgauge.plans.feed_history import stored_buckets, update_history
 from feedgauge.session import materialize
 from feedgauge.sources.day_table import DayTable
 from feedgauge.sources.outbox import Outbox
@@ -31,24 +31,14 @@ def check_feed(
 
 
 def check_feed_from_history(
-    run_time: datetime,
-    feed: DataFrame,
-    history: DayTable,
-    outbox: Outbox,
-    recount: timedelta = timedelta(hours=1),
+    run_time: datetime, feed: DataFrame, history: DayTable, outbox: Outbox
 ) -> DataFrame:
     """``check_feed`` for a log too large to reread every time: it keeps a history of the buckets.
 
-    Only the buckets after the last stored one, and the ``recount`` before them, are read from the
-    log. Rows that come later than that wait for the next ``repair_history``.
+    Only the buckets that have closed or gained rows since the last run are counted from the log.
     """
     buckets = Buckets.closed_at(run_time)
-    history.recover()
-    _, last_stored = series.extent(stored_buckets(history, buckets))
-    start = last_stored + buckets.width - recount if last_stored else buckets.start
-    if start < buckets.end:
-        recent = series.feed_buckets(feed, Buckets(start, buckets.end))
-        history.upsert(with_day(recent), ["day", "ts"])
+    update_history(feed, buckets, history)
     wide = stored_buckets(history, buckets)
     return _check_log(wide, series.FEED_METRICS, buckets, _today(run_time), outbox, FEED_SCOPE)
 

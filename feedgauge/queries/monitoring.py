@@ -9,7 +9,7 @@ from feedgauge.functions.times import slot_label, utc_date
 from feedgauge.operators import attribution, quality, replay, seasonal, series, sketches
 from feedgauge.operators.logs import during
 from feedgauge.periods import Buckets, midnight
-from feedgauge.plans import feed_history, monitoring
+from feedgauge.plans import alert_review, feed_history, monitoring
 from feedgauge.queries.snapshot import CLOSED_BUCKETS, RUN_TIME, TODAY, YESTERDAY, Snapshot
 from feedgauge.session import scratch_folder
 from feedgauge.sources.outbox import Outbox
@@ -132,6 +132,13 @@ def series_alert_replay(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.drop("deviation_pct")
 
 
+def alert_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings' alerts against known incidents, per band width, once the logs' are written."""
+    tables = Snapshot(spark, folder)
+    inputs = tables.readings, *tables.logs, tables.table("known_incidents")
+    return alert_review.review_alerts(*inputs, CLOSED_BUCKETS, scratch_folder(spark, "accuracy"))
+
+
 def series_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well forecasts made the day before held up yesterday."""
     readings = Snapshot(spark, folder).readings

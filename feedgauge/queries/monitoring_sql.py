@@ -143,10 +143,10 @@ _DIMENSION_NAME = "struct_pack(dimension, segment, metric)"
 FEED_DEVIATION_BY_SEGMENT = f"""
     {model(log_points(_DIMENSION_BUCKETS, "views, likes", _DIMENSION_NAME))}
     SELECT name.dimension, name.segment, name.metric, value, prediction,
-           value - prediction AS excess,
+           prediction IS NULL AS is_new, value - coalesce(prediction, 0) AS excess,
            excess / nullif(sum(abs(excess)) OVER (PARTITION BY name.dimension, name.metric), 0)
                AS share
-    FROM verdicts WHERE prediction IS NOT NULL
+    FROM verdicts
 """
 
 _MESSENGER_BUCKETS = f"""

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from feedgauge.operators import attribution, series
 from feedgauge.periods import QUARTER_HOUR, Buckets
 from feedgauge.plans import feed_history, monitoring
+from feedgauge.plans.alert_review import review_alerts
 from feedgauge.sources.outbox import Outbox
+from feedgauge.sources.schemas import KNOWN_INCIDENTS, METRIC_READINGS
 from tests.compare import assert_rows
-from tests.rows import action, at, feed_of, messages_of
+from tests.rows import action, at, feed_of, frame, message, messages_of, readings
 from tests.traffic import START, traffic
 
 
@@ -54,6 +56,64 @@ def test_a_check_from_history_needs_only_the_latest_rows(spark, folder):
     )
 
 
+def test_a_check_from_history_counts_rows_that_are_days_late(spark, folder):
+    earlier, now = (START + number * QUARTER_HOUR for number in (349, 350))
+    rows = traffic(350)
+    late = [action(1000 + n, "view", START + n * QUARTER_HOUR, loaded_at=now) for n in range(200)]
+    history = feed_history.feed_history_table(spark, f"{folder}/history")
+    outbox = Outbox(spark, f"{folder}/outbox")
+    feed_history.update_history(feed_of(spark, rows), Buckets.closed_at(earlier), history)
+    feed = feed_of(spark, rows + late)
+    assert_rows(
+        monitoring.check_feed_from_history(now, feed, history, outbox),
+        monitoring.check_feed(now, feed, outbox),
+    )
+
+
+def spiking_messages(spark):
+    rows = traffic(350, extra_likes=[349])
+    return messages_of(spark, [message(row[0], 1, row[3]) for row in rows])
+
+
+def spiking_readings(spark, *spikes):
+    values = [100 + 60 * (n in spikes) for n in range(350)]
+    return frame(spark, readings("stories", START, values), METRIC_READINGS)
+
+
+def test_the_messenger_and_the_readings_store_their_alerts_too(spark, folder):
+    outbox, run_time = Outbox(spark, folder), START + 350 * QUARTER_HOUR
+    monitoring.check_messenger(run_time, spiking_messages(spark), outbox)
+    monitoring.check_readings(run_time, spiking_readings(spark, 349), outbox)
+    alerting = ("messenger", "messages"), ("series", "stories")
+    keys = [(f"alert:{scope}:2022-05-18T15:15:{metric}",) for scope, metric in alerting]
+    assert_rows(outbox.notices().select("notice_key"), keys)
+    assert_rows(outbox.alert_details().select("notice_key"), keys)
+
+
+def test_alerts_are_scored_against_the_incidents_that_they_overlap(spark, folder):
+    def moment(bucket, minutes=0):
+        return START + bucket * QUARTER_HOUR + timedelta(minutes=minutes)
+
+    reports = [
+        ("readings", "stories", moment(320, -10), moment(320, 1)),
+        ("readings", "stories", moment(320, 10), moment(320, 5)),
+        ("readings", "stories", moment(330, -60), moment(330)),
+        ("readings", "stories", moment(331), None),
+        ("readings", "Stories", moment(320), None),
+        ("readings", "stories", moment(-1), None),
+        ("feed", "stories", moment(320), None),
+        ("messages", "messages", moment(250), None),
+    ]
+    incidents = frame(spark, [(n, *report) for n, report in enumerate(reports)], KNOWN_INCIDENTS)
+    inputs = spiking_readings(spark, 320, 330), feed_of(spark, []), spiking_messages(spark)
+    scores = review_alerts(*inputs, incidents, Buckets(START, moment(350)), folder, [1, 1000])
+    # A flat series has a band of no width, however it is scaled.
+    assert_rows(scores, [(width, 2, 5, 0.5, 0.4, 15.0) for width in (1.0, 1000.0)])
+    assert_rows(spark.read.parquet(f"{folder}/feed").select("alerts", "incidents"), [(0, 1)] * 2)
+    messenger = spark.read.parquet(f"{folder}/messages")
+    assert_rows(messenger.select("width", "recall"), [(1.0, 1.0), (1000.0, 0.0)])
+
+
 def test_an_outage_counts_as_zero_and_leaves_the_rate_undefined(spark, folder):
     feed = feed_of(spark, traffic(350))
     verdicts = monitoring.check_feed(START + 351 * QUARTER_HOUR, feed, Outbox(spark, folder))
@@ -99,6 +159,15 @@ def test_a_spike_is_traced_to_the_segment_that_had_it(spark):
     assert shares == pytest.approx({"Android": 1, "iOS": 0}, abs=0.05)
 
 
+def test_a_surge_from_a_segment_too_young_to_model_is_traced_to_it(spark):
+    buckets = Buckets.closed_at(START + 350 * QUARTER_HOUR)
+    feed = feed_of(spark, traffic(350) + [action(1, "view", buckets.last, os="new")] * 500)
+    deviations = attribution.deviation_by_segment(feed, buckets, buckets.last.date(), ["os"])
+    surge = deviations.where("segment = 'new'").first()
+    assert (surge.prediction, surge.is_new, surge.excess) == (None, True, 500)
+    assert surge.share > 0.99
+
+
 def test_a_repair_adds_the_late_rows_and_a_second_changes_nothing(spark, folder):
     first, second, third = (at("2022-05-18 10:00") + n * QUARTER_HOUR for n in range(3))
     late = dict(loaded_at="2022-05-18 12:00")
