@@ -17,13 +17,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.operators import quality
-from feedgauge.operators.experiments import Experiment
+from feedgauge.operators import power, quality
+from feedgauge.operators.discoveries import with_q_values
+from feedgauge.operators.experiments import Experiment, effect_by_segment, user_ctr
 from feedgauge.operators.logs import during
-from feedgauge.operators.register import assignment_audit, register_scorecard
+from feedgauge.operators.register import assignment_audit, register_scorecard, sample_ratio_check
 from feedgauge.periods import Buckets, Days
 from feedgauge.plans import feed_history, ingest, monitoring, running_totals, segment_summary
 from feedgauge.plans.ab_test import analyse_experiment
+from feedgauge.plans.alert_review import review_alerts
 from feedgauge.plans.daily_report import store_daily_report
 from feedgauge.session import build_session
 from feedgauge.sources import schemas
@@ -33,6 +35,7 @@ from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.parquet import read_checked, read_stream, replace_table
 from feedgauge.streaming import alerts, buckets, daily, intake
 from feedgauge.streaming.experiment import start_experiment_ctr
+from feedgauge.streaming.runner import finish
 
 
 def _interval(text: str) -> timedelta:
@@ -45,10 +48,12 @@ OPTIONS = {
     "since": (datetime.fromisoformat, "the start of the first bucket to check"),
     "first": (date.fromisoformat, "the first UTC day"),
     "last": (date.fromisoformat, "the last UTC day"),
-    "feed": (str, "the feed log, in Parquet"),
-    "messages": (str, "the message log, in Parquet"),
+    "feed": (str, "the feed log: in Parquet, or a table of the --source database"),
+    "messages": (str, "the message log: in Parquet, or a table of the --source database"),
     "readings": (str, "readings (metric, ts, value), in Parquet"),
     "register": (str, "the register of experiments, in Parquet"),
+    "plans": (str, "the experiments' planned shares of users, in Parquet"),
+    "incidents": (str, "the known incidents, in Parquet"),
     "requests": (str, "requested notices, in Parquet"),
     "lines": (str, "export lines (line_id, file_name, line), in Parquet"),
     "exports": (str, "the folder in which export files appear"),
@@ -66,6 +71,8 @@ OPTIONS = {
     "database": (str, "the catalog database that {db} stands for"),
     "text": (str, "the SQL text"),
     "connection": (Path, "a JSON file with the JDBC url and options, such as user and password"),
+    "source": (Path, "a JSON file with the JDBC url and options of the logs' database"),
+    "append": (bool, "add the rows to those stored, rather than replace their days"),
     "every": (_interval, "seconds between micro-batches; without it, stop when caught up"),
     "max_files": (int, "files per micro-batch, so that a long backlog is worked off in steps"),
 }
@@ -89,6 +96,19 @@ def _messages(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, schemas.MESSAGE_ACTIONS)
 
 
+def _database(settings: Path) -> ExternalDatabase:
+    options = json.loads(settings.read_text())
+    return ExternalDatabase(options.pop("url"), options)
+
+
+def _logs(
+    spark: SparkSession, feed: str, messages: str, source: Path | None, days: Days
+) -> tuple[DataFrame, DataFrame]:
+    if source:
+        return segment_summary.database_logs(spark, _database(source), days, feed, messages)
+    return _feed(spark, feed), _messages(spark, messages)
+
+
 def _feed_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     return read_stream(spark, path, schemas.FEED_ACTIONS, max_files)
 
@@ -98,29 +118,36 @@ def _message_stream(spark: SparkSession, path: str, max_files: int | None) -> Da
 
 
 @job
-def load_summary(spark, run_date, feed, messages, table, keep_receivers=False):
+def load_summary(spark, run_date, feed, messages, table, keep_receivers=False, source=None):
     """Load yesterday into the segment summary."""
-    logs = _feed(spark, feed), _messages(spark, messages)
+    logs = _logs(spark, feed, messages, source, Days.before(run_date))
     target = segment_summary.summary_table(spark, table)
     segment_summary.load_yesterday(run_date, *logs, target, keep_receivers)
 
 
 @job
-def reload_summary(spark, first, last, feed, messages, table, keep_receivers=False):
+def reload_summary(spark, first, last, feed, messages, table, keep_receivers=False, source=None):
     """Replace a range of days in the segment summary."""
-    logs = _feed(spark, feed), _messages(spark, messages)
+    logs = _logs(spark, feed, messages, source, Days(first, last))
     target = segment_summary.summary_table(spark, table)
     segment_summary.load_days(Days(first, last), *logs, target, keep_receivers)
 
 
 @job
-def backfill_summary(spark, first, last, feed, messages, table, keep_receivers=False):
+def backfill_summary(spark, first, last, feed, messages, table, keep_receivers=False, source=None):
     """Load those days of a range that the segment summary lacks."""
-    logs = _feed(spark, feed), _messages(spark, messages)
+    logs = _logs(spark, feed, messages, source, Days(first, last))
     target = segment_summary.summary_table(spark, table)
     segment_summary.load_missing_days(Days(first, last), *logs, target, keep_receivers)
 
 
+@job
+def load_database_summary(spark, run_date, source, connection, name):
+    """Summarise yesterday's logs in one database, and replace that day in another."""
+    databases = _database(source), _database(connection)
+    segment_summary.load_between_databases(spark, run_date, *databases, name)
+
+
 @job
 def repair_summary(spark, table):
     """Collapse the segment summary's repeated rows."""
@@ -136,11 +163,11 @@ def register_summary(spark, table, name):
 
 
 @job
-def export_summary(spark, first, last, table, connection, name):
-    """Append a range of the segment summary's days to an external database."""
-    options = json.loads(connection.read_text())
-    rows = segment_summary.summary_table(spark, table).read(Days(first, last))
-    segment_summary.export_summary(rows, ExternalDatabase(options.pop("url"), options), name)
+def export_summary(spark, first, last, table, connection, name, append=False):
+    """Replace a range of days in an external database with those of the segment summary."""
+    days = Days(first, last)
+    rows = segment_summary.summary_table(spark, table).read(days)
+    segment_summary.export_summary(rows, _database(connection), name, None if append else days)
 
 
 @job
@@ -182,6 +209,15 @@ def check_readings(spark, run_time, readings, outbox):
     monitoring.check_readings(run_time, rows, Outbox(spark, outbox))
 
 
+@job
+def tune_alerts(spark, run_time, readings, feed, messages, incidents, output):
+    """Write how well 30 days of alerts match the known incidents, for several band widths."""
+    series = read_checked(spark, readings, schemas.METRIC_READINGS)
+    logs = _feed(spark, feed), _messages(spark, messages)
+    known = read_checked(spark, incidents, schemas.KNOWN_INCIDENTS)
+    review_alerts(series, *logs, known, Buckets.closed_at(run_time), output)
+
+
 @job
 def seed_history(spark, run_time, feed, table):
     """Store the last 30 days' closed quarter-hours, so that a new stream can alert at once."""
@@ -204,11 +240,29 @@ def ab_test(spark, feed, first, last, output, control=1, treatment=2):
 
 
 @job
-def review_experiments(spark, feed, register, output):
-    """Write the scorecard and the assignment audit of every registered experiment."""
+def screen_segments(spark, feed, first, last, output, control=1, treatment=2):
+    """Write an experiment's effect in every segment, allowing for how many are tested."""
+    tests = effect_by_segment(_feed(spark, feed), Experiment(Days(first, last), control, treatment))
+    replace_table(with_q_values(tests), f"{output}/segments")
+
+
+@job
+def plan_experiment(spark, feed, first, last, output, control=1, treatment=2):
+    """Write how often each test would notice a loss of likes, given a past control arm."""
+    users = user_ctr(_feed(spark, feed), Experiment(Days(first, last), control, treatment))
+    audience = users.where(users.exp_group == control)
+    replace_table(power.simulate_power(audience, power.DROPS), f"{output}/power")
+
+
+@job
+def review_experiments(spark, feed, register, output, plans=None):
+    """Write every registered experiment's scorecard and audit, and test its split if planned."""
     inputs = _feed(spark, feed), read_checked(spark, register, schemas.EXPERIMENTS)
     replace_table(register_scorecard(*inputs), f"{output}/scorecard")
     replace_table(assignment_audit(*inputs), f"{output}/assignment")
+    if plans:
+        planned = read_checked(spark, plans, schemas.EXPERIMENT_PLANS)
+        replace_table(sample_ratio_check(*inputs, planned), f"{output}/sample_ratio")
 
 
 @job
@@ -365,4 +419,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function = options.pop("job")
     stream = function(build_session(f"feedgauge {function.__name__}"), **options)
     if stream is not None:
-        stream.awaitTermination()
+        finish(stream)

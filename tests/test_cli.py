@@ -5,10 +5,15 @@ from pathlib import Path
 import pytest
 
 from feedgauge import cli
+from feedgauge.plans.segment_summary import summary_table
 from feedgauge.sources.databases import ExternalDatabase
 from feedgauge.sources.outbox import Outbox
+from tests.compare import assert_rows
+from tests.rows import two_days
+from tests.test_segment_summary import SECOND_DAY
 
 SUMMARY_UPKEEP = (cli.repair_summary, cli.register_summary, cli.export_summary)
+TESTED_APART = (*SUMMARY_UPKEEP, cli.load_database_summary)
 CHECKS = (cli.check_feed, cli.check_segments, cli.check_messenger, cli.check_readings)
 
 
@@ -29,6 +34,8 @@ def run(spark, data_dir, folder, monkeypatch):
         "messages": tables / "message_actions.parquet",
         "readings": tables / "metric_readings.parquet",
         "register": tables / "experiments.parquet",
+        "incidents": tables / "known_incidents.parquet",
+        "source": f"{folder}/connection.json",
         "requests": tables / "notice_queue.parquet",
         "lines": tables / "feed_export_lines.parquet",
         "exports": f"{folder}/exports",
@@ -49,7 +56,7 @@ def run(spark, data_dir, folder, monkeypatch):
     return run_job
 
 
-@pytest.mark.parametrize("job", [job for job in cli.JOBS if job not in SUMMARY_UPKEEP])
+@pytest.mark.parametrize("job", [job for job in cli.JOBS if job not in TESTED_APART])
 def test_each_job_runs_and_writes(run, folder, job):
     run(job)
     assert job in CHECKS or any(Path(folder, "out").rglob("*.parquet"))
@@ -59,13 +66,25 @@ def test_a_loaded_summary_can_be_repaired_registered_and_exported(spark, run, fo
     url = "jdbc:derby:memory:nightly;create=true"
     Path(folder, "connection.json").write_text(json.dumps({"url": url, "batchsize": "100"}))
     run(cli.backfill_summary, "--keep-receivers")
-    for job in SUMMARY_UPKEEP:
+    for job in (*SUMMARY_UPKEEP, cli.export_summary):
         run(job)
     exported = ExternalDatabase(url).query(spark, 'SELECT "views" FROM nightly_summary')
     registered = spark.sql("SELECT views FROM nightly_summary")
     assert sorted(exported.collect()) == sorted(registered.collect()) != []
 
 
+def test_the_nightly_load_can_read_the_logs_from_a_database(spark, run, folder):
+    url = "jdbc:derby:memory:logs;create=true"
+    Path(folder, "connection.json").write_text(json.dumps({"url": url, "numPartitions": "2"}))
+    for name, log in zip(("feed_actions", "message_actions"), two_days(spark)):
+        ExternalDatabase(url).append(log, name)
+    names = "--feed=feed_actions", "--messages=message_actions"
+    run(cli.load_summary, "--run-date=2022-05-19", f"--source={folder}/connection.json", *names)
+    assert_rows(summary_table(spark, f"{folder}/out/table").read(), SECOND_DAY)
+    run(cli.load_database_summary, "--run-date=2022-05-19")
+    assert_rows(ExternalDatabase(url).query(spark, "SELECT * FROM nightly_summary"), SECOND_DAY)
+
+
 def test_the_report_and_the_check_can_use_stored_tables(spark, run, folder):
     run(cli.update_first_seen)
     run(cli.report, f"--first-seen={folder}/out/table")
