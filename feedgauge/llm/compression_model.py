@@ -26,10 +26,11 @@ WINDOW_WORDS = 250
 GAIN_THRESHOLDS = (1, 2, 3, 4)
 
 _LETTERS = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
-# Zstandard stores a very short input as it is. Padding makes it always worth compressing.
-_PADDING = b" " + bytes(24)
-_TOXIC_BYTES, _ORDINARY_BYTES = 8 << 10, 32 << 10
-_STEM_BYTES = range(3, 9)
+# In its frame, a word takes one match in a dictionary that holds it whole, and two in one that only
+# holds its parts. Without the padding, zstandard would store so short an input as it is.
+_FRAME, _PADDING = b"<[(%s)]>", bytes(24)
+_DICTIONARY_BYTES = 32 << 10
+_STEM_BYTES = range(3, 11)
 _MIN_ENRICHMENT = 20
 _RIDGE = 0.05
 
@@ -44,13 +45,21 @@ class Compressors:
 
     def __init__(self, dictionaries: Sequence[bytes]) -> None:
         settings = zstandard.ZstdCompressionParameters.from_level(
-            6, source_size=64, dict_size=_ORDINARY_BYTES, min_match=4, write_dict_id=False
+            6,
+            source_size=64,
+            dict_size=_DICTIONARY_BYTES,
+            strategy=zstandard.STRATEGY_BTLAZY2,
+            search_log=9,
+            min_match=4,
         )
-        self._compress = [
-            zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(each), compression_params=settings
-            ).compress
+        # Only their content is used. Their own entropy tables would add a byte or two of noise.
+        contents = (
+            zstandard.ZstdCompressionDict(each, zstandard.DICT_TYPE_RAWCONTENT)
             for each in dictionaries
+        )
+        self._compress = [
+            zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
+            for content in contents
         ]
         self._gains = Memo(lambda words: list(map(self.gain, words)), pa.int8())
 
@@ -58,7 +67,7 @@ class Compressors:
         """The bytes that the toxic dictionary saves, from 0 up to the highest threshold."""
         if not self._compress:
             return 0
-        framed, gain = b" " + word + _PADDING, GAIN_THRESHOLDS[-1]
+        framed, gain = _FRAME % word + _PADDING, GAIN_THRESHOLDS[-1]
         toxic = len(self._compress[0](framed))
         for ordinary in self._compress[1:]:
             gain = min(gain, len(ordinary(framed)) - toxic)
@@ -67,11 +76,17 @@ class Compressors:
         return gain
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """A row per text: 1, its length, and its worst window at each threshold, as logarithms."""
+        """A row per text: 1, then three measures of its worst window at each threshold.
+
+        They are the logarithms of its hits, of those beyond the first, and of their density. All
+        are 0 without a hit, so a text in which nothing gains is never suspected.
+        """
         ranges = ranges_within(unpack(texts)[1], BATCH_BYTES)
         counts = [self._counts(_words(texts[first:end])) for first, end in ranges]
         counts = np.concatenate([np.empty((0, 1 + len(GAIN_THRESHOLDS))), *counts])
-        return np.column_stack([np.ones(len(texts)), np.log1p(counts)])
+        words, hits = counts[:, :1], counts[:, 1:]
+        measures = hits, np.maximum(hits - 1, 0), 100 * hits / (words + WINDOW_WORDS / 10)
+        return np.column_stack([np.ones(len(texts)), *np.log1p(measures)])
 
     def _counts(self, words: Words) -> np.ndarray:
         gains = self._gains(words.values).to_numpy()
@@ -120,7 +135,7 @@ def _stems(word: bytes) -> set[bytes]:
     return {word + b" ", *(word[:length] for length in _STEM_BYTES)}
 
 
-def _toxic_words(toxic: Counter, ordinary: Counter) -> Counter:
+def _toxic_words(toxic: Counter, ordinary: Counter) -> set[bytes]:
     """The words of toxic texts that begin in a way that ordinary texts hardly know.
 
     The likelihood ratio must exceed the number of stems tried, so that chance passes about none.
@@ -146,28 +161,31 @@ def _toxic_words(toxic: Counter, ordinary: Counter) -> Counter:
         if enriched(count, in_ordinary[stem]) and evidence(count, in_ordinary[stem]) > needed
     }
     # A single word has few uses to go by, so its stem is trusted unless they clearly disagree.
-    return Counter(
-        {w: n for w, n in toxic.items() if _stems(w) & telling and enriched(4 * n, ordinary[w])}
-    )
+    return {w for w, n in toxic.items() if _stems(w) & telling and enriched(4 * n, ordinary[w])}
+
 
+def _train_dictionary(words: Sequence[bytes]) -> bytes:
+    """Train on the words in random order, so that the dictionary learns words and not phrases.
 
-def _train_dictionary(words: Sequence[bytes], size: int) -> bytes:
-    """Train on the words in many orders, so that the dictionary learns words and not phrases."""
-    draw = random.Random(0)
-    samples = [b" %s " % b" ".join(draw.choices(words, k=16)) for _ in range(size // 8)]
-    return zstandard.train_dictionary(size, samples, k=64, d=6, level=3).as_bytes()
+    If they all fit they make one segment, twice over, so that its ends cut none of them in two.
+    """
+    draw, framed = random.Random(0), [_FRAME % word for word in words]
+    text = b"".join(draw.sample(framed, len(framed)) + draw.sample(framed, len(framed)))
+    segment = max(64, len(text)) if len(text) < 0.9 * _DICTIONARY_BYTES else 64
+    text *= 1 + 8 * _DICTIONARY_BYTES // len(text)
+    samples = [text[start : start + 256] for start in range(0, len(text), 256)]
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=segment, d=8).as_bytes()
 
 
 def _train_dictionaries(toxic: Counter, ordinary: Counter) -> tuple[bytes, ...]:
     """A toxic dictionary, an ordinary one, and one of the ordinary words that fool those two."""
-    telling = _toxic_words(toxic, ordinary) if toxic and ordinary else Counter()
-    plain = sorted(ordinary.keys() - telling.keys())
+    telling = _toxic_words(toxic, ordinary) if toxic and ordinary else set()
+    plain = sorted(ordinary.keys() - telling)
     if not telling or not plain:
         return ()
-    weighted = [word for word, uses in sorted(telling.items()) for _ in range(math.isqrt(uses) + 1)]
-    pair = _train_dictionary(weighted, _TOXIC_BYTES), _train_dictionary(plain, _ORDINARY_BYTES)
+    pair = _train_dictionary(sorted(telling)), _train_dictionary(plain)
     lookalikes = list(filter(Compressors(pair).gain, plain))
-    return (*pair, _train_dictionary(lookalikes, _ORDINARY_BYTES)) if lookalikes else pair
+    return (*pair, _train_dictionary(lookalikes)) if lookalikes else pair
 
 
 def _calibrate(toxic: np.ndarray, ordinary: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -195,7 +213,7 @@ def fit_model(toxic: pa.Array, ordinary: pa.Array, toxic_share: float) -> Compre
     dictionaries = _train_dictionaries(_uses(toxic), _uses(ordinary[unseen:]))
     if not dictionaries:
         share = min(max(toxic_share, 1e-9), 1 - 1e-9)
-        flat = (0.0,) * (1 + len(GAIN_THRESHOLDS))
+        flat = (0.0,) * 3 * len(GAIN_THRESHOLDS)
         return CompressionModel((), (math.log(share / (1 - share)), *flat))
     features = Compressors(dictionaries).features
     weights = _calibrate(features(toxic), features(ordinary[: unseen or None]), toxic_share)
