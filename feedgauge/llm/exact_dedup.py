@@ -8,10 +8,8 @@ collision of digests can't merge different texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgauge.llm.spaces import squeeze_spaces
 from feedgauge.llm.tables import join_totals
 from feedgauge.session import cached
+from feedgauge.sources.folders import literal_path
 from feedgauge.sources.parquet import read_all_files, read_stream
 from feedgauge.streaming.runner import start_aggregate
 
@@ -40,9 +39,8 @@ def _locator() -> Column:
 
 def _fetch(locators: DataFrame) -> DataFrame:
     """The normalised ``text`` at each ``locator``. Only the files that they name are read."""
-    files = [unquote(file) for (file,) in locators.select("locator.file").distinct().collect()]
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-    stored = locators.sparkSession.read.schema(_DOCUMENTS).parquet(*literal_paths)
+    files = [literal_path(file) for (file,) in locators.select("locator.file").distinct().collect()]
+    stored = locators.sparkSession.read.schema(_DOCUMENTS).parquet(*files)
     wanted = stored.select(_locator(), "text").join(locators, "locator", "left_semi")
     return wanted.withColumn("text", squeeze_spaces("text"))
 

@@ -55,7 +55,7 @@ def test_the_machine_finds_each_fault_also_between_parts(spark):
         ["user", "narrator", "assistant"],
         [*long_and_right[:256], "assistant", *long_and_right],
     ]
-    rows = [(n, at, role, "") for n, roles in enumerate(conversations) for at, role in enumerate(roles)]
+    rows = [(n, *turn, "") for n, roles in enumerate(conversations) for turn in enumerate(roles)]
     formatted = format_conversations(table(spark, rows, TURNS))
     assert_rows(
         formatted.dropna(subset="fault").select("conv_id", "position", "fault"),
@@ -84,7 +84,9 @@ def test_any_text_survives_the_trip_there_and_back(spark):
     conversations += [[(role(), noise()) for _ in range(1500)]]
     conversations += [[("user", None), ("assistant", "long \\ " * 200_000)]]
     rows = [
-        (n, 3 * at - 700, *turn) for n, own in enumerate(conversations) for at, turn in enumerate(own)
+        (conv_id, 3 * place - 700, *turn)
+        for conv_id, own in enumerate(conversations)
+        for place, turn in enumerate(own)
     ]
     draw.shuffle(rows)
     audit = audit_formatted(format_conversations(table(spark, rows, TURNS)))

@@ -33,9 +33,11 @@ def check_plan(plan):
         longest[row.source] = max(longest[row.source], row.size)
     targets = brute_force_targets(sizes)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.copies <= 3 and abs(row.copies - row.target / (row.source_size or 1)) < 1
-    assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 + 1e-6 for source in sizes)
+    for source, target in targets.items():
+        assert taken[source] == pytest.approx(target, abs=longest[source] / 2 + 1e-6)
 
 
 @pytest.fixture(scope="module")

@@ -79,7 +79,7 @@ def test_collisions_follow_the_binomial_law_that_sets_the_threshold():
     assert collisions.min() > TRIPLES.min_collisions == 63
 
 
-@pytest.mark.parametrize("settings", [{"similarity": 0}, {"similarity": 0.05}, {"shingle_words": 0}])
-def test_impossible_settings_are_refused(settings):
+@pytest.mark.parametrize("fields", [{"similarity": 0}, {"similarity": 0.05}, {"shingle_words": 0}])
+def test_impossible_settings_are_refused(fields):
     with pytest.raises(ValueError):
-        MinHash(**settings)
+        MinHash(**fields)

@@ -30,7 +30,7 @@ def test_without_relaxation_the_search_is_exact(spark):
     vectors = draw.normal(size=(900, 5)) * draw.lognormal(size=(900, 1))
     vectors[::3] = [9, 9, 9, 0.1, 0]
     rows = [*enumerate(vectors.tolist()), (1000, [1.0, 2.0]), (1001, [-3.0, 1.0]), (1020, [5.0])]
-    unusable = [None, [], [0.0] * 5, *([x, 1.0, 1.0, 1.0, 1.0] for x in (None, math.nan, -math.inf))]
+    unusable = [None, [], [0.0] * 5, *([x] + [1.0] * 4 for x in (None, math.nan, -math.inf))]
     odd = [*((2000 + 20 * n, v) for n, v in enumerate(unusable)), (None, [9.0] * 5), *rows[:30]]
     embeddings = table(spark, rows + odd, EMBEDDINGS)
     index = build_index(embeddings, shard_rows=250, leaf_rows=4)
@@ -38,7 +38,8 @@ def test_without_relaxation_the_search_is_exact(spark):
     query_ids = [vec_id for vec_id, _ in rows if vec_id % 20 == 0]
     assert_rows(found, list(brute_force(rows, query_ids, 7)))
     assert index.trees.count() == len(rows)
-    assert recall(found.where("rank = 1 AND query_id < 900"), found.where("query_id < 900")) == 1 / 7
+    answered = found.where("query_id < 900")
+    assert recall(answered.where("rank = 1"), answered) == 1 / 7
 
 
 def test_relaxation_trades_recall_for_comparisons():

@@ -65,7 +65,8 @@ def sequences_of(pieces, capacity):
 
 @pytest.mark.parametrize("pool_tokens", [4_000_000, 1000], ids=["large pools", "small pools"])
 def test_every_token_has_one_place_in_few_sequences(spark, pool_tokens):
-    odd = [None, "", " ", "a<|endoftext|>b", prose("long", 20_000), " a" * 63, " a" * 64, " a" * 127]
+    odd = [None, "", " ", "a<|endoftext|>b", prose("long", 20_000)]
+    odd += [" a" * tokens for tokens in (63, 64, 127)]
     rows = list(enumerate([*odd, *(prose(n, 1 + n % 37) for n in range(400))]))
     rows += [rows[20], (None, "no id")]
     packed = pack_documents(

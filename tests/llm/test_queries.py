@@ -20,7 +20,9 @@ def pairs(folder, name, *columns):
     return rows_of(pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)))
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "repeated_passages", "exact_copy_groups"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "repeated_passages", "exact_copy_groups"]
+)
 def test_deduplication_matches_sql(spark, snapshot, name):
     with duckdb.connect() as connection:
         connection.register("documents", pq.read_table(f"{snapshot}/documents.parquet"))
