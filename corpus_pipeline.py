@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept and the folder of tables.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +17,10 @@ from feedgauge.llm.line_dedup import drop_repeated_chunks
 from feedgauge.llm.minhash import MinHash
 from feedgauge.llm.mixing import mix_sources, repeating_weights
 from feedgauge.llm.near_dedup import drop_near_duplicates
-from feedgauge.llm.packing import pack_documents
+from feedgauge.llm.packing import assemble_sequences, pack_documents
 from feedgauge.llm.tables import stage
 from feedgauge.llm.toxicity import drop_toxic
+from feedgauge.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the stages, and write a row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), options.tables)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
