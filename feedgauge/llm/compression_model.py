@@ -140,11 +140,6 @@ def _toxic_words(toxic: Counter, ordinary: Counter) -> set[bytes]:
 
     The likelihood ratio must exceed the number of stems tried, so that chance passes about none.
     """
-    in_toxic, in_ordinary = Counter(), Counter()
-    for uses, stems in ((toxic, in_toxic), (ordinary, in_ordinary)):
-        for word, count in uses.items():
-            for stem in _stems(word):
-                stems[stem] += count
     share = toxic.total() / (toxic.total() + ordinary.total())
 
     def enriched(here: float, there: float) -> bool:
@@ -154,11 +149,19 @@ def _toxic_words(toxic: Counter, ordinary: Counter) -> set[bytes]:
         sides = (here, share), (there, 1 - share)
         return sum(n * math.log(n / (here + there) / expected) for n, expected in sides if n)
 
+    in_toxic = Counter()
+    for word, uses in toxic.items():
+        for stem in _stems(word):
+            in_toxic[stem] += uses
     needed = math.log(len(in_toxic))
+    in_ordinary = {stem: 0 for stem, uses in in_toxic.items() if -uses * math.log(share) > needed}
+    for word, uses in ordinary.items():
+        for stem in in_ordinary.keys() & _stems(word):
+            in_ordinary[stem] += uses
     telling = {
         stem
-        for stem, count in in_toxic.items()
-        if enriched(count, in_ordinary[stem]) and evidence(count, in_ordinary[stem]) > needed
+        for stem, there in in_ordinary.items()
+        if enriched(in_toxic[stem], there) and evidence(in_toxic[stem], there) > needed
     }
     # A single word has few uses to go by, so its stem is trusted unless they clearly disagree.
     return {w for w, n in toxic.items() if _stems(w) & telling and enriched(4 * n, ordinary[w])}
