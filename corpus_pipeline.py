@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept and the folder of tables.
+All but the last return the columns that they were given, whatever their names, and no documents
+give no rows. Null and empty texts pass the filters, weigh nothing in the mix and are packed as an
+end token alone. Rows without an id are never taken for duplicates. Repeated rows become one when
+near copies are dropped. Texts are always taken whole, and ties go to the smaller id.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
