@@ -11,7 +11,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -29,6 +29,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _PROBE = " It's a test,  of 12 cuts: café au lait.\nNext\tline \n\n(漢字 ok) <s> end. ".encode()
 _SPANS_TWO_WORDS = re.compile("[!-~][ Ġ▁]")
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary writes the bytes that Latin-1 can't show as the characters from U+0100 on.
+_STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], range(0x100, 0x200)))
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class Boundaries:
         return cuts
 
 
-Encode = Callable[[list[str]], list[list[int]]]
+Encode = Callable[[list[str]], Iterable[list[int]]]
 
 
 def _sentencepiece(model: bytes) -> tuple[Encode, list[Boundaries]]:
@@ -82,18 +85,31 @@ def _tokenizers(model: bytes) -> tuple[Encode, list[Boundaries]]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     added = tokenizer.get_added_tokens_decoder().values()
-    splitter = json.loads(model)["pre_tokenizer"] or {}
-    rules = [Boundaries(), Boundaries(eat_space=True)]
-    if any(t.rstrip for t in added) or any(map(_SPANS_TWO_WORDS.search, tokenizer.get_vocab())):
-        rules = []
-    elif splitter.get("use_regex") and not tokenizer.normalizer:
-        if not any(t.lstrip or t.single_word or re.search("[.,\n]", t.content) for t in added):
-            rules.insert(0, Boundaries(punctuation=True))
+    splitter, merge = json.loads(model)["pre_tokenizer"] or {}, tokenizer.model.tokenize
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return encode, rules
+    def encode_byte_level(texts: list[str]) -> Iterator[list[int]]:
+        """A plain word has nothing to split, so it goes straight to the tokenizer's merges."""
+        plain = list(map(bool, map(_LATIN_WORD.fullmatch, texts)))
+        others = iter(encode([text for text, is_plain in zip(texts, plain) if not is_plain]))
+        for text, is_plain in zip(texts, plain):
+            if is_plain:
+                yield [t.id for t in merge(text.encode().decode("latin-1").translate(_STAND_INS))]
+            else:
+                yield next(others)
+
+    def stands_apart(token: tokenizers.AddedToken) -> bool:
+        return bool(re.fullmatch(r"<[^.,\s]*>", token.content)) and not token.single_word
+
+    spans_words = any(map(_SPANS_TWO_WORDS.search, tokenizer.get_vocab()))
+    if spans_words or any(token.lstrip or token.rstrip for token in added):
+        return encode, []
+    is_byte_level = splitter.get("use_regex") and not splitter["add_prefix_space"]
+    if is_byte_level and tokenizer.normalizer is None and all(map(stands_apart, added)):
+        return encode_byte_level, [Boundaries(punctuation=True)]
+    return encode, [Boundaries(), Boundaries(eat_space=True)]
 
 
 _LIBRARIES = {".model": _sentencepiece, ".json": _tokenizers}
