@@ -157,7 +157,9 @@ def start_new_users(
         with cached(counts.read().where(F.col("day").between(min(days), max(days)))) as current:
             table.replace_days(current.where("users > 0"), distinct_days(current, "day"))
 
-    users = _first_days(feed)
+    # Spark fails to cache a micro-batch that it knows to be sorted. This merges no partitions, but
+    # makes it forget the order.
+    users = _first_days(feed).coalesce(1 << 30)
     return runner.start_aggregate(users, "update", store, "first-days", table.path, every)
 
 

@@ -76,7 +76,7 @@ def spiking_messages(spark):
 
 
 def spiking_readings(spark, *spikes):
-    values = [100 + 60 * (n in spikes) for n in range(350)]
+    values = [100 + (n + n // 96) % 2 * 2 + 60 * (n in spikes) for n in range(350)]
     return frame(spark, readings("stories", START, values), METRIC_READINGS)
 
 
@@ -106,12 +106,11 @@ def test_alerts_are_scored_against_the_incidents_that_they_overlap(spark, folder
     ]
     incidents = frame(spark, [(n, *report) for n, report in enumerate(reports)], KNOWN_INCIDENTS)
     inputs = spiking_readings(spark, 320, 330), feed_of(spark, []), spiking_messages(spark)
-    scores = review_alerts(*inputs, incidents, Buckets(START, moment(350)), folder, [1, 1000])
-    # A flat series has a band of no width, however it is scaled.
-    assert_rows(scores, [(width, 2, 5, 0.5, 0.4, 15.0) for width in (1.0, 1000.0)])
+    scores = review_alerts(*inputs, incidents, Buckets(START, moment(350)), folder, [3, 1000])
+    assert_rows(scores, [(3.0, 2, 5, 0.5, 0.4, 15.0), (1000.0, 0, 5, None, 0.0, None)])
     assert_rows(spark.read.parquet(f"{folder}/feed").select("alerts", "incidents"), [(0, 1)] * 2)
     messenger = spark.read.parquet(f"{folder}/messages")
-    assert_rows(messenger.select("width", "recall"), [(1.0, 1.0), (1000.0, 0.0)])
+    assert_rows(messenger.select("width", "recall"), [(3.0, 1.0), (1000.0, 0.0)])
 
 
 def test_an_outage_counts_as_zero_and_leaves_the_rate_undefined(spark, folder):
