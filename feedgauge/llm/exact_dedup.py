@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.llm.spaces import squeeze_spaces
 from feedgauge.llm.tables import join_totals
-from feedgauge.session import cached
+from feedgauge.session import cached, default_settings
 from feedgauge.sources.folders import literal_path
 from feedgauge.sources.parquet import read_all_files, read_stream
 from feedgauge.streaming.runner import start_aggregate
@@ -25,6 +25,8 @@ from feedgauge.streaming.runner import start_aggregate
 _DOCUMENTS = "doc_id long, text string"
 # ``other_text`` is null, unless the text differs from the witness's in spite of its digest.
 _ARRIVALS = "doc_id long, digest binary, witness_id long, other_text string"
+# After its only batch, a run has no use for the memory and disk that an open store reserves.
+_CLOSE_STORES = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 def sha256(text: Column) -> Column:
@@ -90,7 +92,9 @@ def start_exact_dedup(
     def store(batch: DataFrame, load_id: str) -> None:
         _record(batch, f"{folder}/arrivals/{load_id}")
 
-    return start_aggregate(both, "update", store, "documents", folder, every)
+    is_one_batch = every is None and files_per_batch is None
+    with default_settings(spark, _CLOSE_STORES if is_one_batch else {}):
+        return start_aggregate(both, "update", store, "documents", folder, every)
 
 
 def read_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
