@@ -58,9 +58,8 @@ def _record(batch: DataFrame, path: str) -> None:
     hits = arrivals.where("locator != seen")
     locators = hits.select(F.explode(F.array("locator", "seen")).alias("locator")).distinct()
     with cached(_fetch(locators)) as texts:
-        compared = arrivals.join(texts, "locator", "left").join(
-            texts.toDF("seen", "seen_text"), "seen", "left"
-        )
+        compared = arrivals.join(texts, "locator", "left")
+        compared = join_totals(compared, texts.toDF("seen", "seen_text"), "seen", "left")
         other_text = F.when(~F.col("text").eqNullSafe(F.col("seen_text")), F.col("text"))
         checked = compared.select("doc_id", "digest", "witness_id", other_text.alias("other_text"))
         checked.write.mode("append").parquet(path)
