@@ -114,8 +114,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
     The result has ``conv_id``, ``position`` (from 0), ``role``, the machine's ``fault`` or null,
     and ``segments``. A conversation's text is all its segments in order. Faulty turns are formatted
-    like any other. A long conversation is split by ranges of ``turn``, and each part is told the
-    state and position that it starts in, so no task holds a whole conversation.
+    like any other. A long conversation is split by ranges of ``turn``, and each ``part`` is told
+    the state and position that it starts in. One that ``is_short`` is a single bounded part.
 
     A null text or role is empty. Turns without a number come last. Turns with the same number,
     repeated rows included, all count, ordered by role and then text. Rows without a ``conv_id``
@@ -133,12 +133,14 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("exit_state")
     )
     across = Window.partitionBy("conv_id").orderBy("part")
+    total = F.sum("turns").over(Window.partitionBy("conv_id"))
     parts = parts.select(
         "conv_id",
         "part",
         F.lag("exit_state").over(across).alias("entry_state"),
         (F.sum("turns").over(across) - F.col("turns")).alias("before"),
-        F.sum("turns").over(Window.partitionBy("conv_id")).alias("total"),
+        total.alias("total"),
+        ((F.col("turns") == total) & (total <= TURNS_PER_PART)).alias("is_short"),
     )
     within = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     state = F.coalesce(F.lag("role").over(within), "entry_state")
@@ -149,6 +151,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         "role",
         template.machine.fault(state, F.col("role"), position == F.col("total") - 1).alias("fault"),
         template.segments(F.col("role"), F.col("text")).alias("segments"),
+        "part",
+        "is_short",
     )
 
 

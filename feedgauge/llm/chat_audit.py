@@ -10,6 +10,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedgauge.llm.chat import ChatTemplate, unescape
 
@@ -66,7 +67,13 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
     ``formatted_chars`` is the whole length, and ``n_faults`` counts the faulty turns.
 
     A SHA-256 digest can't be computed in parts, so one task reads each conversation, as a stream.
+    Short ones are read where they were formatted, and only the others are shuffled again.
     """
-    turns = formatted.select("conv_id", "position", "fault", "segments")
-    in_order = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    turn = ["position", "fault", "segments"]
+    short = formatted.where("is_short").groupBy("conv_id", "part")
+    short = short.agg(F.sort_array(F.collect_list(F.struct(*turn))).alias("turns"))
+    long = formatted.where("NOT is_short").select("conv_id", *turn).repartition("conv_id")
+    in_order = short.select("conv_id", F.inline("turns")).union(
+        long.sortWithinPartitions("conv_id", "position")
+    )
     return in_order.mapInArrow(partial(_audit_all, template=template), _AUDIT)
