@@ -13,6 +13,7 @@ packed fingerprints, each distinct one once per shard, so copies make no bucket
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,7 @@ _RESULT = (
     "spans array<struct<start: long, length: long>>, text string"
 )
 _SHARDS_PER_TASK = 8
+_BYTES_PER_WORD = 8
 
 # A probe is 30 bits of fingerprint and two flags. A false hit only costs a fruitless extension.
 _PROBE = np.dtype("<u4")
@@ -178,6 +180,15 @@ class _ShardSteps:
         )
 
 
+def shard_count(corpus_bytes: int, shard_bytes: int = BATCH_BYTES) -> int:
+    """How many shards a corpus gets: no more than a shard has words, even if they must be larger.
+
+    A window that stands in every shard then at most doubles the records of its bucket. By default,
+    shards grow from about 2 TB of text on, and hold 28 MB at 100 TB.
+    """
+    return 1 + min(corpus_bytes // shard_bytes, math.isqrt(corpus_bytes // _BYTES_PER_WORD))
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, shard_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -187,7 +198,8 @@ def remove_repeated_passages(
     judged on the input, by their words alone and as written. The result has a row per input row:
     ``doc_id``, ``n_words``, ``n_removed``, the maximal removed ``spans`` (``start`` and ``length``
     in words) and the ``text`` without them, in which all other white space is as it was.
-    ``shard_bytes`` sets how much text one task holds at once, and doesn't change the result.
+    ``shard_bytes`` sets how much text one task holds at once, as far as ``shard_count`` allows,
+    and doesn't change the result.
 
     A null text becomes an empty one, and a text shorter than a window loses nothing. Rows that
     share a ``doc_id`` follow each other in the order of their texts, so a repeated row is a repeat.
@@ -198,7 +210,7 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
-    count = 1 + (texts.agg(F.sum(row_bytes)).first()[0] or 0) // shard_bytes
+    count = shard_count(texts.agg(F.sum(row_bytes)).first()[0] or 0, shard_bytes)
     configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(configured, count // _SHARDS_PER_TASK)
     steps = _ShardSteps(window, buckets=count)

@@ -3,7 +3,7 @@ from itertools import groupby
 
 import pytest
 
-from feedgauge.llm.substring_dedup import remove_repeated_passages
+from feedgauge.llm.substring_dedup import remove_repeated_passages, shard_count
 from feedgauge.llm.tables import stage
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, edited, plan_of, prose, words_of
@@ -62,6 +62,13 @@ def test_nothing_to_compare(spark, rows):
     check(spark, rows, 20, 1 << 22)
 
 
+def test_a_window_in_every_shard_cannot_flood_its_bucket():
+    assert shard_count(0) == 1
+    assert shard_count(30 << 30, 4 << 20) == 7681
+    shards = shard_count(10**14)
+    assert shards < 10**14 / shards / 6 and 10**14 / shards < 32 << 20
+
+
 def test_texts_are_read_and_shuffled_once(spark):
     docs = stage(documents(spark, [(n, prose(n % 2, 60)) for n in range(6)]), "documents")
     cleaned = remove_repeated_passages(docs)
