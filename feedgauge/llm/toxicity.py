@@ -11,11 +11,17 @@ from feedgauge.llm.compression_model import CompressionModel, Compressors, fit_m
 from feedgauge.llm.spaces import or_empty
 from feedgauge.llm.tables import stage
 
+_LONG_TEXT_SHARE = 0.05
+
 
 def _sample_of(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The texts with the lowest hashes, as many as both bounds allow."""
-    lowest = labelled.where(F.col("bytes") <= max_bytes).orderBy("draw").limit(max_rows)
-    summed = lowest.withColumn("so_far", F.sum("bytes").over(Window.orderBy("draw")))
+    """The texts with the lowest hashes, as many as both bounds allow.
+
+    Very long ones come last, so that a few of them can't crowd out all the others.
+    """
+    order = [F.col("bytes") > max_bytes * _LONG_TEXT_SHARE, F.col("draw")]
+    lowest = labelled.where(F.col("bytes") <= max_bytes).orderBy(order).limit(max_rows)
+    summed = lowest.withColumn("so_far", F.sum("bytes").over(Window.orderBy(order)))
     return summed.where(F.col("so_far") <= max_bytes).select("doc_id", "draw", "toxic")
 
 

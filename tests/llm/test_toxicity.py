@@ -70,6 +70,17 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(training, model
     assert train_toxicity_model(docs, labels, max_bytes=50).dictionaries == ()
 
 
+def test_very_long_labelled_texts_do_not_crowd_out_the_sample(spark, training):
+    docs, labels = training
+    books = [(n, prose(n, 14_000)[:95_000]) for n in range(2000, 2020)]
+    book_labels = spark.createDataFrame([(n, n % 2) for n, _ in books], LABELS)
+    with_books = docs.union(documents(spark, books)), labels.union(book_labels)
+    fitted = train_toxicity_model(*with_books, max_bytes=100_000)
+    clean, toxic = scores(spark, fitted, [sample(1001), sample(1000)])
+    assert clean < 0.3 < toxic
+    assert fitted.dictionaries == train_toxicity_model(*training, max_bytes=100_000).dictionaries
+
+
 @pytest.mark.parametrize("marks", [[], [0, 0], [0, 1, 1, 1]], ids=["none", "one class", "too few"])
 def test_without_evidence_every_text_scores_the_toxic_share(spark, marks):
     docs = documents(spark, [(n, f"text {n}") for n in range(len(marks))])
