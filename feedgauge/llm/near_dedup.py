@@ -9,8 +9,11 @@
    are split into bounded blocks, and each block is joined in one task.
 4. A list may still span several components. Its documents outside the largest one then visit the
    other blocks on the list, which covers every pair that could still change the result.
+5. Pages of one template *crowd* a list with more than a block of such outsiders. These lists come
+   last, and an exact bound on the similarity skips the pages with too much text of their own.
 
-So a group of near copies costs about one comparison per member, and no list is ever cut short.
+So a group of near copies or a template costs about one comparison per member, and no list is ever
+cut short.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm.batches import BATCH_BYTES, ranges_within, unpack
 from feedgauge.llm.components import connected_components
 from feedgauge.llm.minhash import MinHash, digest_of, link_block
+from feedgauge.llm.overlap_bound import linkable
 from feedgauge.llm.tables import join_totals, stage
 
 # A block's load is its shingles plus a charge per document, which bounds its pairs too.
@@ -114,18 +118,22 @@ def _home_seats(members: DataFrame) -> DataFrame:
     )
 
 
-def _visits(members: DataFrame) -> DataFrame:
-    """The blocks, but for their own, that documents outside a list's main component must meet."""
-    entries = members.select("*", F.explode("prefix").alias("posting")).drop("prefix")
+def _mixed_lists(entries: DataFrame) -> DataFrame:
+    """The entries of the lists that have ``outsiders`` beside their ``main`` component."""
     sizes = entries.groupBy("posting", "component").count()
-    main = F.max(F.struct("count", "component"))["component"].alias("main")
-    mixed = sizes.groupBy("posting").agg(main, F.count("*").alias("kinds")).where("kinds > 1")
-    outsiders = join_totals(entries, mixed, "posting").where("component != main")
+    lists = sizes.groupBy("posting").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    return stage(join_totals(entries, lists.where("outsiders > 0"), "posting"), "lists")
+
+
+def _visits(lists: DataFrame) -> DataFrame:
+    """The blocks, but for their own, that documents outside a list's main component must meet."""
     visitor = ["doc_id", "component", "load", F.struct("home", "block").alias("own")]
-    homes = entries.select("posting", "home", "blocks").distinct()
-    visits = outsiders.select("posting", *visitor).join(homes, "posting").drop("posting").distinct()
-    visits = visits.withColumn("block", _each_of("blocks"))
-    return visits.where(F.col("own") != F.struct("home", "block")).drop("own", "blocks")
+    outsiders = lists.where("component != main").select("posting", *visitor)
+    visits = join_totals(outsiders, lists.select("posting", "home", "block").distinct(), "posting")
+    return visits.where(F.col("own") != F.struct("home", "block")).drop("own", "posting").distinct()
 
 
 def _visit_seats(members: DataFrame, visits: DataFrame, block_load: int) -> DataFrame:
@@ -166,15 +174,29 @@ def _components(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_load:
     digests = sets.select("doc_id", "digest")
     candidates = stage(prefixes.join(digests, "doc_id").join(texts, "doc_id"), "candidates")
 
-    loads = sets.select("doc_id", (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load"))
+    load = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load")
+    loads = sets.select("doc_id", "n_shingles", load)
     members = stage(_homes(prefixes).join(loads, "doc_id"), "homes")
     members = join_totals(members, _split(members, ["home"], block_load, "blocks"), "home")
-    members = members.withColumn("block", _one_of("blocks"))
-    at_home = connected_components(_links(_home_seats(members), candidates, minhash))
-
-    members = stage(_with_component(members, at_home).join(prefixes, "doc_id"), "members")
-    seats = _visit_seats(members, stage(_visits(members), "visits"), block_load)
-    return connected_components(_links(seats, candidates, minhash).union(at_home))
+    members = stage(members.withColumn("block", _one_of("blocks")), "members")
+    known = connected_components(_links(_home_seats(members), candidates, minhash))
+
+    def after_visits(lists: DataFrame, known: DataFrame) -> DataFrame:
+        visits = stage(_visits(lists), "visits")
+        if visits.isEmpty():
+            return known
+        seats = _visit_seats(_with_component(members, known), visits, block_load)
+        return connected_components(_links(seats, candidates, minhash).union(known))
+
+    entries = _with_component(members, known).join(prefixes.drop("centrality"), "doc_id")
+    lists = _mixed_lists(entries.withColumn("posting", F.explode("prefix")).drop("prefix"))
+    is_crowded = F.col("outsiders") * _DOCUMENT_LOAD > block_load
+    known = after_visits(lists.where(~is_crowded), known)
+    crowded = lists.where(is_crowded).drop("component", "main", "outsiders")
+    if crowded.isEmpty():
+        return known
+    hopeful = linkable(_with_component(crowded, known), candidates, minhash)
+    return after_visits(_mixed_lists(hopeful), known)
 
 
 def find_near_duplicates(
@@ -212,5 +234,5 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     dropped = find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
     longest = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc(), "row.text")
-    ranked = rows.withColumn("rank", F.row_number().over(longest))
-    return ranked.where("rank = 1 OR doc_id IS NULL").select("row.*")
+    ranked = rows.where("doc_id IS NOT NULL").withColumn("rank", F.row_number().over(longest))
+    return ranked.where("rank = 1").select("row.*").union(docs.where("doc_id IS NULL"))

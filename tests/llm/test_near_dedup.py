@@ -5,8 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedgauge.llm import near_dedup
 from feedgauge.llm.minhash import MinHash
 from feedgauge.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from feedgauge.llm.overlap_bound import linkable
+from feedgauge.llm.tables import stage
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, edited, prose, words_of
 
@@ -55,6 +58,47 @@ def test_components_are_those_of_comparing_all_pairs(spark, block_load):
     assert_rows(found, brute_force(rows))
 
 
+def test_pages_of_one_template_do_not_all_visit_each_other(spark, monkeypatch):
+    visits = []
+
+    def stage_and_watch(rows, label):
+        staged = stage(rows, label)
+        visits.extend(staged.collect() if label == "visits" else [])
+        return staged
+
+    monkeypatch.setattr(near_dedup, "stage", stage_and_watch)
+    template = prose("template", 172)
+    pages = [f"{template} {prose(n, 22 + n % 30)}" for n in range(300)]
+    twins = [f"{page} again" for page in pages[:60]]
+    # The first two are exactly 85% similar, and the third falls just short of that with either.
+    bare = [f"{template} {prose(('bare', n), words)}" for n, words in enumerate([10, 20, 21])]
+    rows = list(enumerate(pages + twins + bare))
+    found = find_near_duplicates(documents(spark, rows + rows[:5]), TRIPLES, block_load=30_000)
+    assert_rows(found, brute_force(rows))
+    # The pages fill about 40 blocks, so visiting them all would take 40 visits each.
+    assert 0 < len(visits) < 2 * len(rows)
+
+
+def test_the_bound_keeps_every_document_that_reaches_the_threshold(spark):
+    template, ending = prose("template", 172), prose("ending", 60)
+    endings = {1: prose(1, 10), 2: prose(2, 20), 3: prose(3, 25), 4: ending, 5: ending + " more"}
+    # Documents 6 and 7 are one component, and the long ending of 7 isn't held against 6.
+    endings |= {6: prose(6, 15), 7: f"{prose(6, 15)} {prose(7, 30)}"}
+    texts = [(n, f"{template} {own}") for n, own in endings.items()]
+    entries = spark.createDataFrame(
+        [(0, n, min(n, 6), len(words_of(text)) - 2) for n, text in texts],
+        "posting long, doc_id long, component long, n_shingles long",
+    )
+    texts = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def kept(some, texts):
+        return {row.doc_id for row in linkable(some, texts, TRIPLES).collect()}
+
+    assert kept(entries.where("doc_id != 5"), texts) == {1, 2, 6}
+    assert kept(entries, texts) == {1, 2, 3, 4, 5, 6}
+    assert kept(entries.where("doc_id < 4"), texts.union(texts)) == {1, 2}
+
+
 def test_dropping_keeps_columns_and_handles_repeated_and_missing_ids(spark):
     text, other = prose(1, 300), prose(2, 300)
     rows = [(1, text), (1, text), (1, "short"), (2, edited(text, 0, 2)), (3, other), (4, None)]
