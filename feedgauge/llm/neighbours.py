@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product, from a vantage-point tree per shard.
 
 Vectors are dealt to shards by a hash of their id, so copies of one vector make no shard hot. Each
-bounded block of queries meets each shard in one task, and the shards' best are then merged.
+bounded block of queries meets each shard in one task. A task passes on only each query's best over
+all its shards, and those are then merged.
 """
 
 from __future__ import annotations
@@ -59,6 +60,11 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
 
 
+def _highest_scores(found: pa.Table) -> pa.Table:
+    best = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    return best.select(["query_id", "vec_id", "score_max"]).rename_columns(found.column_names)
+
+
 def build_index(embeddings: DataFrame, shard_rows: int = 8192, leaf_rows: int = 128) -> VectorIndex:
     """Index every usable row of ``(vec_id, embedding)``. Nothing is fitted or sampled.
 
@@ -92,7 +98,8 @@ def search_index(
 
     Queries are rows of ``(vec_id, embedding)``, usable as in ``build_index``. They meet only
     vectors of their own length, and never one with their own id. Of indexed rows that share an id
-    the one with the largest norm counts; queries that share one are answered as one.
+    and a length, the one with the largest norm counts. Queries that share an id are answered as
+    one.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and the relaxation must be at least 1")
@@ -107,7 +114,8 @@ def search_index(
             filled = np.nonzero(best.scores > -np.inf)
             columns = [ids[filled[0]], best.found[filled], best.scores[filled]]
             answers.append(pa.table(columns, ["query_id", "vec_id", "score"]))
-        return pa.concat_tables(answers)
+        found, has_twins = pa.concat_tables(answers), len(block["vec_id"].unique()) < len(block)
+        return _highest_scores(found) if has_twins else found
 
     asked, blocks = _deal(_usable(queries), block_rows, "block")
     shards = index.trees.groupBy("dimensions").agg(F.max("shard").alias("last"))
@@ -116,9 +124,8 @@ def search_index(
     asked = spread(_for_each(asked, stage(shards, "tree-counts"), "shard"), *tile).groupBy(*tile)
     found = trees.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
 
-    distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = distinct.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

@@ -6,7 +6,7 @@ import pytest
 from feedgauge.llm.neighbours import build_index, recall, search_index
 from feedgauge.llm.vantage_tree import TreeSearch, build_tree
 from tests.compare import assert_rows
-from tests.llm.corpus import table
+from tests.llm.corpus import plan_of, table
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -42,6 +42,16 @@ def test_without_relaxation_the_search_is_exact(spark):
     assert recall(answered.where("rank = 1"), answered) == 1 / 7
 
 
+def test_queries_with_one_id_share_an_answer_and_only_the_best_are_shuffled(spark):
+    rows = [(1, [5.0, 4.0]), (2, [3.0, 0.0]), (3, [0.0, 2.0]), (4, [1.0, 1.0])]
+    index = build_index(table(spark, rows, EMBEDDINGS), shard_rows=2)
+    found = search_index(index, table(spark, [(9, [1.0, 0.0]), (9, [0.0, 1.0])], EMBEDDINGS), k=3)
+    assert_rows(found, [(9, 1, 1, 5.0), (9, 2, 2, 3.0), (9, 3, 3, 2.0)])
+    after_search = plan_of(found).split("FlatMapCoGroupsInArrow")[0]
+    _, before_shuffle = after_search.split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
+
+
 def test_relaxation_trades_recall_for_comparisons():
     vectors = np.random.default_rng(1).normal(size=(4000, 6))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
