@@ -35,6 +35,7 @@ from feedgauge.llm.tables import join_totals, stage
 # A block's load is its shingles plus a charge per document, which bounds its pairs too.
 BLOCK_LOAD = 500_000
 _DOCUMENT_LOAD = 3_000
+_SHORT_LIST = 16
 
 
 def _sign(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
@@ -124,16 +125,25 @@ def _mixed_lists(entries: DataFrame) -> DataFrame:
     lists = sizes.groupBy("posting").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
+        (F.sum("count") <= _SHORT_LIST).alias("is_short"),
     )
     return stage(join_totals(entries, lists.where("outsiders > 0"), "posting"), "lists")
 
 
 def _visits(lists: DataFrame) -> DataFrame:
-    """The blocks, but for their own, that documents outside a list's main component must meet."""
+    """The blocks, but for their own, that documents outside a list's main component must meet.
+
+    A short list names its blocks. Long ones mostly name the same homes, so each names a home
+    once, and a visitor's homes are expanded to their blocks after that.
+    """
     visitor = ["doc_id", "component", "load", F.struct("home", "block").alias("own")]
     outsiders = lists.where("component != main").select("posting", *visitor)
-    visits = join_totals(outsiders, lists.select("posting", "home", "block").distinct(), "posting")
-    return visits.where(F.col("own") != F.struct("home", "block")).drop("own", "posting").distinct()
+    named = F.when(F.col("is_short"), F.array("block")).alias("named")
+    hosts = lists.select("posting", "home", "blocks", named).distinct()
+    visits = join_totals(outsiders, hosts, "posting").drop("posting").distinct()
+    block = F.explode(F.coalesce("named", F.sequence(F.lit(0), F.col("blocks") - 1)))
+    visits = visits.withColumn("block", block).where(F.col("own") != F.struct("home", "block"))
+    return visits.drop("own", "blocks", "named").distinct()
 
 
 def _visit_seats(members: DataFrame, visits: DataFrame, block_load: int) -> DataFrame:
@@ -192,7 +202,7 @@ def _components(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_load:
     lists = _mixed_lists(entries.withColumn("posting", F.explode("prefix")).drop("prefix"))
     is_crowded = F.col("outsiders") * _DOCUMENT_LOAD > block_load
     known = after_visits(lists.where(~is_crowded), known)
-    crowded = lists.where(is_crowded).drop("component", "main", "outsiders")
+    crowded = lists.where(is_crowded).drop("component", "main", "outsiders", "is_short")
     if crowded.isEmpty():
         return known
     hopeful = linkable(_with_component(crowded, known), candidates, minhash)
