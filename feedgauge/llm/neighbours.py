@@ -92,9 +92,10 @@ def search_index(
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    With a ``relaxation`` of 1 the search is exact. A larger one prunes more and may miss some
-    neighbours, but scores are always the true products, in double precision. Ties go to the
-    smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
+    With a ``relaxation`` of 1 the search is exact. A larger one prunes more and misses
+    neighbours, even most of them if the norms differ. Scores are always the true products, in
+    double precision. Ties go to the smaller ``vec_id``, and a query with fewer than ``k``
+    candidates gets them all.
 
     Queries are rows of ``(vec_id, embedding)``, usable as in ``build_index``. They meet only
     vectors of their own length, and never one with their own id. Of indexed rows that share an id

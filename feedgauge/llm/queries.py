@@ -25,7 +25,8 @@ PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT = "byte_bpe_50k.json", 1024,
 COUNTING_TOKENIZER, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_THRESHOLD = 0.3
-PRUNING_RELAXATION = 4.0
+# Exact, since a relaxed search misses most neighbours once some vectors are longer than the rest.
+PRUNING_RELAXATION = 1.0
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

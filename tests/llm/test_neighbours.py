@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from feedgauge.llm.neighbours import build_index, recall, search_index
+from feedgauge.llm.queries import nearest_neighbours
 from feedgauge.llm.vantage_tree import TreeSearch, build_tree
 from tests.compare import assert_rows
 from tests.llm.corpus import plan_of, table
@@ -42,6 +43,20 @@ def test_without_relaxation_the_search_is_exact(spark):
     assert recall(answered.where("rank = 1"), answered) == 1 / 7
 
 
+@pytest.mark.parametrize(("sigma", "stretch"), [(0, 2), (0.25, 1)], ids=["one long", "log-normal"])
+def test_production_settings_miss_no_neighbour_among_unequal_norms(spark, folder, sigma, stretch):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(2000, 64))
+    vectors *= draw.lognormal(0, sigma, (2000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= stretch
+    rows = list(enumerate(vectors.tolist()))
+    table(spark, rows, EMBEDDINGS).write.parquet(f"{folder}/embeddings.parquet")
+    true = list(brute_force(enumerate(vectors), range(0, 2000, 20), 20))
+    found = nearest_neighbours(spark, folder)
+    assert recall(found, spark.createDataFrame(true, found.schema)) == 1
+    assert_rows(found, true)
+
+
 def test_queries_with_one_id_share_an_answer_and_only_the_best_are_shuffled(spark):
     rows = [(1, [5.0, 4.0]), (2, [3.0, 0.0]), (3, [0.0, 2.0]), (4, [1.0, 1.0])]
     index = build_index(table(spark, rows, EMBEDDINGS), shard_rows=2)
