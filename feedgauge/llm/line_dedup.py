@@ -1,9 +1,9 @@
-"""Repeated runs of lines, found by content-defined chunking. Only SQL functions are used.
+"""Repeated runs of lines, found by overlapping chunks. Only SQL functions are used.
 
-Whether a chunk ends after a line depends on that line and the two before it, and on nothing else.
-So a passage is cut in the same places wherever it stands, and an edit disturbs only the chunks
-beside it. Chunks are counted by fingerprint, and only those that seem repeated are shuffled as
-text, to be compared byte for byte.
+A chunk reaches from each line of words to the next. So a passage has the same chunks wherever it
+stands, and they cover it from its first line to its last, however short it is. Chunks are counted
+by fingerprint, and only those that seem repeated are shuffled as text, to be compared byte for
+byte.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from feedgauge.llm.spaces import has_words
 from feedgauge.llm.tables import join_totals, stage
 
-MIN_LINES = 2
-
 
 def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once rather than for each element of an array."""
@@ -29,8 +27,12 @@ def _range(start: Column, end: Column) -> Column:
     return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def _ranges(starts: Column, ends: Column) -> Column:
-    return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    return F.zip_with(starts, ends, _span)
 
 
 def _lines_in(lines: Column, span: Column) -> Column:
@@ -46,52 +48,40 @@ def _version(text: str) -> Column:
     return F.xxhash64(text).alias("version")
 
 
-def _chunk_spans(lines: Column, modulus: int) -> Column:
-    """Half-open ranges of line numbers that cover the document.
+def _chunk_spans(lines: Column) -> Column:
+    """Half-open ranges of line numbers, each with two successive lines of words.
 
-    A line is marked if the rolling hash of its own hash and its predecessor's is divisible by
-    ``modulus``. A chunk ends at the first of each run of marked lines, which makes it two lines
-    long at least. No chunk ends so near the document's end that a single line would be left.
+    Such a pair makes a further chunk with the blank lines before it, and one with those after it,
+    so that a gap goes where it is repeated too and hides no copy where it isn't.
     """
 
-    def cuts_by(hashes: Column) -> Column:
-        def marked(line: Column) -> Column:
-            return F.pmod(F.xxhash64(F.get(hashes, line - 1), hashes[line]), F.lit(modulus)) == 0
+    def pairs(edges: Column) -> Column:
+        def around(n: Column) -> Column:
+            start, end = edges[n], edges[n + 1] + 1
+            spans = _span(edges[n - 1] + 1, end), _span(start, end), _span(start, edges[n + 2])
+            return F.array_distinct(F.array(*spans))
 
-        places = _range(F.lit(MIN_LINES), F.size(lines) - MIN_LINES + 1)
-        return F.filter(places, lambda place: marked(place - 1) & ~marked(place - 2))
+        return F.flatten(F.transform(_range(F.lit(1), F.size(edges) - 2), around))
 
-    def between(cuts: Column) -> Column:
-        return _ranges(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)))
+    worded = F.filter(_range(F.lit(0), F.size(lines)), lambda place: has_words(lines[place]))
+    return _given(F.concat(F.array(F.lit(-1)), worded, F.array(F.size(lines))), pairs)
 
-    return _given(_given(F.transform(lines, lambda line: F.xxhash64(line)), cuts_by), between)
 
+def line_chunks(docs: DataFrame) -> DataFrame:
+    """The overlapping chunks with two lines of words: ``doc_id``, ``span`` and ``fingerprint``.
 
-def line_chunks(docs: DataFrame, modulus: int = 2) -> DataFrame:
-    """The chunks with two or more lines of words: ``doc_id``, ``span`` and ``fingerprint``.
-
-    ``version`` tells apart texts that share a ``doc_id``. Chunks average ``modulus`` squared over
-    ``modulus - 1`` lines.
+    ``version`` tells apart texts that share a ``doc_id``.
     """
 
     def describe(lines: Column, span: Column) -> Column:
-        return _given(
-            _lines_in(lines, span),
-            lambda chunk: F.struct(
-                span.alias("span"),
-                F.xxhash64(chunk).alias("fingerprint"),
-                F.size(F.filter(chunk, has_words)).alias("worded"),
-            ),
-        )
+        return F.struct(span.alias("span"), F.xxhash64(_lines_in(lines, span)).alias("fingerprint"))
 
     chunks = _given(
-        _lines("text"),
-        lambda lines: F.transform(_chunk_spans(lines, modulus), lambda s: describe(lines, s)),
+        _lines("text"), lambda lines: F.transform(_chunk_spans(lines), lambda s: describe(lines, s))
     )
     named = docs.where("doc_id IS NOT NULL")
     chunked = named.select("doc_id", _version("text"), chunks.alias("chunks"))
-    exploded = chunked.select("doc_id", "version", F.inline_outer("chunks"))
-    return exploded.where(F.col("worded") >= MIN_LINES).drop("worded")
+    return chunked.select("doc_id", "version", F.inline_outer("chunks")).where("span IS NOT NULL")
 
 
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
@@ -115,19 +105,26 @@ def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     return chunks.drop("chunk").join(firsts, firsts.columns, "left_anti")
 
 
+def _merged(spans: Column) -> Column:
+    """Join the spans that overlap or touch. Both their starts and their ends must be in order."""
+    opening = F.filter(spans, lambda s, n: (n == 0) | (F.get(spans, n - 1)["end"] < s["start"]))
+    last = F.size(spans) - 1
+    closing = F.filter(spans, lambda s, n: (n == last) | (s["end"] < F.get(spans, n + 1)["start"]))
+    return _ranges(opening["start"], closing["end"])
+
+
 def _without(lines: Column, spans: Column) -> Column:
     kept = _ranges(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines)))
     return F.array_join(F.flatten(F.transform(kept, lambda span: _lines_in(lines, span))), "\n")
 
 
-def _cleaned(docs: DataFrame, modulus: int) -> DataFrame:
+def _cleaned(docs: DataFrame) -> DataFrame:
     """Each input ``row``, the ``spans`` that it loses or null, and the ``text`` that is left."""
-    if modulus < 2:
-        raise ValueError("the modulus must be at least 2")
-    chunks = stage(line_chunks(docs, modulus), "line-chunks")
+    chunks = stage(line_chunks(docs), "line-chunks")
     repeated = chunks.groupBy("fingerprint").count().where("count > 1")
     suspects = join_totals(chunks, repeated, "fingerprint", "left_semi")
     removals = _spans_by_document(_later_copies(docs, suspects))
+    removals = removals.withColumn("spans", _given(F.col("spans"), _merged))
 
     rows = docs.select("doc_id", _version("text"), F.struct("*").alias("row"))
     shortened = _given(_lines("row.text"), lambda lines: _without(lines, F.col("spans")))
@@ -135,13 +132,14 @@ def _cleaned(docs: DataFrame, modulus: int) -> DataFrame:
     return rows.join(removals, ["doc_id", "version"], "left").withColumn("text", text)
 
 
-def find_repeated_chunks(docs: DataFrame, modulus: int = 2) -> DataFrame:
-    """Remove each chunk of lines wherever it occurs after its first place, and say what went.
+def find_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Remove each run of lines wherever it occurs after its first place, and say what went.
 
     The first place is in the document with the smallest ``doc_id``. Lines end at a line feed and
-    are compared as written. A single line is never removed, nor one padded with blank lines, so
-    headings and stock phrases stay. The result has a row per input row: ``doc_id``, ``n_lines``,
-    ``n_removed``, the removed ``spans`` (half-open ranges of lines) and the remaining ``text``.
+    are compared as written. A run needs two lines of words, so lone headings and stock phrases
+    stay. The blank lines beside a run go only if they are all repeated with it. The result has a
+    row per input row: ``doc_id``, ``n_lines``, ``n_removed``, the removed ``spans`` (half-open
+    ranges of lines that don't touch) and the remaining ``text``.
 
     A null text stays null and has no lines, and a text that loses every line becomes empty. Rows
     with the same ``doc_id`` and text are one document and fare alike; different texts under one id
@@ -151,7 +149,7 @@ def find_repeated_chunks(docs: DataFrame, modulus: int = 2) -> DataFrame:
     spans = F.coalesce("spans", F.array())
     n_lines = F.coalesce(F.array_size(_lines("row.text")), F.lit(0))
     n_removed = F.aggregate(spans, F.lit(0), lambda total, s: total + s["end"] - s["start"])
-    return _cleaned(docs, modulus).select(
+    return _cleaned(docs).select(
         "doc_id",
         n_lines.cast("long").alias("n_lines"),
         n_removed.cast("long").alias("n_removed"),
@@ -160,10 +158,10 @@ def find_repeated_chunks(docs: DataFrame, modulus: int = 2) -> DataFrame:
     )
 
 
-def drop_repeated_chunks(docs: DataFrame, modulus: int = 2) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with all their columns, and the texts that ``find_repeated_chunks`` leaves.
 
     A document that loses all its words goes. One that never had any stays.
     """
-    left = _cleaned(docs, modulus).where(F.col("spans").isNull() | has_words("text"))
+    left = _cleaned(docs).where(F.col("spans").isNull() | has_words("text"))
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

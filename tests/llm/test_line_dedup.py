@@ -2,7 +2,7 @@ from collections import defaultdict
 
 from feedgauge.llm.line_dedup import drop_repeated_chunks, find_repeated_chunks, line_chunks
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words_of
 
 
 def lines(seed, count):
@@ -16,16 +16,26 @@ def spans_by_document(docs):
     return spans
 
 
+def brute_force(rows, longest):
+    """Each text without the runs of up to ``longest`` lines that also begin at an earlier place."""
+    seen = set()
+    for doc_id, text in sorted(rows.items()):
+        removed = set()
+        for start in range(len(text)):
+            for end in range(start + 2, min(start + longest, len(text)) + 1):
+                run = tuple(text[start:end])
+                if run in seen and sum(bool(words_of(line)) for line in run) >= 2:
+                    removed.update(range(start, end))
+                seen.add(run)
+        kept = [line for place, line in enumerate(text) if place not in removed]
+        yield doc_id, len(text), len(removed), "\n".join(kept)
+
+
 def test_chunks_cover_a_text_and_resist_shifts(spark):
     passage = lines("passage", 200)
     docs = documents(spark, [(n, "\n".join(lines(n, n) + passage)) for n in range(5)])
-    inner = []
-    for shift, spans in spans_by_document(docs).items():
-        assert [start for start, _ in spans] == [0, *(end for _, end in spans[:-1])]
-        assert spans[-1][1] == shift + 200 and all(end - start >= 2 for start, end in spans)
-        inner.append([start - shift for start, _ in spans if start - shift >= 3])
-    assert inner == [inner[0]] * 5
-    assert 35 < len(inner[0]) < 65
+    expected = {shift: [(n, n + 2) for n in range(shift + 199)] for shift in range(5)}
+    assert spans_by_document(docs) == expected
 
 
 def test_every_later_copy_of_a_chunk_goes(spark):
@@ -36,18 +46,40 @@ def test_every_later_copy_of_a_chunk_goes(spark):
     rows = {(13 * n) % 101: text for n, text in enumerate(texts)}
     docs = documents(spark, [(doc_id, "\n".join(text)) for doc_id, text in rows.items()])
 
-    seen, expected, spans = set(), [], spans_by_document(docs)
-    for doc_id, text in sorted(rows.items()):
-        kept = []
-        for chunk in (tuple(text[start:end]) for start, end in spans[doc_id]):
-            kept += () if chunk in seen else chunk
-            seen.add(chunk)
-        expected.append((doc_id, len(text), len(text) - len(kept), "\n".join(kept)))
+    expected = list(brute_force(rows, longest=4))
     assert_rows(find_repeated_chunks(docs).drop("spans"), expected)
     assert sum(passage[15] in text for *_, text in expected) == 1
     assert sum("All rights reserved." in text for *_, text in expected) == 9
 
 
+def test_short_blocks_go_whole_whatever_surrounds_them(spark):
+    rows, expected = [], []
+    for size in range(2, 7):
+        block = lines(("block", size), size)
+        for copy in range(12):
+            doc_id = 100 * size + copy
+            before, after = lines((doc_id, "a"), copy % 4), lines((doc_id, "b"), copy % 3)
+            rows.append((doc_id, "\n".join(before + block + after)))
+            spans = [{"start": len(before), "end": len(before) + size}] if copy else []
+            expected.append((doc_id, spans, "\n".join(before + after) if copy else rows[-1][1]))
+    found = find_repeated_chunks(documents(spark, rows))
+    assert_rows(found.select("doc_id", "spans", "text"), expected)
+
+
+def test_blank_lines_hide_no_copy_and_go_where_they_are_repeated_too(spark):
+    texts = [
+        ("\na\n\nb\n\n\nown", "\na\n\nb\n\n\nown"),
+        ("\na\n\nb\n\n", ""),
+        ("c\na\n\nb\nd", "c\nd"),
+        ("e\n \na\n\nb\n\t\nf", "e\n \n\t\nf"),
+        ("b\n\na", "b\n\na"),
+        ("g\nh\ng\nh\ng\nh", "g\nh"),
+    ]
+    docs = documents(spark, [(n, given) for n, (given, _) in enumerate(texts)])
+    expected = [(n, left) for n, (_, left) in enumerate(texts)]
+    assert_rows(find_repeated_chunks(docs).select("doc_id", "text"), expected)
+
+
 ODD_ROWS = [
     (1, "a\nb\n"),
     (1, "a\nb\n"),
