@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from feedgauge.operators.joins import with_groups
 from feedgauge.operators.logs import FEED, LOGS, MESSAGES, both_logs, during
 from feedgauge.periods import Buckets
 
+# A task that looks for repeats holds its rows in memory, at up to 500 bytes each.
+ROWS_PER_TASK = 1_000_000
+_HASH_BINS = 4096
+
 
 def column_counts(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``row_count`` and, as ``n_<column>``, its non-null values of other columns."""
@@ -49,12 +55,12 @@ def audit_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _audit(log: DataFrame, name: str, target: str, unknown_action: Column) -> DataFrame:
     # The most varied column goes first, which is the one that a spill is sorted by.
-    others = (column for column in log.columns if column not in ("time", "loaded_at"))
-    distinct_rows = log.groupBy("time", *others).agg(
-        F.count("*").alias("copies"),
-        F.count_if(missed_nightly_load()).alias("late"),
-        F.count_if(F.col("time") > F.col("loaded_at")).alias("ahead"),
-    )
+    keys = ["time", *(column for column in log.columns if column not in ("time", "loaded_at"))]
+    timing = {"late": missed_nightly_load(), "ahead": F.col("time") > F.col("loaded_at")}
+    counts = [F.count("*").alias("copies"), *(F.count_if(fault).alias(fault) for fault in timing)]
+    # A user's rows of one hour have much in common, so they compress well if they travel together.
+    rows = log.withColumns({**timing, "hour_start": bucket_start("time", timedelta(hours=1))})
+    distinct_rows = _aggregate_copies(rows, keys, ["user_id", "hour_start"], counts)
 
     def rows_with(fault: Column) -> Column:
         return F.sum(F.when(fault, F.col("copies")).otherwise(0))
@@ -71,6 +77,29 @@ def _audit(log: DataFrame, name: str, target: str, unknown_action: Column) -> Da
     return daily.select(F.lit(name).alias("log"), "*")
 
 
+def _aggregate_copies(
+    rows: DataFrame, keys: Sequence[str], route: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Group by ``keys`` that few rows share, in tasks of about ``ROWS_PER_TASK`` rows.
+
+    A plain grouping would first hold each whole input split in memory, to merge next to nothing.
+    So rows are shuffled as they are, by the ``route`` columns, which must follow from the keys.
+    A route with very many rows would flood one task. It shows in a count of rows by hash, and
+    such crowded bins get the plain grouping, which merges copies early and spreads the rest.
+    """
+    hash_bin = F.pmod(F.xxhash64(*route), F.lit(_HASH_BINS))
+    sizes = dict(rows.groupBy(hash_bin).count().collect())
+    limit = sum(sizes.values()) / _HASH_BINS + ROWS_PER_TASK
+    is_crowded = hash_bin.isin([number for number, size in sizes.items() if size > limit])
+    needed = math.ceil(sum(size for size in sizes.values() if size <= limit) / ROWS_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    ordinary, crowded = (
+        part.groupBy(*dict.fromkeys([*keys, *route])).agg(*aggregates)
+        for part in (rows.where(~is_crowded).repartition(tasks, *route), rows.where(is_crowded))
+    )
+    return ordinary.unionByName(crowded)
+
+
 def outage_gaps(feed: DataFrame, messages: DataFrame, buckets: Buckets) -> DataFrame:
     """Each run of buckets in which a log has no row at all, which no stream would ever report.
 

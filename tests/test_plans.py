@@ -5,10 +5,12 @@ import re
 import pytest
 
 from feedgauge.functions.times import utc_date
+from feedgauge.operators import quality
 from feedgauge.operators.register import registered_user_ctr
 from feedgauge.queries import experiments, monitoring, reports, storage, summaries
 from feedgauge.sources.schemas import EXPERIMENTS
-from tests.rows import MAY_18, frame, two_days
+from tests.compare import assert_rows
+from tests.rows import MAY_18, action, feed_of, frame, messages_of, two_days
 
 
 def executed_plan(result):
@@ -55,6 +57,26 @@ def test_a_replay_refits_each_series_once(spark, snapshot):
     assert shuffles(plan) == 2 and plan.count("ArrowEvalPython") == 1
 
 
+def test_the_audit_holds_no_input_split_in_memory(spark):
+    plan = executed_plan(quality.audit_logs(*two_days(spark)))
+    shuffled = re.findall(r"Exchange hashpartitioning\(.*user_id#.*\n(.*)", plan)
+    assert len(shuffled) == 2 and not any("Aggregate" in step for step in shuffled)
+
+
+def test_the_audit_adds_tasks_for_more_rows_but_merges_a_flood_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 50)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    users = 25 * tasks
+    feed = [action(user, "view", "2022-05-18 10:00") for user in range(users)] * 2
+    for loaded_at in ("2022-05-18 09:00", "2022-05-19 05:00"):
+        feed += [action(None, None, "2022-05-18 10:00", loaded_at=loaded_at)] * 100
+    audit = quality.audit_logs(feed_of(spark, feed), messages_of(spark, []))
+    plan = executed_plan(audit)
+    assert re.search(rf"hashpartitioning\(user_id#.*, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"Exchange hashpartitioning\(time#.*\n.*HashAggregate.*partial_count", plan)
+    assert_rows(audit, [("feed", MAY_18, len(feed), 200, 0, 200, users + 199, 100, 100)])
+
+
 def test_latest_actions_are_limited_before_the_shuffle(spark, snapshot):
     plan = executed_plan(storage.latest_user_actions(spark, snapshot))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
