series_anomaly_alerts: shuffle readings 24 buckets to a row

Symptom: Alerting on 7 MB of readings wrote and read 97 MB of shuffle.
Evidence: Two shuffles of 49 and 48 MB each carried 3.19 million rows, with the metric's name and time beside every value.
Fix: reading_series pivots adjacent buckets into columns, moves those rows through both shuffles, and unpivots them where the series is modelled. Tasks still combine readings first, nothing is broadcast, and results are the same.
Effect: at 1 GB of input CPU 867 -> 619 s, shuffle 1.08 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 403 -> 160 MB; at 6 GB of input CPU 2729 -> 1863 s, shuffle 6.82 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 872 -> 472 MB; with hot keys, at 1 GB of input CPU 786 -> 795 s, shuffle 1.08 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 160 MB.

@@ -24,6 +24,10 @@ from feedgauge.session import spread
 FEED_METRICS = ("users", "views", "likes", "ctr")
 MESSENGER_METRICS = ("messages", "senders", "receivers")
 
+# Adjacent buckets that share a row in a shuffle: enough for their values to outweigh its key. More
+# would save little, while each reading is tried against every column and a lone one takes a row.
+_BUCKETS_PER_ROW = 24
+
 
 def feed_buckets(feed: DataFrame, buckets: Buckets, by: Sequence[str] = ()) -> DataFrame:
     """Exact ``users``, ``views``, ``likes`` and ``ctr``, in percent, per bucket with rows."""
@@ -59,12 +63,45 @@ def idle_value() -> Column:
     return F.when(F.col("metric") != "ctr", 0.0)
 
 
-def reading_points(readings: DataFrame, width: timedelta = QUARTER_HOUR) -> DataFrame:
-    """Each metric's greatest finite reading per bucket, as an early one can only undercount."""
+def reading_points(
+    readings: DataFrame, width: timedelta = QUARTER_HOUR, *, by_metric: bool = False
+) -> DataFrame:
+    """Each metric's greatest finite reading per bucket, as an early one can only undercount.
+
+    With ``by_metric``, the same points come partitioned so that ``fill_gaps`` needn't shuffle them.
+    """
+    finite = readings.where(F.abs("value") < float("inf"))
+    if by_metric:
+        return _points_by_metric(finite, width)
+    per_bucket = finite.groupBy("metric", bucket_start("ts", width).alias("ts"))
+    return per_bucket.agg(F.max("value").alias("value"))
+
+
+def _points_by_metric(readings: DataFrame, width: timedelta) -> DataFrame:
+    """Pivot adjacent buckets into columns, bring each metric's rows together, and unpivot them.
+
+    A name and a time are larger than the value they label, so they are shuffled once per row.
+    Each task still combines its readings first, so a flood of them adds no rows.
+    """
+    start = bucket_start("ts", _BUCKETS_PER_ROW * width)
+    # Readings without a time have no start either. They share the first column of such a row.
+    elapsed = F.coalesce(F.unix_seconds("ts") - F.unix_seconds(start), F.lit(0))
+    step = (elapsed / seconds(width)).cast("int")
+    greatest = {
+        f"value_{n}": F.max(F.when(F.col("step") == n, F.col("value")))
+        for n in range(_BUCKETS_PER_ROW)
+    }
+    wide = (
+        readings.select("metric", start.alias("start"), step.alias("step"), "value")
+        .groupBy("metric", "start")
+        .agg(*(value.alias(name) for name, value in greatest.items()))
+    )
+    ts = F.timestamp_seconds(F.unix_seconds("start") + F.col("step") * seconds(width))
     return (
-        readings.where(F.abs("value") < float("inf"))
-        .groupBy("metric", bucket_start("ts", width).alias("ts"))
-        .agg(F.max("value").alias("value"))
+        spread(wide, "metric")
+        .select("metric", "start", F.posexplode(F.array(*greatest)).alias("step", "value"))
+        .where(F.col("value").isNotNull())
+        .select("metric", ts.alias("ts"), "value")
     )
 
 
@@ -118,7 +155,7 @@ def log_series(
 
 def reading_series(readings: DataFrame, buckets: Buckets) -> DataFrame:
     """Raw ``(metric, ts, value)`` readings as gap-free series; see ``fill_gaps``."""
-    points = reading_points(during(readings, buckets, time="ts"), buckets.width)
+    points = reading_points(during(readings, buckets, time="ts"), buckets.width, by_metric=True)
     return fill_gaps(points, ["metric"], buckets)
 
 

@@ -1,16 +1,20 @@
 """The shapes of executed plans, on which the queries' behaviour at scale depends."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from feedgauge.functions.times import utc_date
 from feedgauge.operators import quality
 from feedgauge.operators.register import registered_user_ctr
+from feedgauge.periods import DAY, QUARTER_HOUR
 from feedgauge.queries import experiments, monitoring, reports, storage, summaries
-from feedgauge.sources.schemas import EXPERIMENTS
+from feedgauge.queries.snapshot import CLOSED_BUCKETS
+from feedgauge.session import materialize
+from feedgauge.sources.schemas import EXPERIMENTS, METRIC_READINGS
 from tests.compare import assert_rows
-from tests.rows import MAY_18, action, feed_of, frame, messages_of, two_days
+from tests.rows import MAY_18, action, deliver, feed_of, frame, messages_of, readings, two_days
 
 
 def executed_plan(result):
@@ -22,6 +26,22 @@ def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
 
+def shuffled_rows(result):
+    """The number of rows in each of the shuffles that computing ``result`` takes."""
+    result.collect()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", plan)]
+
+
+def deliver_series(folder, *spikes):
+    """Store and return five days of one metric's readings, up to the last closed bucket."""
+    values = [100 + (n + n // 96) % 2 * 2 + 60 * (n in spikes) for n in range(480)]
+    rows = readings("m", CLOSED_BUCKETS.end - 5 * DAY, values)
+    deliver(f"{folder}/metric_readings.parquet", rows, METRIC_READINGS)
+    return rows
+
+
 @pytest.mark.parametrize(
     ("query", "scans"),
     [
@@ -52,6 +72,29 @@ def test_any_number_of_series_is_modelled_in_two_shuffles_without_a_join(spark,
     assert shuffles(plan) == 2 and "Join" not in plan
 
 
+def test_a_check_of_readings_shuffles_many_buckets_per_row(spark, folder, monkeypatch):
+    shuffled = []
+
+    def count_and_materialize(verdicts):
+        shuffled.extend(shuffled_rows(verdicts))
+        return materialize(verdicts)
+
+    monkeypatch.setattr("feedgauge.plans.monitoring.materialize", count_and_materialize)
+    rows = deliver_series(folder, 479)
+    verdicts = monitoring.series_anomaly_alerts(spark, folder)
+    assert_rows(verdicts.select("metric", "value", "is_alert"), [("m", 162.0, True)])
+    assert len(shuffled) == 2 and max(shuffled) < len(rows) / 10
+
+
+def test_a_busy_metric_shuffles_no_more_rows_than_a_quiet_one(spark, folder):
+    def shuffled(name, step):
+        rows = readings("m", CLOSED_BUCKETS.start, range(DAY // step), step)
+        deliver(f"{folder}/{name}/metric_readings.parquet", rows, METRIC_READINGS)
+        return sum(shuffled_rows(monitoring.series_gap_fill(spark, f"{folder}/{name}")))
+
+    assert 0 < shuffled("busy", timedelta(seconds=10)) <= shuffled("quiet", QUARTER_HOUR)
+
+
 def test_a_replay_refits_each_series_once(spark, snapshot):
     plan = executed_plan(monitoring.series_alert_replay(spark, snapshot))
     assert shuffles(plan) == 2 and plan.count("ArrowEvalPython") == 1
